@@ -13,6 +13,7 @@ from slotwise.functions._cols import as_col
 
 # ISO-8601 instants: date, 'T', hours and minutes, optional seconds and
 # fraction, then 'Z' or a numeric offset (extended +02:00 or basic +0200).
+INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 INSTANT_PATTERNS = (
     "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX",
     "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XX",
@@ -35,7 +36,11 @@ def parse_instant(c: Column | str) -> Column:
     null. An offset names the same instant: 10:00+02:00 equals 08:00Z.
     """
     text = as_col(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in INSTANT_PATTERNS])
+    # The shape check admits only zoned ISO text; the plain cast then parses
+    # it quickly, and the strict patterns cover what the cast does not read
+    # (times without seconds). Impossible dates fail both and stay null.
+    strict = [F.try_to_timestamp(text, F.lit(p)) for p in INSTANT_PATTERNS]
+    return F.when(text.rlike(INSTANT_SHAPE), F.coalesce(text.try_cast("timestamp"), *strict))
 
 
 def parse_direction(c: Column | str) -> Column:

@@ -261,3 +261,7 @@ def published_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def summary_changes_vs_published(spark: SparkSession, folder: str) -> DataFrame:
     rows = summary.summary(_records(spark, folder), summary.ALL_STATIONS)
     return publish.changes_vs_published(rows, read_published(spark, folder))
+
+
+def speed_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    return verification.speed_bias_model(_verified(spark, folder))

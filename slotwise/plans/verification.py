@@ -78,3 +78,53 @@ def by_station(verified: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mean_abs_error"),
         F.avg(F.col("direction_error").cast("double")).alias("mean_direction_error"),
     )
+
+
+TRAIN_UNTIL = "2024-10-01T00:00:00Z"
+MIN_STATION_PAIRS = 10
+
+
+def _fit(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Least-squares line observed = a + b * forecast per group, in closed form."""
+    x, y = F.col("forecast_speed").cast("double"), F.col("observed_speed").cast("double")
+    agg = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("mx"),
+        F.avg(y).alias("my"),
+        F.covar_pop(x, y).alias("cxy"),
+        F.var_pop(x).alias("vx"),
+    )
+    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(1.0))
+    return agg.select(*by, "n", (F.col("my") - slope * F.col("mx")).alias("a"), slope.alias("b"))
+
+
+def speed_bias_model(verified: DataFrame, train_until: str = TRAIN_UNTIL) -> DataFrame:
+    """Corrected forecast speeds for pairs from ``train_until`` on, learned from earlier pairs.
+
+    Each station gets its own line fitted to the pairs before ``train_until``
+    (observed speed as the label); a station with fewer than
+    ``MIN_STATION_PAIRS`` training pairs uses the line fitted to all
+    stations. Predictions use only the station, the forecast speed and the
+    slot, and are clipped at zero. The fit is a handful of sums per station,
+    so training is one aggregation and prediction one join.
+    """
+    usable = verified.where(
+        F.col("forecast_speed").isNotNull() & F.col("observed_speed").isNotNull() & F.col("lead_hours").isNotNull()
+    )
+    cutoff = F.to_timestamp(F.lit(train_until))
+    train = usable.where(F.col("slot") < cutoff)
+    test = usable.where(F.col("slot") >= cutoff)
+    per_station = _fit(train, ["stationId"]).where(F.col("n") >= MIN_STATION_PAIRS)
+    # a global aggregate has exactly one row, so broadcasting it is bounded
+    overall = _fit(train.withColumn("_all", F.lit(1)), ["_all"]).select(
+        "_all", F.col("a").alias("ga"), F.col("b").alias("gb")
+    )
+    scored = (
+        test.join(per_station.select("stationId", "a", "b"), "stationId", "left")
+        .withColumn("_all", F.lit(1))
+        .join(F.broadcast(overall), "_all", "left")
+    )
+    a = F.coalesce("a", "ga")
+    b = F.coalesce("b", "gb")
+    predicted = F.greatest(a + b * F.col("forecast_speed").cast("double"), F.lit(0.0))
+    return scored.select("stationId", "slot", predicted.alias("predicted_speed"))
