@@ -109,7 +109,14 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     else:
         evolve_schema(spark, table, df.schema)
     target = spark.table(table).schema
-    _aligned(df, target).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    # insertInto takes the overwrite mode from the session, not from writer options
+    spark.conf.set(key, "dynamic")
+    try:
+        _aligned(df, target).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous)
     spark.catalog.refreshTable(table)
 
 
