@@ -22,13 +22,23 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.forecast_records(read_forecasts(spark, folder))
 
 
+def _winner_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable records for jobs that keep only the latest record per slot.
+
+    Repeated deliveries are left in: they tie with their original and resolve
+    to the same winner, so no deduplication shuffle is needed.
+    """
+    use_utc(spark)
+    return ingest.forecast_records(read_forecasts(spark, folder), deduplicate=False)
+
+
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return ingest.typed_forecasts(read_forecasts(spark, folder))
 
 
 def _hourly_by_station(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.summary(_records(spark, folder), summary.STATION_KEYS)
+    return summary.summary(_winner_records(spark, folder), summary.STATION_KEYS)
 
 
 # --- the project's job ----------------------------------------------------------
@@ -42,7 +52,7 @@ def forecast_summary(spark: SparkSession, folder: str, table: str = publish.SUMM
     rows are appended (database and table created if absent, new columns
     accepted) and the table is compacted. Returns the appended rows.
     """
-    rows = summary.summary(_records(spark, folder), summary.ALL_STATIONS)
+    rows = summary.summary(_winner_records(spark, folder), summary.ALL_STATIONS)
     return publish.publish_summary(spark, rows, table, root=f"{shared_dir(spark)}/tables")
 
 
@@ -56,7 +66,7 @@ def forecast_summary_by_station(
 
 def forecast_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Winning record per station and hour, one row per cloud layer, written to a table."""
-    return publish.stage(summary.detail(_records(spark, folder)), "forecast-detail")
+    return publish.stage(summary.detail(_winner_records(spark, folder)), "forecast-detail")
 
 
 def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +75,13 @@ def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     use_utc(spark)
-    return reports.summary_as_of(read_forecasts(spark, folder), as_of, ingest.forecast_records)
+    return reports.summary_as_of(
+        read_forecasts(spark, folder), as_of, lambda raw: ingest.forecast_records(raw, deduplicate=False)
+    )
 
 
 def summary_local_label(spark: SparkSession, folder: str, time_zone: str = "America/Vancouver") -> DataFrame:
-    return reports.local_label_summary(_records(spark, folder), time_zone)
+    return reports.local_label_summary(_winner_records(spark, folder), time_zone)
 
 
 def summary_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +142,7 @@ def flatten_cloud_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_per_slot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.latest_records(_records(spark, folder))
+    return reports.latest_records(_winner_records(spark, folder))
 
 
 def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,19 +176,19 @@ def revision_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winner_lead_time(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.winner_lead_time(reports.latest_records(_records(spark, folder)))
+    return reports.winner_lead_time(reports.latest_records(_winner_records(spark, folder)))
 
 
 def winners_issued_after_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.winners_issued_after_hour(reports.latest_records(_records(spark, folder)))
+    return reports.winners_issued_after_hour(reports.latest_records(_winner_records(spark, folder)))
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.coverage_gaps(_records(spark, folder))
+    return reports.coverage_gaps(_winner_records(spark, folder))
 
 
 def winner_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.winner_runs(reports.latest_records(_records(spark, folder)))
+    return reports.winner_runs(reports.latest_records(_winner_records(spark, folder)))
 
 
 def slots_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +215,7 @@ def wind_rose_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_station_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_station_slots(_records(spark, folder))
+    return reports.approx_station_slots(_winner_records(spark, folder))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +248,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _verified(spark: SparkSession, folder: str) -> DataFrame:
     final = observations.final_observations(read_observations(spark, folder))
-    return verification.pairs(_records(spark, folder), final)
+    return verification.pairs(_winner_records(spark, folder), final)
 
 
 def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +271,7 @@ def published_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_changes_vs_published(spark: SparkSession, folder: str) -> DataFrame:
-    rows = summary.summary(_records(spark, folder), summary.ALL_STATIONS)
+    rows = summary.summary(_winner_records(spark, folder), summary.ALL_STATIONS)
     return publish.changes_vs_published(rows, read_published(spark, folder))
 
 

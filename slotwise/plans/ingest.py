@@ -67,11 +67,25 @@ def typed_forecasts(raw: DataFrame) -> DataFrame:
     return typed.dropDuplicates(["seq"])
 
 
-def forecast_records(raw: DataFrame) -> DataFrame:
-    """Distinct usable records, typed: ``RECORD_COLUMNS``."""
+def forecast_records(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Usable records, typed: ``RECORD_COLUMNS``.
+
+    With ``deduplicate=False`` repeated deliveries are kept. Jobs that only
+    keep the latest record of each slot use that: copies of one seq are
+    identical, tie in the precedence order and resolve to the same row, so
+    the deduplication shuffle over the whole feed can be skipped.
+    """
     t = typed_columns()
     usable = raw.where(reject_reason(t["valid_from"], t["valid_to"]).isNull())
-    return typed_forecasts(usable)
+    if deduplicate:
+        return typed_forecasts(usable)
+    return usable.select(
+        "seq",
+        "stationId",
+        *[t[c].alias(c) for c in ("issue_time", "valid_from", "valid_to", "wind_direction", "wind_speed", "cloud_layers")],
+        "type",
+        "receivedAt",
+    )
 
 
 def forecast_rejects(raw: DataFrame) -> DataFrame:

@@ -70,7 +70,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Read under ``schema``; spread input that arrives in fewer splits than cores.
+
+    Parsing the feed text is the costly part of every job. Large inputs come
+    in many splits and are parsed in parallel where they are read; a small
+    input written as one row group would be parsed by a single task, so it is
+    spread over the cores first. Large inputs are never reshuffled here.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_forecasts(spark: SparkSession, folder: str) -> DataFrame:
