@@ -376,3 +376,18 @@ FROM (SELECT *, lag(wind_speed) OVER (PARTITION BY stationId, slot ORDER BY issu
       FROM cand WHERE wind_speed IS NOT NULL)
 GROUP BY stationId, slot"""
 )
+
+FORECAST_DETAIL_SQL = _with(
+    """, layered AS (
+  SELECT *, unnest(cloud_layers) AS layer FROM won WHERE len(cloud_layers) > 0
+)
+SELECT seq, stationId, issue_time AS issueTime, strftime(slot, '%Y-%m-%d %H:%M:%S') AS hourly_timestamps,
+       strftime(slot, '%Y-%m') AS yearMonth, wind_direction AS windDirection, wind_speed AS windSpeed,
+       layer.cover AS cloudCoverage_cover, layer.baseHeight AS cloudCoverage_baseHeight,
+       layer.type AS cloudCoverage_type, type
+FROM layered
+UNION ALL
+SELECT seq, stationId, issue_time, strftime(slot, '%Y-%m-%d %H:%M:%S'), strftime(slot, '%Y-%m'),
+       wind_direction, wind_speed, NULL, NULL, NULL, type
+FROM won WHERE cloud_layers IS NULL OR len(cloud_layers) = 0"""
+)

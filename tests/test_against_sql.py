@@ -11,6 +11,7 @@ from tests.compare import differences, duck, spark_rows, sql_rows
 CHECKED = [
     "forecast_summary",
     "forecast_summary_by_station",
+    "forecast_detail",
     "summary_all_candidates",
     "summary_as_of",
     "summary_enriched",
