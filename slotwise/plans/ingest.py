@@ -3,7 +3,9 @@
 A record is usable when both validity bounds parse and the end is not before
 the start; every other record is set aside with a reason. Repeated deliveries
 are exact copies sharing a ``seq``, so filtering before deduplicating is
-equivalent to the other way round and keeps the deduplication shuffle small.
+equivalent to the other way round and keeps the deduplication shuffle small,
+and deduplicating whole rows (a hash aggregation with no buffers, combined on
+the map side) gives one row per ``seq``.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def typed_forecasts(raw: DataFrame) -> DataFrame:
         "type",
         "receivedAt",
     )
-    return typed.dropDuplicates(["seq"])
+    return typed.distinct()
 
 
 def forecast_records(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -95,7 +97,7 @@ def forecast_rejects(raw: DataFrame) -> DataFrame:
     rejected = raw.select(
         "seq", "stationId", "issueTime", "forecastValidFrom", "forecastValidTo", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
-    return rejected.dropDuplicates(["seq"])
+    return rejected.distinct()
 
 
 def typed_cast(raw: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def typed_cast(raw: DataFrame) -> DataFrame:
         t["valid_from"].alias("valid_from"),
         t["valid_to"].alias("valid_to"),
         t["wind_direction"].alias("wind_direction"),
-    ).dropDuplicates(["seq"])
+    ).distinct()
 
 
 def speed_texts(*frames: DataFrame, column: str = "windSpeed") -> DataFrame:

@@ -78,23 +78,21 @@ def changes_vs_published(new_rows: DataFrame, published: DataFrame) -> DataFrame
 
     'same' when some published row of that hour has all four metrics equal
     (null equals null). ``published_versions`` counts distinct published rows
-    of the hour. Both sides are grouped by hour before the join, so an hour
-    published many times ships one row per version at most.
+    of the hour. New rows are unique per hour, so one left join on the hour
+    and one aggregation per hour decide both.
     """
     metrics = ["Average_wind_speed", "Most_common_wind_direction", "Maximum_cloud_coverage", "Average_cloud_base_height"]
-    versions = published.select("Hour", *metrics).distinct()
-    per_hour = versions.groupBy("Hour").agg(F.count(F.lit(1)).alias("published_versions"))
-    equal = [new_rows[m].eqNullSafe(versions[m]) for m in metrics]
-    same_hours = (
-        new_rows.join(versions, [new_rows["Hour"] == versions["Hour"], *equal], "left_semi").select("Hour").distinct()
+    versions = published.select("Hour", *metrics).distinct().select(
+        "Hour", *[F.col(m).alias(f"_p_{m}") for m in metrics], F.lit(True).alias("_published")
     )
-    joined = new_rows.select("Hour").join(per_hour, "Hour", "left").join(
-        same_hours.withColumn("_same", F.lit(True)), "Hour", "left"
-    )
-    status = (
-        F.when(F.col("published_versions").isNull(), "new").when(F.col("_same"), "same").otherwise("changed")
-    )
-    return joined.select(
-        "Hour", status.alias("status"), F.coalesce("published_versions", F.lit(0)).cast("bigint").alias("published_versions")
+    joined = new_rows.select("Hour", *metrics).join(versions, "Hour", "left")
+    equal = F.lit(True)
+    for m in metrics:
+        equal = equal & F.col(m).eqNullSafe(F.col(f"_p_{m}"))
+    per_hour = joined.groupBy("Hour").agg(
+        F.count("_published").alias("published_versions"),
+        F.max(F.when(F.col("_published"), equal)).alias("_same"),
     )
+    status = F.when(F.col("published_versions") == 0, "new").when(F.col("_same"), "same").otherwise("changed")
+    return per_hour.select("Hour", status.alias("status"), "published_versions")
 

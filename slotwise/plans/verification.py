@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import layer_max_cover
 from slotwise.plans.summary import STATION_KEYS, winners
+from slotwise.session import shared_dir
 
 HOUR_MICROS = 3_600_000_000
 
@@ -108,23 +109,19 @@ def speed_bias_model(verified: DataFrame, train_until: str = TRAIN_UNTIL) -> Dat
     slot, and are clipped at zero. The fit is a handful of sums per station,
     so training is one aggregation and prediction one join.
     """
+    shared_dir(verified.sparkSession)
     usable = verified.where(
         F.col("forecast_speed").isNotNull() & F.col("observed_speed").isNotNull() & F.col("lead_hours").isNotNull()
-    )
+    ).checkpoint(eager=True)
     cutoff = F.to_timestamp(F.lit(train_until))
     train = usable.where(F.col("slot") < cutoff)
     test = usable.where(F.col("slot") >= cutoff)
     per_station = _fit(train, ["stationId"]).where(F.col("n") >= MIN_STATION_PAIRS)
-    # a global aggregate has exactly one row, so broadcasting it is bounded
-    overall = _fit(train.withColumn("_all", F.lit(1)), ["_all"]).select(
-        "_all", F.col("a").alias("ga"), F.col("b").alias("gb")
-    )
-    scored = (
-        test.join(per_station.select("stationId", "a", "b"), "stationId", "left")
-        .withColumn("_all", F.lit(1))
-        .join(F.broadcast(overall), "_all", "left")
-    )
-    a = F.coalesce("a", "ga")
-    b = F.coalesce("b", "gb")
+    # the all-station line is two numbers from a one-row aggregate
+    overall = _fit(train.withColumn("_all", F.lit(1)), ["_all"]).first()
+    ga, gb = (overall["a"], overall["b"]) if overall else (0.0, 1.0)
+    scored = test.join(per_station.select("stationId", "a", "b"), "stationId", "left")
+    a = F.coalesce(F.col("a"), F.lit(ga))
+    b = F.coalesce(F.col("b"), F.lit(gb))
     predicted = F.greatest(a + b * F.col("forecast_speed").cast("double"), F.lit(0.0))
     return scored.select("stationId", "slot", predicted.alias("predicted_speed"))
