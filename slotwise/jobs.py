@@ -17,9 +17,15 @@ from slotwise.sources import read_forecasts, read_observations, read_published,
 DEFAULT_AS_OF = "2024-07-01T00:00:00Z"
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+BOUNDS = ("seq", "stationId", "issue_time", "valid_from", "valid_to")
+WIND = ("wind_direction", "wind_speed")
+CLOUD_STATS = ("max_cover", "base_sum", "base_count")
+
+
+def _records(spark: SparkSession, folder: str, columns=tuple(ingest.RECORD_COLUMNS)) -> DataFrame:
+    """Distinct usable records with only ``columns`` typed and shuffled."""
     use_utc(spark)
-    return ingest.forecast_records(read_forecasts(spark, folder))
+    return ingest.forecast_records(read_forecasts(spark, folder), columns=columns)
 
 
 def _winner_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +76,7 @@ def forecast_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.all_candidates_summary(_records(spark, folder))
+    return summary.all_candidates_summary(_records(spark, folder, BOUNDS + WIND + CLOUD_STATS))
 
 
 def summary_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -130,11 +136,11 @@ def observation_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.expanded(_records(spark, folder))
+    return reports.expanded(_records(spark, folder, BOUNDS + WIND))
 
 
 def expand_intervals_half_open(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.expanded_half_open(_records(spark, folder))
+    return reports.expanded_half_open(_records(spark, folder, BOUNDS))
 
 
 def flatten_cloud_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,26 +159,26 @@ def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.direction_counts(_records(spark, folder))
+    return reports.direction_counts(_records(spark, folder, BOUNDS + WIND))
 
 
 def rank_directions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ranked_directions(_records(spark, folder))
+    return reports.ranked_directions(_records(spark, folder, BOUNDS + WIND))
 
 
 def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.direction_mode(_records(spark, folder))
+    return reports.direction_mode(_records(spark, folder, BOUNDS + WIND))
 
 
 # --- overlap, revisions, coverage -------------------------------------------------------
 
 
 def station_hour_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.slot_competition(_records(spark, folder))
+    return reports.slot_competition(_records(spark, folder, BOUNDS + WIND))
 
 
 def revision_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revision_churn(_records(spark, folder))
+    return reports.revision_churn(_records(spark, folder, BOUNDS + WIND))
 
 
 def winner_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +198,7 @@ def winner_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slots_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.slots_per_month(_records(spark, folder))
+    return reports.slots_per_month(_records(spark, folder, BOUNDS))
 
 
 def earliest_forecasts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,20 @@ the map side) gives one row per ``seq``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions import parse_direction, parse_instant, parse_layers, quantize_speed
+from slotwise.functions import (
+    layer_base_count,
+    layer_base_sum,
+    layer_max_cover,
+    parse_direction,
+    parse_instant,
+    parse_layers,
+    quantize_speed,
+)
 
 MISSING_BOUND = "missing_bound"
 END_BEFORE_START = "end_before_start"
@@ -44,6 +54,21 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
+def record_columns(columns: Sequence[str]) -> list[Column]:
+    """Typed record columns by name; ``max_cover``, ``base_sum`` and ``base_count``
+    give the cloud layer statistics without keeping the layers themselves."""
+    t = typed_columns()
+    layers = t["cloud_layers"]
+    t.update(
+        {
+            "max_cover": layer_max_cover(layers),
+            "base_sum": layer_base_sum(layers),
+            "base_count": layer_base_count(layers),
+        }
+    )
+    return [t[c].alias(c) if c in t else F.col(c) for c in columns]
+
+
 def reject_reason(valid_from: Column, valid_to: Column) -> Column:
     """Why a record cannot be expanded into slots, or null when it can."""
     return F.when(valid_from.isNull() | valid_to.isNull(), F.lit(MISSING_BOUND)).when(
@@ -69,25 +94,22 @@ def typed_forecasts(raw: DataFrame) -> DataFrame:
     return typed.distinct()
 
 
-def forecast_records(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Usable records, typed: ``RECORD_COLUMNS``.
+def forecast_records(
+    raw: DataFrame, deduplicate: bool = True, columns: Sequence[str] = tuple(RECORD_COLUMNS)
+) -> DataFrame:
+    """Usable records, typed, with the given columns (see ``record_columns``).
 
-    With ``deduplicate=False`` repeated deliveries are kept. Jobs that only
-    keep the latest record of each slot use that: copies of one seq are
-    identical, tie in the precedence order and resolve to the same row, so
-    the deduplication shuffle over the whole feed can be skipped.
+    Only the requested columns are typed and deduplicated, so the
+    deduplication shuffle carries narrow rows. With ``deduplicate=False``
+    repeated deliveries are kept. Jobs that only keep the latest record of
+    each slot use that: copies of one seq are identical, tie in the
+    precedence order and resolve to the same row, so the deduplication
+    shuffle over the whole feed can be skipped.
     """
     t = typed_columns()
     usable = raw.where(reject_reason(t["valid_from"], t["valid_to"]).isNull())
-    if deduplicate:
-        return typed_forecasts(usable)
-    return usable.select(
-        "seq",
-        "stationId",
-        *[t[c].alias(c) for c in ("issue_time", "valid_from", "valid_to", "wind_direction", "wind_speed", "cloud_layers")],
-        "type",
-        "receivedAt",
-    )
+    typed = usable.select(*record_columns(columns))
+    return typed.distinct() if deduplicate else typed
 
 
 def forecast_rejects(raw: DataFrame) -> DataFrame:

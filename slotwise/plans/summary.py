@@ -43,7 +43,12 @@ SUMMARY_COLUMNS = list(DISPLAY_LABELS)
 
 
 def with_layer_stats(records: DataFrame) -> DataFrame:
-    """Add max_cover, base_sum and base_count computed from cloud_layers."""
+    """Add max_cover, base_sum and base_count computed from cloud_layers.
+
+    Records that already carry the statistics are returned as they are.
+    """
+    if {"max_cover", "base_sum", "base_count"} <= set(records.columns):
+        return records
     return records.withColumns(
         {
             "max_cover": layer_max_cover("cloud_layers"),
