@@ -283,3 +283,29 @@ def summary_changes_vs_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_bias_model(spark: SparkSession, folder: str) -> DataFrame:
     return verification.speed_bias_model(_verified(spark, folder))
+
+
+# --- the original job's steps as separate outputs ----------------------------------------------
+
+
+def schema_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed as received, read under its declared all-text schema (copies kept)."""
+    use_utc(spark)
+    return read_forecasts(spark, folder)
+
+
+def labelled_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-station hourly summary under the report's display labels."""
+    return summary.with_display_labels(summary.summary(_winner_records(spark, folder), summary.ALL_STATIONS))
+
+
+def latest_across_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole latest record per slot with all stations competing, as the original job resolved them."""
+    cols = ["valid_from", "valid_to", "wind_direction", "wind_speed", "type"]
+    won = summary.winners(_winner_records(spark, folder), summary.ALL_STATIONS, cols)
+    return won.select("slot", "seq", "stationId", "issue_time", *cols)
+
+
+def sorted_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-station hourly summary in (station, hour) order, range-partitioned for the sort."""
+    return _hourly_by_station(spark, folder).orderBy("stationId", "Hour")

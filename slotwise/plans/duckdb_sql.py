@@ -391,3 +391,22 @@ SELECT seq, stationId, issue_time, strftime(slot, '%Y-%m-%d %H:%M:%S'), strftime
        wind_direction, wind_speed, NULL, NULL, NULL, type
 FROM won WHERE cloud_layers IS NULL OR len(cloud_layers) = 0"""
 )
+
+SCHEMA_INGEST_SQL = """
+SELECT seq, stationId, issueTime, forecastValidFrom, forecastValidTo, windDirection, windSpeed,
+       cloudCoverage, type, receivedAt AT TIME ZONE 'UTC' AS receivedAt
+FROM forecasts"""
+
+LABELLED_SUMMARY_SQL = f"""
+SELECT Hour, Average_wind_speed AS "Average wind speed (knots)",
+       Most_common_wind_direction AS "Most common wind direction (degree)",
+       Maximum_cloud_coverage AS "Maximum cloud coverage (%)",
+       Average_cloud_base_height AS "Average cloud base height (feet)"
+FROM ({FORECAST_SUMMARY_SQL})"""
+
+LATEST_ACROSS_STATIONS_SQL = _with(
+    """SELECT slot, seq, stationId, issue_time, valid_from, valid_to, wind_direction, wind_speed, type FROM cand
+QUALIFY row_number() OVER (PARTITION BY slot ORDER BY issue_time DESC NULLS LAST, seq DESC) = 1"""
+)
+
+SORTED_SUMMARY_SQL = FORECAST_SUMMARY_BY_STATION_SQL + "\nORDER BY stationId, Hour"

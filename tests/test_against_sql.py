@@ -48,6 +48,10 @@ CHECKED = [
     "verification_by_station",
     "published_dedupe",
     "summary_changes_vs_published",
+    "schema_ingest",
+    "labelled_summary",
+    "latest_across_stations",
+    "sorted_summary",
 ]
 
 FOLDERS = ["sf0.01", "odd"]
