@@ -341,10 +341,14 @@ def summary_as_of(raw: DataFrame, as_of: str, records_of) -> DataFrame:
 
 
 def unknown_stations(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Station codes of the feed, compared exactly, that the station list lacks."""
-    codes = raw.select("seq", "stationId").distinct()
-    unknown = codes.join(stations.select("stationId"), "stationId", "left_anti")
-    return unknown.groupBy("stationId").agg(F.count(F.lit(1)).alias("records"))
+    """Station codes of the feed, compared exactly, that the station list lacks.
+
+    Records are counted per code first (distinct seq, then a partial count),
+    so the anti-join sees one row per code and a station holding a large
+    share of the feed never lands in one join task.
+    """
+    per_code = raw.select("seq", "stationId").distinct().groupBy("stationId").agg(F.count(F.lit(1)).alias("records"))
+    return per_code.join(stations.select("stationId"), "stationId", "left_anti")
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:

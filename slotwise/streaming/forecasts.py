@@ -10,15 +10,16 @@ stream (``foreachBatch``) or from a scheduled refresh:
 2. Append the new usable records to the record store and the unusable ones to
    the rejects store. A replayed batch finds its own rows already stored and
    appends nothing, so a restart neither loses nor repeats a record.
-3. Recompute the summary for every month the new records touch, from all
-   stored records overlapping that month, and replace those month partitions
-   of the summary (dynamic partition overwrite). Late records of any age and
+3. Recompute the summary for every day the new records touch, from all
+   stored records overlapping those days, and replace those day partitions of
+   the summary (dynamic partition overwrite). Late records of any age and
    records issued after the hours they cover take part like any other.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,36 +118,50 @@ def take(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: str) ->
     return spark.read.parquet(store.records).where(F.col("batch") == tag).select(*ingest.RECORD_COLUMNS)
 
 
-def touched_months(records: DataFrame) -> list[str]:
-    """Months ('yyyy-MM') that the records' validity intervals overlap.
+def touched_days(records: DataFrame) -> list[dt.date]:
+    """UTC days that the records' validity intervals overlap, sorted.
 
     The list is bounded by the calendar span of the data, not by its volume.
     """
-    months = records.select(
-        F.explode(
-            F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("m")
+    days = records.select(
+        F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))).alias("d")
     ).distinct()
-    return sorted(r["m"].strftime("%Y-%m") for r in months.collect())
+    return sorted(r["d"] for r in days.collect())
 
 
-def refresh_months(spark: SparkSession, store: ForecastStore, months: list[str]) -> None:
-    """Recompute the per-station summary of ``months`` and replace those partitions."""
-    if not months:
+def day_ranges(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Consecutive days merged into inclusive (first, last) ranges."""
+    ranges: list[tuple[dt.date, dt.date]] = []
+    for d in days:
+        if ranges and d == ranges[-1][1] + dt.timedelta(days=1):
+            ranges[-1] = (ranges[-1][0], d)
+        else:
+            ranges.append((d, d))
+    return ranges
+
+
+def refresh_days(spark: SparkSession, store: ForecastStore, days: list[dt.date]) -> None:
+    """Recompute the per-station summary of ``days`` and replace those partitions.
+
+    Only records overlapping the days are read; the overlap test is a few
+    range conditions on the validity bounds, which Parquet statistics use to
+    skip row groups.
+    """
+    if not days:
         return
     overlap = None
-    for m in months:
-        start = F.to_timestamp(F.lit(f"{m}-01 00:00:00"))
-        end = F.add_months(start, 1).cast("timestamp")
+    for first, last in day_ranges(days):
+        start = F.lit(dt.datetime.combine(first, dt.time()))
+        end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
         cond = (F.col("valid_from") < end) & (F.col("valid_to") >= start)
         overlap = cond if overlap is None else overlap | cond
     records = read_records(spark, store).where(overlap)
-    rows = summary.summary(records, summary.STATION_KEYS).withColumn("yearMonth", F.substring("Hour", 1, 7))
-    rows = rows.where(F.col("yearMonth").isin(months))
+    rows = summary.summary(records, summary.STATION_KEYS).withColumn("day", F.substring("Hour", 1, 10))
+    rows = rows.where(F.col("day").isin([d.isoformat() for d in days]))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("yearMonth")
+        .partitionBy("day")
         .parquet(store.summary)
     )
 
@@ -156,7 +171,7 @@ def apply_rows(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: s
     use_utc(spark)
     new_records = take(spark, raw, store, tag)
     if with_summary and new_records is not None:
-        refresh_months(spark, store, touched_months(new_records))
+        refresh_days(spark, store, touched_days(new_records))
 
 
 def start(
@@ -190,7 +205,7 @@ def refresh(spark: SparkSession, source: DataFrame, store: ForecastStore) -> int
 
     The mark is written after the stores and the summary are updated, so a
     run that stops midway is simply run again: its rows are taken once and
-    the months it touched are recomputed. Returns the new mark, or None when
+    the days it touched are recomputed. Returns the new mark, or None when
     there was nothing new.
     """
     use_utc(spark)
