@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.plans import ingest, observations, publish, reports, summary, verification
-from slotwise.session import fresh_dir, shared_dir, use_utc
-from slotwise.sources import read_forecasts, read_observations, read_published, read_stations
+from slotwise.session import shared_dir, use_utc
+from slotwise.sources import read_forecasts, read_observations, read_published, read_stations, tables
 
 DEFAULT_AS_OF = "2024-07-01T00:00:00Z"
 
@@ -28,6 +28,13 @@ def _records(spark: SparkSession, folder: str, columns=tuple(ingest.RECORD_COLUM
     return ingest.forecast_records(read_forecasts(spark, folder), columns=columns)
 
 
+def _save(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` (in the weather database) with ``df`` and return it."""
+    root = f"{shared_dir(spark)}/tables"
+    publish.ensure_database(spark, table, root)
+    return tables.replace(df, table, root)
+
+
 def _winner_records(spark: SparkSession, folder: str) -> DataFrame:
     """Usable records for jobs that keep only the latest record per slot.
 
@@ -70,9 +77,9 @@ def forecast_summary_by_station(
     return publish.publish_summary(spark, rows, table, root=f"{shared_dir(spark)}/tables")
 
 
-def forecast_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Winning record per station and hour, one row per cloud layer, written to a table."""
-    return publish.stage(summary.detail(_winner_records(spark, folder)), "forecast-detail")
+def forecast_detail(spark: SparkSession, folder: str, table: str = "weather.forecast_detail") -> DataFrame:
+    """Winning record per station and hour, one row per cloud layer, written to ``table``."""
+    return _save(spark, summary.detail(_winner_records(spark, folder)), table)
 
 
 def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,18 +104,23 @@ def summary_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------------
 
 
-def forecast_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed usable records written to a table (rejects to a quarantine table)."""
+def forecast_ingest(
+    spark: SparkSession,
+    folder: str,
+    table: str = "weather.forecast_records",
+    rejects_table: str = "weather.forecast_rejects",
+) -> DataFrame:
+    """Typed usable records written to ``table``; the rest to the quarantine table."""
     use_utc(spark)
     raw = read_forecasts(spark, folder)
-    records_path, rejects_path = fresh_dir(spark, "forecast-records"), fresh_dir(spark, "forecast-rejects")
-    ingest.write_ingest(raw, records_path, rejects_path)
-    return spark.read.parquet(records_path)
+    _save(spark, ingest.forecast_rejects(raw), rejects_table)
+    return _save(spark, ingest.forecast_records(raw), table)
 
 
-def forecast_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_rejects(spark: SparkSession, folder: str, table: str = "weather.forecast_rejects") -> DataFrame:
+    """Records that cannot be expanded into hours, with the reason, written to ``table``."""
     use_utc(spark)
-    return publish.stage(ingest.forecast_rejects(read_forecasts(spark, folder)), "forecast-rejects")
+    return _save(spark, ingest.forecast_rejects(read_forecasts(spark, folder)), table)
 
 
 def typed_cast(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,11 +137,10 @@ def ordered_record_id(spark: SparkSession, folder: str) -> DataFrame:
     return reports.record_ids(_typed(spark, folder))
 
 
-def observation_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Final observation per station and hour, written to a table."""
+def observation_ingest(spark: SparkSession, folder: str, table: str = "weather.observations") -> DataFrame:
+    """Final observation per station and hour, written to ``table``."""
     use_utc(spark)
-    final = observations.final_observations(read_observations(spark, folder))
-    return publish.stage(final, "observations")
+    return _save(spark, observations.final_observations(read_observations(spark, folder)), table)
 
 
 # --- expansion and resolution -------------------------------------------------------

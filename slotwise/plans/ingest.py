@@ -141,9 +141,3 @@ def speed_texts(*frames: DataFrame, column: str = "windSpeed") -> DataFrame:
         part = f.select(F.col(column).alias("speed_text")).where(F.col("speed_text").isNotNull())
         texts = part if texts is None else texts.unionByName(part)
     return texts.distinct().select("speed_text", quantize_speed("speed_text").alias("wind_speed"))
-
-
-def write_ingest(raw: DataFrame, records_path: str, rejects_path: str) -> None:
-    """Write the typed records and the quarantined rejects as Parquet tables."""
-    forecast_records(raw).write.mode("overwrite").parquet(records_path)
-    forecast_rejects(raw).write.mode("overwrite").parquet(rejects_path)

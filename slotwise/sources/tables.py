@@ -170,3 +170,26 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[
     cond = [current[quote(k)].eqNullSafe(new_keys[f"_k{i}"]) for i, k in enumerate(keys)]
     kept = current.join(new_keys, cond, "left_anti")
     _switch(spark, table, kept.unionByName(new_rows))
+
+
+def replace(df: DataFrame, table: str, root: str) -> DataFrame:
+    """Make ``table`` hold exactly the rows of ``df``; return the table.
+
+    The rows are written to a new folder under ``root`` first. An existing
+    table with the same columns is then repointed with one catalog update;
+    otherwise its catalog entry (external, so no files) is replaced by one at
+    the new folder. Readers see the old rows or the new ones, never a mix,
+    and the old files stay where they were.
+    """
+    spark = df.sparkSession
+    location = f"{root.rstrip('/')}/{table.replace('.', '/')}.v{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    written = spark.read.parquet(location)
+    if spark.catalog.tableExists(table) and spark.table(table).schema == written.schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        if spark.catalog.tableExists(table):
+            spark.sql(f"DROP TABLE {table}")
+        create_table(spark, table, written.schema, location)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
