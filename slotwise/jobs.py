@@ -320,3 +320,11 @@ def latest_across_stations(spark: SparkSession, folder: str) -> DataFrame:
 def sorted_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The per-station hourly summary in (station, hour) order, range-partitioned for the sort."""
     return _hourly_by_station(spark, folder).orderBy("stationId", "Hour")
+
+
+def station_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_coverage(_winner_records(spark, folder))
+
+
+def issue_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.issue_groups(_records(spark, folder, BOUNDS + ("type",)))

@@ -410,3 +410,25 @@ QUALIFY row_number() OVER (PARTITION BY slot ORDER BY issue_time DESC NULLS LAST
 )
 
 SORTED_SUMMARY_SQL = FORECAST_SUMMARY_BY_STATION_SQL + "\nORDER BY stationId, Hour"
+
+STATION_MONTHLY_COVERAGE_SQL = _with(
+    """, hours AS (
+  SELECT DISTINCT stationId, slot FROM cand WHERE stationId IS NOT NULL AND date_trunc('hour', slot) = slot
+),
+per AS (SELECT stationId, strftime(slot, '%Y-%m') AS yearMonth, count(*) AS covered_hours FROM hours GROUP BY 1, 2)
+SELECT stationId, yearMonth, covered_hours,
+       CAST(24 * date_diff('day', CAST(yearMonth || '-01' AS DATE),
+                           CAST(yearMonth || '-01' AS DATE) + INTERVAL 1 MONTH) AS INTEGER) AS month_hours,
+       covered_hours / (24.0 * date_diff('day', CAST(yearMonth || '-01' AS DATE),
+                                         CAST(yearMonth || '-01' AS DATE) + INTERVAL 1 MONTH)) AS coverage
+FROM per"""
+)
+
+ISSUE_GROUPS_SQL = _with(
+    """SELECT stationId, issue_time, count(*) AS groups,
+       count(*) FILTER (WHERE upper(type) = 'INITIAL') AS initial_groups,
+       count(*) FILTER (WHERE upper(type) = 'FM') AS fm_groups,
+       count(*) FILTER (WHERE upper(type) = 'TEMPO') AS tempo_groups,
+       min(valid_from) AS valid_from, max(valid_to) AS valid_to
+FROM records WHERE issue_time IS NOT NULL GROUP BY stationId, issue_time"""
+)

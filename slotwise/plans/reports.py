@@ -364,3 +364,43 @@ def late_arrivals(typed: DataFrame) -> DataFrame:
 
 def with_max_cover(latest: DataFrame) -> DataFrame:
     return latest.withColumn("max_cover", layer_max_cover("cloud_layers"))
+
+
+def monthly_coverage(records: DataFrame) -> DataFrame:
+    """Per station and month: whole hours with a valid forecast, hours in the month, and the share.
+
+    Covered hours are made distinct per (station, hour) first, so the monthly
+    count runs on at most one row per station hour.
+    """
+    hours = candidates(records).where(is_whole_hour() & F.col("stationId").isNotNull()).select("stationId", "slot")
+    per_month = hours.distinct().groupBy("stationId", month_text("slot").alias("yearMonth")).agg(
+        F.count(F.lit(1)).alias("covered_hours")
+    )
+    month_start = F.to_date(F.concat(F.col("yearMonth"), F.lit("-01")))
+    month_hours = (F.datediff(F.add_months(month_start, 1), month_start) * 24).cast("int")
+    return per_month.select(
+        "stationId",
+        "yearMonth",
+        "covered_hours",
+        month_hours.alias("month_hours"),
+        (F.col("covered_hours") / month_hours).alias("coverage"),
+    )
+
+
+def issue_groups(records: DataFrame) -> DataFrame:
+    """Per station and issue time: how many groups of each type the issue has, and its span.
+
+    An issue is expected to hold exactly one INITIAL group plus optional FM
+    and TEMPO groups; ``initial_groups`` other than 1 points at a broken issue.
+    Types compare case-insensitively.
+    """
+    kind = F.upper(F.col("type"))
+    rows = records.where(F.col("issue_time").isNotNull())
+    return rows.groupBy("stationId", "issue_time").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.count(F.when(kind == "INITIAL", 1)).alias("initial_groups"),
+        F.count(F.when(kind == "FM", 1)).alias("fm_groups"),
+        F.count(F.when(kind == "TEMPO", 1)).alias("tempo_groups"),
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
+    )

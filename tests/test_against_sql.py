@@ -52,6 +52,8 @@ CHECKED = [
     "labelled_summary",
     "latest_across_stations",
     "sorted_summary",
+    "station_monthly_coverage",
+    "issue_groups",
 ]
 
 FOLDERS = ["sf0.01", "odd"]
