@@ -51,6 +51,16 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _require_unpartitioned(spark: SparkSession, table: str, action: str) -> None:
+    parts = partition_columns(spark, table)
+    if parts:
+        raise ValueError(f"{action} rewrites whole tables; {table} is partitioned by {parts}, use overwrite_partitions")
+
+
 def file_count(spark: SparkSession, table: str) -> int:
     """Number of data files currently behind the table."""
     spark.catalog.refreshTable(table)
@@ -140,6 +150,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) ->
     divided by ``rows_per_file``, so compaction never adds files. Returns the
     file count afterwards.
     """
+    _require_unpartitioned(spark, table, "compact")
     spark.catalog.refreshTable(table)
     before = file_count(spark, table)
     if before <= 1:
@@ -161,6 +172,7 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[
     merge leaves the table as it was, and applying the same rows again gives
     the same table.
     """
+    _require_unpartitioned(spark, table, "merge_rows")
     evolve_schema(spark, table, rows.schema)
     spark.catalog.refreshTable(table)
     target = spark.table(table).schema
