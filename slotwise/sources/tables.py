@@ -205,3 +205,52 @@ def replace(df: DataFrame, table: str, root: str) -> DataFrame:
         create_table(spark, table, written.schema, location)
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def compact_partitions(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> int:
+    """Compact a partitioned table one partition at a time; returns partitions rewritten.
+
+    Only partitions holding more files than their rows need are rewritten,
+    all of them in one Spark job into a new folder, each with
+    ``ceil(rows / rows_per_file)`` files. Each rewritten partition is then
+    repointed with one catalog update, after its row count is checked, so a
+    reader of any partition sees its old files or its new ones. Rows never
+    change, so readers of several partitions see the same rows either way.
+    """
+    parts = partition_columns(spark, table)
+    if not parts:
+        raise ValueError(f"{table} is not partitioned; use compact")
+    spark.catalog.refreshTable(table)
+    df = spark.table(table)
+    stats = (
+        df.withColumn("_file", F.input_file_name())
+        .groupBy(*parts)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
+        .withColumn("_target", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
+        .where(F.col("_files") > F.col("_target"))
+    )
+    todo = stats.collect()  # one row per partition to rewrite, bounded by the partition count
+    if not todo:
+        return 0
+    new_root = f"{table_location(spark, table).rstrip('/')}.c{uuid.uuid4().hex[:12]}"
+    selected = df.join(F.broadcast(stats.select(*parts, "_target")), parts)
+    # a hash of the row spreads a partition over its target files deterministically
+    spread = selected.withColumn("_slot", F.pmod(F.hash(*[F.col(quote(c)) for c in df.columns]), F.col("_target")))
+    (
+        spread.repartition(*parts, "_slot")
+        .drop("_slot", "_target")
+        .write.partitionBy(*parts)
+        .parquet(new_root)
+    )
+    written = spark.read.parquet(new_root).groupBy(*parts).count().collect()
+    counts = {tuple(r[p] for p in parts): r["count"] for r in written}
+    for row in todo:
+        key = tuple(row[p] for p in parts)
+        if counts.get(key) != row["_rows"]:
+            raise RuntimeError(f"{table} partition {key}: wrote {counts.get(key)} rows, expected {row['_rows']}")
+    for row in todo:
+        spec = ", ".join(f"{quote(p)} = '{row[p]}'" for p in parts)
+        sub = "/".join(f"{p}={row[p]}" for p in parts)
+        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{new_root}/{sub}'")
+    spark.catalog.refreshTable(table)
+    return len(todo)

@@ -97,3 +97,20 @@ def test_month_overwrite_replaces_only_new_months(spark):
             ],
             key=null_last,
         )
+
+
+def test_partition_compaction_rewrites_only_fragmented_partitions(spark):
+    schema = SCHEMA + ", yearMonth string"
+    rows = [(f"2024-01-0{i % 9 + 1} 00:00:00", Decimal("1.0"), i, "2024-01") for i in range(40)]
+    table = new_table(spark, rows, schema, partition_by=["yearMonth"], files=5)
+    single = spark.createDataFrame([("2024-02-01 00:00:00", Decimal("2.0"), 1, "2024-02")], schema)
+    single.coalesce(1).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+    before = content(spark, table)
+    assert tables.compact_partitions(spark, table) == 1
+    assert content(spark, table) == before
+    per_partition = spark.table(table).withColumn("f", F.input_file_name()).groupBy("yearMonth").agg(
+        F.count_distinct("f").alias("files")
+    )
+    assert {r.yearMonth: r.files for r in per_partition.collect()} == {"2024-01": 1, "2024-02": 1}
+    assert tables.compact_partitions(spark, table) == 0
