@@ -69,27 +69,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, spread_by: str | None = None) -> DataFrame:
     """Read under ``schema``; spread input that arrives in fewer splits than cores.
 
     Parsing the feed text is the costly part of every job. Large inputs come
     in many splits and are parsed in parallel where they are read; a small
     input written as one row group would be parsed by a single task, so it is
-    spread over the cores first. Large inputs are never reshuffled here.
+    spread over the cores first, hashed on ``spread_by`` (the record key, so
+    a later deduplication on it needs no second shuffle). Large inputs are
+    never reshuffled here.
     """
     df = spark.read.schema(schema).parquet(path)
+    if spread_by is None:
+        return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        df = df.repartition(cores, spread_by)
     return df
 
 
 def read_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, table_path(folder, "forecasts"), RAW_FORECAST_SCHEMA)
+    return _read(spark, table_path(folder, "forecasts"), RAW_FORECAST_SCHEMA, "seq")
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, table_path(folder, "observations"), OBSERVATION_SCHEMA)
+    return _read(spark, table_path(folder, "observations"), OBSERVATION_SCHEMA, "obsId")
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
