@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions import layer_max_cover, mean_base_height, month_text
+from slotwise.functions import mean_base_height, month_text
 from slotwise.operators import (
     consecutive_ids,
     consecutive_runs,
@@ -20,7 +20,7 @@ from slotwise.operators import (
     rank_values,
     value_counts,
 )
-from slotwise.plans.summary import STATION_KEYS, candidates, summary, winner_order, winners
+from slotwise.plans.summary import STATION_KEYS, candidates, summary, winner_order, winners, with_layer_stats
 
 SLOT_KEYS = ["stationId", "slot"]
 HOUR_MICROS = 3_600_000_000
@@ -306,15 +306,7 @@ def local_label_summary(records: DataFrame, time_zone: str = "America/Vancouver"
     UTC hours share a label and merge. The winner is the latest record among
     all candidates of the label; ``merged_slots`` counts the UTC slots behind it.
     """
-    from slotwise.functions.layers import layer_base_count, layer_base_sum
-
-    stats = records.withColumns(
-        {
-            "max_cover": layer_max_cover("cloud_layers"),
-            "base_sum": layer_base_sum("cloud_layers"),
-            "base_count": layer_base_count("cloud_layers"),
-        }
-    )
+    stats = with_layer_stats(records)
     rows = candidates(stats, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
     label = F.date_format(F.from_utc_timestamp("slot", time_zone), "yyyy-MM-dd HH:mm:ss")
     labelled = rows.withColumn("Hour", label)
@@ -362,9 +354,6 @@ def late_arrivals(typed: DataFrame) -> DataFrame:
     )
 
 
-def with_max_cover(latest: DataFrame) -> DataFrame:
-    return latest.withColumn("max_cover", layer_max_cover("cloud_layers"))
-
 
 def monthly_coverage(records: DataFrame) -> DataFrame:
     """Per station and month: whole hours with a valid forecast, hours in the month, and the share.
