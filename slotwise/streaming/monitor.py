@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slotwise.functions import parse_instant
+from slotwise.plans import ingest
 from slotwise.session import use_utc
 from slotwise.sources import RAW_FORECAST_SCHEMA
 from slotwise.streaming.feed import read_feed
@@ -77,11 +77,15 @@ def _newest_issue(key, batches, state: GroupState):
 def latest_issue(feed: DataFrame) -> DataFrame:
     """Per station, the newest issue time seen, its number of groups and last seq.
 
+    Only usable records count (both validity bounds parse, end not before start).
+
     The state per station is one issue time and the seqs issued then, so it
     stays small however long the stream runs; a late record with an older
     issue time leaves it unchanged and a copy adds nothing.
     """
-    rows = feed.select("stationId", "seq", parse_instant("issueTime").alias("issue_time")).where(
+    t = ingest.typed_columns()
+    usable = ingest.reject_reason(t["valid_from"], t["valid_to"]).isNull()
+    rows = feed.where(usable).select("stationId", "seq", t["issue_time"].alias("issue_time")).where(
         F.col("issue_time").isNotNull()
     )
     rows = rows.select("stationId", "seq", F.unix_micros("issue_time").alias("issue_us"))
