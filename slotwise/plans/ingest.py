@@ -107,7 +107,9 @@ def forecast_records(
     shuffle over the whole feed can be skipped.
     """
     t = typed_columns()
-    usable = raw.where(reject_reason(t["valid_from"], t["valid_to"]).isNull())
+    # the plain null checks reach the Parquet scan; the parse check follows
+    bounds_present = F.col("forecastValidFrom").isNotNull() & F.col("forecastValidTo").isNotNull()
+    usable = raw.where(bounds_present & reject_reason(t["valid_from"], t["valid_to"]).isNull())
     typed = usable.select(*record_columns(columns))
     return typed.distinct() if deduplicate else typed
 
