@@ -17,12 +17,14 @@ def _instant(col: str) -> str:
     """ISO-8601 text with Z or a numeric offset as a naive UTC timestamp."""
     shape = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})"
     text = rf"regexp_replace(regexp_replace({col}, 'Z$', '+00:00'), '(\.\d{{1,6}})\d*', '\1')"
-    formats = "['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M%z']"
+    formats = ("%Y-%m-%dT%H:%M:%S%z", "%Y-%m-%dT%H:%M:%S.%f%z", "%Y-%m-%dT%H:%M%z")
+    # one format per call: the list form converts zones wrongly outside UTC sessions
+    parsed = ", ".join(f"try_strptime({text}, '{f}')" for f in formats)
     return (
         f"(CASE WHEN regexp_full_match({col}, '{shape}') "
         f"AND try_cast(substr({col}, 1, 10) AS DATE) IS NOT NULL "
         f"AND try_cast(substr({col}, 12, 5) || ':00' AS TIME) IS NOT NULL "
-        f"THEN try_strptime({text}, {formats}) AT TIME ZONE 'UTC' END)"
+        f"THEN coalesce({parsed}) AT TIME ZONE 'UTC' END)"
     )
 
 
@@ -71,7 +73,7 @@ typed AS (
          {_direction('windDirection')} AS wind_direction,
          {_speed('windSpeed')} AS wind_speed,
          {_layers('cloudCoverage')} AS cloud_layers,
-         type, receivedAt
+         type, receivedAt AT TIME ZONE 'UTC' AS receivedAt
   FROM (SELECT DISTINCT ON (seq) * FROM {source})
 ),
 records AS (
@@ -242,9 +244,9 @@ GROUP BY stationId
 DUPLICATE_DELIVERIES_SQL = "SELECT seq, count(*) AS copies FROM forecasts GROUP BY seq HAVING count(*) > 1"
 
 LATE_ARRIVALS_SQL = _with(
-    """SELECT seq, stationId, valid_to, receivedAt AT TIME ZONE 'UTC' AS receivedAt,
-       (epoch_us(receivedAt AT TIME ZONE 'UTC') - epoch_us(valid_to)) / 3600000000.0 AS hours_late
-FROM typed WHERE valid_to IS NOT NULL AND receivedAt AT TIME ZONE 'UTC' > valid_to"""
+    """SELECT seq, stationId, valid_to, receivedAt,
+       (epoch_us(receivedAt) - epoch_us(valid_to)) / 3600000000.0 AS hours_late
+FROM typed WHERE valid_to IS NOT NULL AND receivedAt > valid_to"""
 )
 
 PUBLISHED_DEDUPE_SQL = "SELECT DISTINCT * FROM published_hours"
