@@ -46,34 +46,6 @@ LATEST_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType([T.StructField("issue_us", T.LongType()), T.StructField("seqs", T.ArrayType(T.LongType()))])
 
 
-def _newest_issue(key, batches, state: GroupState):
-    """Per station: keep the newest issue time and the distinct seqs issued then."""
-    if state.exists:
-        issue_us, seqs = state.get
-        seqs = set(seqs)
-    else:
-        issue_us, seqs = None, set()
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = int(pdf["issue_us"].max())
-        if issue_us is None or top > issue_us:
-            issue_us, seqs = top, set()
-        if top == issue_us:
-            seqs.update(int(s) for s in pdf.loc[pdf["issue_us"] == issue_us, "seq"])
-    if issue_us is None:
-        return
-    state.update((issue_us, sorted(seqs)))
-    yield pd.DataFrame(
-        {
-            "stationId": [key[0]],
-            "issue_time": [pd.Timestamp(issue_us, unit="us")],
-            "groups": [len(seqs)],
-            "last_seq": [max(seqs)],
-        }
-    )
-
-
 def latest_issue(feed: DataFrame) -> DataFrame:
     """Per station, the newest issue time seen, its number of groups and last seq.
 
@@ -89,22 +61,69 @@ def latest_issue(feed: DataFrame) -> DataFrame:
         F.col("issue_time").isNotNull()
     )
     rows = rows.select("stationId", "seq", F.unix_micros("issue_time").alias("issue_us"))
+
+    # Defined here so it is shipped to the Python workers by value and needs
+    # no import of this package there.
+    def newest_issue(key, batches, state: GroupState):
+        """Per station: keep the newest issue time and the distinct seqs issued then."""
+        if state.exists:
+            issue_us, seqs = state.get
+            seqs = set(seqs)
+        else:
+            issue_us, seqs = None, set()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = int(pdf["issue_us"].max())
+            if issue_us is None or top > issue_us:
+                issue_us, seqs = top, set()
+            if top == issue_us:
+                seqs.update(int(s) for s in pdf.loc[pdf["issue_us"] == issue_us, "seq"])
+        if issue_us is None:
+            return
+        state.update((issue_us, sorted(seqs)))
+        yield pd.DataFrame(
+            {
+                "stationId": [key[0]],
+                "issue_time": [pd.Timestamp(issue_us, unit="us")],
+                "groups": [len(seqs)],
+                "last_seq": [max(seqs)],
+            }
+        )
+
     return rows.groupBy("stationId").applyInPandasWithState(
-        _newest_issue, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        newest_issue, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
 def start_log(
-    updates: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
+    updates: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Write a stream of keyed updates to an update log tagged with the batch id."""
+    """Write a stream of keyed updates to an update log tagged with the batch id.
+
+    The state store is split into ``state_partitions`` parts (the cluster's
+    default parallelism unless given). The count is fixed in the checkpoint
+    when the query first starts, so it is set for the start only.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
 
+    spark = updates.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
     writer = updates.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_latest(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
