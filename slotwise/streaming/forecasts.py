@@ -158,8 +158,10 @@ def refresh_days(spark: SparkSession, store: ForecastStore, days: list[dt.date])
     records = read_records(spark, store).where(overlap)
     rows = summary.summary(records, summary.STATION_KEYS).withColumn("day", F.substring("Hour", 1, 10))
     rows = rows.where(F.col("day").isin([d.isoformat() for d in days]))
+    # one file per day: a day holds at most one row per station hour
     (
-        rows.write.mode("overwrite")
+        rows.repartition("day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(store.summary)

@@ -48,8 +48,10 @@ def apply_reports(spark: SparkSession, raw: DataFrame, store: ObservationStore)
         return
     stored = spark.read.parquet(store.reports).where(F.col("obs_date").isin(days))
     final = observations.final_reports(stored).withColumn("obs_date", F.to_date("obs_hour"))
+    # one file per date: a date holds at most one report per station hour
     (
-        final.write.mode("overwrite")
+        final.repartition("obs_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_date")
         .parquet(store.final)
