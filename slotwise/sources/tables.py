@@ -10,6 +10,7 @@ readers that are still using them. One writer per table is assumed.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -130,9 +131,18 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     spark.catalog.refreshTable(table)
 
 
+_VERSION_SUFFIX = re.compile(r"(\.[vc][0-9a-f]{12})+$")
+
+
+def _new_location(current: str, tag: str) -> str:
+    """A sibling of the table's base folder, named by a fresh version tag."""
+    base = _VERSION_SUFFIX.sub("", current.rstrip("/"))
+    return f"{base}.{tag}{uuid.uuid4().hex[:12]}"
+
+
 def _switch(spark: SparkSession, table: str, rows: DataFrame, files: int | None = None) -> None:
     """Write ``rows`` to a new location, check the count, then repoint the table."""
-    new_location = f"{table_location(spark, table).rstrip('/')}.v{uuid.uuid4().hex[:12]}"
+    new_location = _new_location(table_location(spark, table), "v")
     expected = rows.count()
     out = rows.repartition(files) if files else rows
     out.write.parquet(new_location)
@@ -232,7 +242,7 @@ def compact_partitions(spark: SparkSession, table: str, rows_per_file: int = 5_0
     todo = stats.collect()  # one row per partition to rewrite, bounded by the partition count
     if not todo:
         return 0
-    new_root = f"{table_location(spark, table).rstrip('/')}.c{uuid.uuid4().hex[:12]}"
+    new_root = _new_location(table_location(spark, table), "c")
     selected = df.join(F.broadcast(stats.select(*parts, "_target")), parts)
     # a hash of the row spreads a partition over its target files deterministically
     spread = selected.withColumn("_slot", F.pmod(F.hash(*[F.col(quote(c)) for c in df.columns]), F.col("_target")))
