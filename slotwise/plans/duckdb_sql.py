@@ -434,3 +434,17 @@ ISSUE_GROUPS_SQL = _with(
        min(valid_from) AS valid_from, max(valid_to) AS valid_to
 FROM records WHERE issue_time IS NOT NULL GROUP BY stationId, issue_time"""
 )
+
+SUMMARY_LOCAL_LABEL_SQL = _with(
+    f""", labelled AS (
+  SELECT *, strftime(timezone('America/Vancouver', slot AT TIME ZONE 'UTC'), '%Y-%m-%d %H:%M:%S') AS label
+  FROM cand
+),
+slots AS (SELECT label, count(DISTINCT slot) AS merged_slots FROM labelled GROUP BY label)
+SELECT w.label AS Hour, wind_speed AS Average_wind_speed, wind_direction AS Most_common_wind_direction,
+       CAST({_max_cover('cloud_layers')} AS FLOAT) AS Maximum_cloud_coverage,
+       {_mean_base('cloud_layers')} AS Average_cloud_base_height, merged_slots
+FROM (SELECT * FROM labelled
+      QUALIFY row_number() OVER (PARTITION BY label ORDER BY issue_time DESC NULLS LAST, seq DESC) = 1) w
+JOIN slots USING (label)"""
+)

@@ -14,6 +14,7 @@ CHECKED = [
     "forecast_detail",
     "summary_all_candidates",
     "summary_as_of",
+    "summary_local_label",
     "summary_enriched",
     "forecast_ingest",
     "forecast_rejects",
