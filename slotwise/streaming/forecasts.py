@@ -5,8 +5,8 @@ stream (``foreachBatch``) or from a scheduled refresh:
 
 1. Type the rows and drop copies of any ``seq`` already taken, in this batch
    or in earlier ones. Earlier ones are found with an anti-join against the
-   stored seqs, limited to the batch's seq range so Parquet statistics skip
-   most of the store.
+   stored seqs; the stores are partitioned by seq bucket, so only the
+   buckets present in the batch are read, however late a row arrives.
 2. Append the new usable records to the record store and the unusable ones to
    the rejects store. A replayed batch finds its own rows already stored and
    appends nothing, so a restart neither loses nor repeats a record.
@@ -44,9 +44,13 @@ REJECT_COLUMNS = ["seq", "stationId", "issueTime", "forecastValidFrom", "forecas
 
 @dataclasses.dataclass(frozen=True)
 class ForecastStore:
-    """Where the record store, the rejects, the summary and the marks live."""
+    """Where the record store, the rejects, the summary and the marks live.
+
+    Records and rejects are partitioned by ``seq // seq_bucket``.
+    """
 
     root: str
+    seq_bucket: int = 10_000_000
 
     @property
     def records(self) -> str:
@@ -77,9 +81,9 @@ def read_summary(spark: SparkSession, store: ForecastStore) -> DataFrame:
     return spark.read.parquet(store.summary).select(*SUMMARY_COLUMNS)
 
 
-def _taken_seqs(spark: SparkSession, store: ForecastStore, lo: int, hi: int) -> DataFrame | None:
+def _taken_seqs(spark: SparkSession, store: ForecastStore, buckets: list[int]) -> DataFrame | None:
     parts = [
-        spark.read.parquet(p).select("seq").where(F.col("seq").between(lo, hi))
+        spark.read.parquet(p).where(F.col("seq_bucket").isin(buckets)).select("seq")
         for p in (store.records, store.rejects)
         if exists(spark, p)
     ]
@@ -100,22 +104,29 @@ def take(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: str) ->
         *raw.columns,
         *[t[c].alias(c) for c in ("issue_time", "valid_from", "valid_to", "wind_direction", "wind_speed", "cloud_layers")],
     ).dropDuplicates(["seq"])
-    typed = typed.withColumn("reason", ingest.reject_reason(F.col("valid_from"), F.col("valid_to")))
-    bounds = typed.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    typed = typed.withColumns(
+        {
+            "reason": ingest.reject_reason(F.col("valid_from"), F.col("valid_to")),
+            "seq_bucket": F.floor(F.col("seq") / F.lit(store.seq_bucket)).cast("bigint"),
+        }
+    )
+    # one value per bucket the batch touches, bounded by the batch size
+    buckets = [r["seq_bucket"] for r in typed.select("seq_bucket").distinct().collect()]
+    if not buckets:
         return None
-    taken = _taken_seqs(spark, store, bounds["lo"], bounds["hi"])
+    taken = _taken_seqs(spark, store, buckets)
     fresh = typed if taken is None else typed.join(taken, "seq", "left_anti")
     fresh = fresh.withColumn("batch", F.lit(tag)).checkpoint(eager=True)
-    fresh.where(F.col("reason").isNull()).select(*ingest.RECORD_COLUMNS, "batch").write.mode("append").parquet(
-        store.records
-    )
-    fresh.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "batch").write.mode("append").parquet(
-        store.rejects
-    )
+    fresh.where(F.col("reason").isNull()).select(*ingest.RECORD_COLUMNS, "batch", "seq_bucket").write.mode(
+        "append"
+    ).partitionBy("seq_bucket").parquet(store.records)
+    fresh.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "batch", "seq_bucket").write.mode(
+        "append"
+    ).partitionBy("seq_bucket").parquet(store.rejects)
     if not exists(spark, store.records):
         return None
-    return spark.read.parquet(store.records).where(F.col("batch") == tag).select(*ingest.RECORD_COLUMNS)
+    stored = spark.read.parquet(store.records).where(F.col("seq_bucket").isin(buckets))
+    return stored.where(F.col("batch") == tag).select(*ingest.RECORD_COLUMNS)
 
 
 def touched_days(records: DataFrame) -> list[dt.date]:
