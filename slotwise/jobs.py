@@ -296,7 +296,7 @@ def speed_bias_model(spark: SparkSession, folder: str) -> DataFrame:
     return verification.speed_bias_model(_verified(spark, folder))
 
 
-# --- the original job's steps as separate outputs ----------------------------------------------
+# --- single steps of the hourly report as outputs -------------------------------------------------
 
 
 def schema_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +311,7 @@ def labelled_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_across_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole latest record per slot with all stations competing, as the original job resolved them."""
+    """The whole latest record per slot with all stations competing for it (one series for the feed)."""
     cols = ["valid_from", "valid_to", "wind_direction", "wind_speed", "type"]
     won = summary.winners(_winner_records(spark, folder), summary.ALL_STATIONS, cols)
     return won.select("slot", "seq", "stationId", "issue_time", *cols)

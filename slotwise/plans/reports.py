@@ -301,9 +301,9 @@ def enriched(hourly: DataFrame, stations: DataFrame) -> DataFrame:
 def local_label_summary(records: DataFrame, time_zone: str = "America/Vancouver") -> DataFrame:
     """Slots grouped by their local-time text label across all stations.
 
-    This is the original job's grouping taken literally: the hour label is
-    rendered in ``time_zone`` and used as the key, so when clocks go back two
-    UTC hours share a label and merge. The winner is the latest record among
+    The hour label is the grouping key itself: it is rendered in
+    ``time_zone``, so when clocks go back two UTC hours share a label and
+    merge. The winner is the latest record among
     all candidates of the label; ``merged_slots`` counts the UTC slots behind it.
     """
     stats = with_layer_stats(records)

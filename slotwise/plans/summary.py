@@ -77,8 +77,9 @@ def winners(records: DataFrame, keys: Sequence[str] = STATION_KEYS, columns: Seq
 def summary(records: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
     """One row per (keys, slot): the winning record's wind and cloud metrics.
 
-    ``keys=()`` resolves every slot across all stations together, as the
-    original job did; ``keys=("stationId",)`` gives one series per station.
+    ``keys=()`` resolves every slot across all stations together (one
+    series for the whole feed); ``keys=("stationId",)`` gives one series per
+    station.
     """
     stats = with_layer_stats(records)
     won = winners(stats, keys, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])

@@ -1,4 +1,4 @@
-"""The original job's five sample forecasts and the 28 hours they produce."""
+"""Five sample forecasts for one station and the 28 hours they produce."""
 
 import datetime as dt
 from decimal import Decimal
