@@ -85,3 +85,61 @@ def test_layers_and_statistics(spark):
     assert got[5] == (1, None, None)
     assert got[6] == (2, 90, 100)  # a layer without a base height counts for cover only
     assert [g[1:] for g in got[7:]] == [(None, None)] * 2
+
+
+def exact_quantized(text):
+    """Half-even rounding to one decimal on the exact value of the float32 nearest ``text``."""
+    import decimal
+
+    import numpy as np
+
+    value = decimal.Decimal(float(np.float32(text)))
+    rounded = value.quantize(decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_EVEN)
+    return rounded if abs(rounded) < 100 else None
+
+
+def test_speed_quantization_matches_exact_float32_rounding(spark):
+    import random
+
+    random.seed(5)
+    texts = [f"{random.randint(0, 120)}.{random.randint(0, 999):0{random.choice([1, 2, 3])}d}" for _ in range(4000)]
+    texts += [f"{i // 100}.{i % 100:02d}" for i in range(0, 10000, 5)]  # every .x5 case up to 100
+    got = one_column(spark, texts, quantize_speed)
+    assert got == [exact_quantized(t) for t in texts]
+
+
+def python_instant(text):
+    """Zoned ISO-8601 text as a naive UTC datetime, or None, by the same rules in Python."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:?\d{2})", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s or 0), int((frac or "0")[:6].ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        digits = zone[1:].replace(":", "")
+        value -= sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+    return value
+
+
+def test_instant_parsing_matches_python(spark):
+    import random
+
+    random.seed(9)
+    texts = []
+    for _ in range(3000):
+        date = f"2024-{random.randint(1, 13):02d}-{random.randint(1, 31):02d}"
+        time = f"{random.randint(0, 24):02d}:{random.randint(0, 59):02d}"
+        if random.random() < 0.8:
+            time += f":{random.randint(0, 59):02d}"
+            if random.random() < 0.3:
+                time += "." + "".join(random.choice("0123456789") for _ in range(random.randint(1, 9)))
+        zone = random.choice(["Z", "+02:00", "-05:00", "+0530", "", "+14:00"])
+        texts.append(f"{date}T{time}{zone}")
+    got = one_column(spark, texts, parse_instant)
+    assert got == [python_instant(t) for t in texts]
