@@ -140,10 +140,13 @@ def _new_location(current: str, tag: str) -> str:
     return f"{base}.{tag}{uuid.uuid4().hex[:12]}"
 
 
-def _switch(spark: SparkSession, table: str, rows: DataFrame, files: int | None = None) -> None:
+def _switch(
+    spark: SparkSession, table: str, rows: DataFrame, files: int | None = None, expected: int | None = None
+) -> None:
     """Write ``rows`` to a new location, check the count, then repoint the table."""
     new_location = _new_location(table_location(spark, table), "v")
-    expected = rows.count()
+    if expected is None:
+        expected = rows.count()
     out = rows.repartition(files) if files else rows
     out.write.parquet(new_location)
     written = spark.read.parquet(new_location).count()
@@ -170,7 +173,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) ->
     target = max(1, min(before, math.ceil(rows / rows_per_file)))
     if target >= before:
         return before
-    _switch(spark, table, snapshot, target)
+    _switch(spark, table, snapshot, target, expected=rows)
     return file_count(spark, table)
 
 
