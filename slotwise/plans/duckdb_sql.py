@@ -254,7 +254,9 @@ PUBLISHED_DEDUPE_SQL = "SELECT DISTINCT * FROM published_hours"
 _STATION_PERIOD = """
 , per AS (SELECT *, {key} AS period FROM hourly),
 agg AS (
-  SELECT stationId, period, count(*) AS slots, avg(Average_wind_speed::DOUBLE) AS mean_wind_speed,
+  SELECT stationId, period, count(*) AS slots,
+         CASE WHEN count(Average_wind_speed) > 0
+              THEN sum(Average_wind_speed)::DOUBLE / count(Average_wind_speed) END AS mean_wind_speed,
          max(Average_wind_speed) AS max_wind_speed, max(Maximum_cloud_coverage) AS max_cloud_cover
   FROM per GROUP BY ALL
 ),
@@ -319,12 +321,15 @@ FORECAST_VERIFICATION_SQL = f"WITH {_BASE}, {_OBS}, {_PAIRS}\nSELECT * FROM pair
 
 VERIFICATION_BY_LEAD_TIME_SQL = f"""WITH {_BASE}, {_OBS}, {_PAIRS}
 SELECT CAST(floor(lead_hours / 6) * 6 AS INTEGER) AS lead_bucket, count(*) AS pairs,
-       avg(abs(speed_error::DOUBLE)) AS mean_abs_error, avg(speed_error::DOUBLE) AS bias
+       sum(abs(speed_error))::DOUBLE / count(speed_error) AS mean_abs_error,
+       sum(speed_error)::DOUBLE / count(speed_error) AS bias
 FROM pairs WHERE speed_error IS NOT NULL AND lead_hours IS NOT NULL GROUP BY 1"""
 
 VERIFICATION_BY_STATION_SQL = f"""WITH {_BASE}, {_OBS}, {_PAIRS}
-SELECT stationId, count(*) AS pairs, count(speed_error) AS speed_pairs, avg(speed_error::DOUBLE) AS bias,
-       avg(abs(speed_error::DOUBLE)) AS mean_abs_error, avg(direction_error::DOUBLE) AS mean_direction_error
+SELECT stationId, count(*) AS pairs, count(speed_error) AS speed_pairs,
+       CASE WHEN count(speed_error) > 0 THEN sum(speed_error)::DOUBLE / count(speed_error) END AS bias,
+       CASE WHEN count(speed_error) > 0 THEN sum(abs(speed_error))::DOUBLE / count(speed_error) END AS mean_abs_error,
+       avg(direction_error::DOUBLE) AS mean_direction_error
 FROM pairs GROUP BY 1"""
 
 _WHOLE = """

@@ -33,6 +33,15 @@ def hours_between(later: str | F.Column, earlier: str | F.Column) -> F.Column:
     return (F.unix_micros(l) - F.unix_micros(e)) / F.lit(HOUR_MICROS)
 
 
+def exact_mean(values: F.Column) -> F.Column:
+    """Mean of decimal values as a double: the sum is exact, then one division.
+
+    Summing doubles gives results that depend on the order of the rows; an
+    exact decimal sum makes the mean the same however the rows are split.
+    """
+    return F.try_divide(F.sum(values).cast("double"), F.count(values).cast("double"))
+
+
 def is_whole_hour(slot: str = "slot") -> F.Column:
     return F.date_trunc("hour", F.col(slot)) == F.col(slot)
 
@@ -196,7 +205,7 @@ def station_period_summary(hourly: DataFrame, period: F.Column, name: str) -> Da
     """Per station and period: slots, mean and peak speed, prevailing direction, peak cover."""
     return hourly.groupBy("stationId", period.alias(name)).agg(
         F.count(F.lit(1)).alias("slots"),
-        F.avg(F.col("Average_wind_speed").cast("double")).alias("mean_wind_speed"),
+        exact_mean(F.col("Average_wind_speed")).alias("mean_wind_speed"),
         F.max("Average_wind_speed").alias("max_wind_speed"),
         F.mode("Most_common_wind_direction", deterministic=True).alias("prevailing_direction"),
         F.max("Maximum_cloud_coverage").alias("max_cloud_cover"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import layer_max_cover
+from slotwise.plans.reports import exact_mean
 from slotwise.plans.summary import STATION_KEYS, winners
 from slotwise.session import shared_dir
 
@@ -62,21 +63,21 @@ def pairs(records: DataFrame, observations: DataFrame) -> DataFrame:
 def by_lead_time(verified: DataFrame, bucket_hours: int = 6) -> DataFrame:
     rows = verified.where(F.col("speed_error").isNotNull() & F.col("lead_hours").isNotNull())
     bucket = (F.floor(F.col("lead_hours") / bucket_hours) * bucket_hours).cast("int")
-    err = F.col("speed_error").cast("double")
+    err = F.col("speed_error")
     return rows.groupBy(bucket.alias("lead_bucket")).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.avg(F.abs(err)).alias("mean_abs_error"),
-        F.avg(err).alias("bias"),
+        exact_mean(F.abs(err)).alias("mean_abs_error"),
+        exact_mean(err).alias("bias"),
     )
 
 
 def by_station(verified: DataFrame) -> DataFrame:
-    err = F.col("speed_error").cast("double")
+    err = F.col("speed_error")
     return verified.groupBy("stationId").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count(err).alias("speed_pairs"),
-        F.avg(err).alias("bias"),
-        F.avg(F.abs(err)).alias("mean_abs_error"),
+        exact_mean(err).alias("bias"),
+        exact_mean(F.abs(err)).alias("mean_abs_error"),
         F.avg(F.col("direction_error").cast("double")).alias("mean_direction_error"),
     )
 
