@@ -83,10 +83,12 @@ def forecast_detail(spark: SparkSession, folder: str, table: str = "weather.fore
 
 
 def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and hour over every valid forecast: mean speed, modal direction, peak cover, mean base."""
     return summary.all_candidates_summary(_records(spark, folder, BOUNDS + WIND + CLOUD_STATS))
 
 
 def summary_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The per-station hourly summary from only the rows received at or before ``as_of``."""
     use_utc(spark)
     return reports.summary_as_of(
         read_forecasts(spark, folder), as_of, lambda raw: ingest.forecast_records(raw, deduplicate=False)
@@ -94,10 +96,12 @@ def summary_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 
 def summary_local_label(spark: SparkSession, folder: str, time_zone: str = "America/Vancouver") -> DataFrame:
+    """Hours grouped by their local-time label in ``time_zone`` across stations, merging hours when clocks go back."""
     return reports.local_label_summary(_winner_records(spark, folder), time_zone)
 
 
 def summary_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-station hourly summary with station name, position and the hour in the station's own zone."""
     return reports.enriched(_hourly_by_station(spark, folder), read_stations(spark, folder))
 
 
@@ -124,16 +128,19 @@ def forecast_rejects(spark: SparkSession, folder: str, table: str = "weather.for
 
 
 def typed_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct record's three instants and wind direction, typed."""
     use_utc(spark)
     return ingest.typed_cast(read_forecasts(spark, folder))
 
 
 def quantize_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct wind speed text of forecasts and observations with its quantized knots."""
     use_utc(spark)
     return ingest.speed_texts(read_forecasts(spark, folder), read_observations(spark, folder))
 
 
 def ordered_record_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive record ids in issue-time order (no issue time first, then seq)."""
     return reports.record_ids(_typed(spark, folder))
 
 
@@ -147,22 +154,27 @@ def observation_ingest(spark: SparkSession, folder: str, table: str = "weather.o
 
 
 def expand_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per usable record and hourly slot, both ends of the validity included."""
     return reports.expanded(_records(spark, folder, BOUNDS + WIND))
 
 
 def expand_intervals_half_open(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per usable record and hourly slot, the end of the validity excluded."""
     return reports.expanded_half_open(_records(spark, folder, BOUNDS))
 
 
 def flatten_cloud_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per cloud layer of every record, with the layer's position."""
     return reports.cloud_layers(_typed(spark, folder))
 
 
 def latest_per_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole latest record for every station and slot."""
     return reports.latest_records(_winner_records(spark, folder))
 
 
 def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slot across all stations: the latest covering record's seq and record id."""
     use_utc(spark)
     raw = read_forecasts(spark, folder)
     ids = reports.record_ids(ingest.typed_forecasts(raw))
@@ -170,14 +182,17 @@ def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station slot, how many candidate records give each wind direction."""
     return reports.direction_counts(_records(spark, folder, BOUNDS + WIND))
 
 
 def rank_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station slot, wind directions ranked by how many candidates give them."""
     return reports.ranked_directions(_records(spark, folder, BOUNDS + WIND))
 
 
 def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station slot, the direction most candidates give, and how many."""
     return reports.direction_mode(_records(spark, folder, BOUNDS + WIND))
 
 
@@ -185,34 +200,42 @@ def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_hour_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station slot: competing records, distinct issues and the winning seq."""
     return reports.slot_competition(_records(spark, folder, BOUNDS + WIND))
 
 
 def revision_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station slot: distinct speeds among versions, their spread and how often they changed."""
     return reports.revision_churn(_records(spark, folder, BOUNDS + WIND))
 
 
 def winner_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hours before each station slot its winning record was issued."""
     return reports.winner_lead_time(reports.latest_records(_winner_records(spark, folder)))
 
 
 def winners_issued_after_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Station slots whose winning record was issued after the slot began."""
     return reports.winners_issued_after_hour(reports.latest_records(_winner_records(spark, folder)))
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of whole hours without any valid forecast, per station."""
     return reports.coverage_gaps(_winner_records(spark, folder))
 
 
 def winner_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive whole hours won by the same record, per station."""
     return reports.winner_runs(reports.latest_records(_winner_records(spark, folder)))
 
 
 def slots_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate rows, station slots and stations per month of the slot."""
     return reports.slots_per_month(_records(spark, folder, BOUNDS))
 
 
 def earliest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five records by issue time, then seq."""
     return reports.earliest(_typed(spark, folder))
 
 
@@ -220,26 +243,32 @@ def earliest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and UTC day: hours, mean and peak speed, prevailing direction, peak cover."""
     return reports.station_daily_summary(_hourly_by_station(spark, folder))
 
 
 def station_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month: hours, mean and peak speed, prevailing direction, peak cover."""
     return reports.station_monthly_summary(_hourly_by_station(spark, folder))
 
 
 def wind_rose_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Winning hours per station, direction sector and speed band."""
     return reports.wind_rose(_hourly_by_station(spark, folder))
 
 
 def approx_distinct_station_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct station hours covered."""
     return reports.approx_station_slots(_winner_records(spark, folder))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, approximate median and 90th percentile of the winning speeds."""
     return reports.approx_speed_quantiles(_hourly_by_station(spark, folder))
 
 
 def approx_top_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the three directions most often in force in winning hours."""
     return reports.top_directions(_hourly_by_station(spark, folder))
 
 
@@ -247,16 +276,19 @@ def approx_top_directions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_station_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed station codes missing from the station list, with their record counts."""
     use_utc(spark)
     return reports.unknown_stations(read_forecasts(spark, folder), read_stations(spark, folder))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequence numbers delivered more than once, with the number of copies."""
     use_utc(spark)
     return reports.duplicate_deliveries(read_forecasts(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that arrived after their validity ended, and how many hours late."""
     return reports.late_arrivals(_typed(spark, folder))
 
 
@@ -269,14 +301,17 @@ def _verified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's winning forecast at whole hours paired with the final observation."""
     return _verified(spark, folder)
 
 
 def verification_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed error and bias of the forecast-observation pairs per six-hour lead bucket."""
     return verification.by_lead_time(_verified(spark, folder))
 
 
 def verification_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed bias and error and mean direction error per station."""
     return verification.by_station(_verified(spark, folder))
 
 
@@ -284,15 +319,18 @@ def verification_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The published summary rows with exact repeats removed."""
     return publish.distinct_published(read_published(spark, folder))
 
 
 def summary_changes_vs_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each new hour of the all-station summary as new, same or changed against the published rows."""
     rows = summary.summary(_winner_records(spark, folder), summary.ALL_STATIONS)
     return publish.changes_vs_published(rows, read_published(spark, folder))
 
 
 def speed_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected forecast speeds for pairs from October 2024 on, learned per station from earlier pairs."""
     return verification.speed_bias_model(_verified(spark, folder))
 
 
@@ -323,8 +361,10 @@ def sorted_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month: covered whole hours, hours in the month and the covered share."""
     return reports.monthly_coverage(_winner_records(spark, folder))
 
 
 def issue_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and issue time: groups by type and the span they cover."""
     return reports.issue_groups(_records(spark, folder, BOUNDS + ("type",)))
