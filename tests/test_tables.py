@@ -114,3 +114,21 @@ def test_partition_compaction_rewrites_only_fragmented_partitions(spark):
     )
     assert {r.yearMonth: r.files for r in per_partition.collect()} == {"2024-01": 1, "2024-02": 1}
     assert tables.compact_partitions(spark, table) == 0
+
+
+def test_replace_switches_rows_and_keeps_old_files(spark):
+    root = fresh_dir(spark, "replace")
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    tables.create_database(spark, db, f"{root}/{db}.db")
+    table = f"{db}.detail"
+    first = spark.createDataFrame([("h1", Decimal("1.0"), 1)], SCHEMA)
+    tables.replace(first, table, root)
+    old_files = spark.table(table).inputFiles()
+    second = spark.createDataFrame([("h2", Decimal("2.0"), 2), ("h3", Decimal("3.0"), 3)], SCHEMA)
+    tables.replace(second, table, root)
+    assert content(spark, table) == [("h2", Decimal("2.0"), 2), ("h3", Decimal("3.0"), 3)]
+    assert sorted(tuple(r) for r in spark.read.parquet(*old_files).collect()) == [("h1", Decimal("1.0"), 1)]
+    wider = second.withColumn("stationId", F.lit("A"))
+    tables.replace(wider, table, root)
+    assert spark.table(table).columns[-1] == "stationId"
+    assert len(content(spark, table)) == 2
