@@ -8,20 +8,25 @@
    by one of them.
 3. *Stars.* In every bucket one document, the hub, is compared with the others, rather
    than all with each other. The hub is the one that shares most buckets, which in a group
-   of edited copies is the text they stem from. Buckets whose members are not all
-   connected then get more hubs, until every pair of unconnected members has been compared.
+   of edited copies is the text they stem from. What isn't linked with the hub gets
+   hubs of its own, until nothing is left to compare.
 4. *Check.* A link holds only if the full shingle sets are similar enough.
+
+Of the documents that a hub was compared with, one that is linked with it and one that
+isn't may still be similar to each other. Then they differ from the hub in some of the same
+shingles: in at least as many as the unlinked one lacks for a link with the hub. So only
+those two are compared that share one of its rarest edits, and no link within a bucket is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import saved
@@ -128,12 +133,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     shared = shared.select("bucket", "id").join(weights, "id")
 
-    groups = _connected(shared, _sets(docs, weights, words), percent)
-    if groups is None:
-        component = F.coalesce("first_id", "doc_id")
-    else:
-        members = members.join(groups, members["first_id"] == groups["node"], "left")
-        component = F.coalesce("component", "first_id", "doc_id")
+    groups = components(_links(shared, _sets(docs, weights, words), percent))
+    members = members.join(groups, members["first_id"] == groups["node"], "left")
+    component = F.coalesce("component", "first_id", "doc_id")
     members = members.select("doc_id", "n_shingles", component.alias("component_id"))
     return members.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
@@ -151,35 +153,58 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return saved(texts.mapInPandas(hashed, "id bigint, shingles array<bigint>"), "shingles")
 
 
-def _connected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """The components (node, component) of all similar pairs that share a bucket."""
-    links, groups, hubs = None, None, 1
-    while True:
-        if groups is None:
-            members = members.withColumn("component", F.col("id"))
-        else:
-            joined = members.drop("component").join(groups, members["id"] == groups["node"], "left")
-            members = joined.withColumn("component", F.coalesce("component", "id")).drop("node")
-        # a bucket is done when all that is left in it is connected
-        open_ = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        members = saved(members.join(open_.select("bucket"), "bucket"), "open-buckets")
-        if members.isEmpty():
-            return groups
-        slot = F.pmod(F.xxhash64("id"), F.lit(hubs))
-        hub = members.groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("weight", "id", "component")).alias("hub"))
-        hub = hub.select("bucket", F.col("hub.id").alias("hub_id"), F.col("hub.component").alias("hub_component"))
-        pairs = members.join(hub, "bucket").where("component != hub_component")
-        pairs = pairs.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents which similar pairs in a bucket connect.
+
+    `members` has bucket, id and weight.
+    """
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Whether pairs (a, b) are linked or how many shingles in common they lack for it, and their edits.
+
+        Edits are the shingles that only one of both has.
+
+        Two documents with a similar one in common are at most twice as far apart as linked
+        ones, so pairs beyond that are left out.
+        """
         left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        similar = 100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)
-        new = saved(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "links")
-        links = new if links is None else links.unionByName(new)
-        groups = components(links)
-        # hubs have been compared with all others of their buckets
-        members = members.join(hub.select("bucket", F.col("hub_id").alias("id")), ["bucket", "id"], "left_anti")
+        both, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
+        rows = pairs.join(left, "a").join(right, "b").withColumn("both", both).withColumn("all", total - F.col("both"))
+        edits = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
+        rows = rows.where(100 * F.col("both") >= (2 * percent - 100) * F.col("all"))
+        lack = F.ceil(percent * total / (100 + percent)).cast("int") - F.col("both")
+        return rows.select("a", "b", (100 * F.col("both") >= percent * F.col("all")).alias("linked"), lack.alias("lack"), edits.alias("edits"))
+
+    stars, hubs = [], 1
+    while True:
+        full = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        members = saved(members.join(full.select("bucket"), "bucket"), "open-buckets")
+        if stars and members.isEmpty():
+            break
+        slot = F.pmod(F.xxhash64("id"), F.lit(hubs)).alias("slot")
+        hub = members.groupBy("bucket", slot).agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("a"))
+        star = members.select("bucket", F.col("id").alias("b")).join(hub, "bucket").where("a != b")
+        near = saved(compared(star.select("a", "b").distinct()), "compared")
+        stars.append(near)
+        # hubs and what is linked with them are done with
+        done = star.join(near.where("linked").select("a", "b"), ["a", "b"]).select("bucket", F.col("b").alias("id"))
+        members = members.join(hub.select("bucket", F.col("a").alias("id")).unionByName(done), ["bucket", "id"], "left_anti")
         hubs *= 4
 
+    near = reduce(DataFrame.unionByName, stars)
+    links = near.where("linked").select("a", "b")
+    groups = components(links).select(F.col("node").alias("b"), F.col("component").alias("group"))
+    edits = near.join(groups, "b", "left").withColumn("group", F.coalesce("group", "b")).withColumn("last", F.size("edits") - F.col("lack") + 1)
+    edits = edits.select("a", "b", "group", "linked", "last", F.explode("edits").alias("edit"))
+    linked = edits.where("linked").select("a", "edit", F.col("b").alias("x"), F.col("group").alias("x_group"))
+    # of n edits at least `lack` are shared, so one of the rarest n - lack + 1 is
+    common = linked.groupBy("a", "edit").agg(F.count("*").alias("n"))
+    rare = edits.where("not linked").join(common, ["a", "edit"], "left")
+    rare = rare.withColumn("nth", F.row_number().over(Window.partitionBy("a", "b").orderBy(F.coalesce("n", F.lit(0)), "edit")))
+    pairs = rare.where("nth <= last and n > 0").join(linked, ["a", "edit"]).where("group != x_group")
+    border = compared(pairs.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct())
+    return links.unionByName(saved(border.where("linked").select("a", "b"), "border-links"))
+
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document left of each group of similar ones."""
