@@ -33,14 +33,16 @@ ESCAPE_BITS = 20
 #: Ids in a word by selector; each has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+#: Bits of ids up to the first one that is escaped.
+_BITS = np.frexp(np.arange((1 << ESCAPE_BITS) + 1))[1].astype(np.uint8)
 _HEAD = np.dtype([("ids", "<u4"), ("docs", "<u4"), ("words", "<u4"), ("escapes", "<u4")])
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, the first word of each block, and the escapes (position, id) of 32-bit ids."""
     size = len(ids)
-    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    bits = _BITS[np.minimum(ids, len(_BITS) - 1)]
     wide = np.flatnonzero(bits > ESCAPE_BITS)
     escapes = np.stack([wide, ids[wide]], 1).astype("<u4")
     values = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[0], np.uint64)])
@@ -66,8 +68,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not steps:
         return np.empty(0, "<u8"), np.empty(0, "<u4"), escapes
     block, at, ends = (np.concatenate(x) for x in zip(*steps))
-    order = np.argsort(at)
-    block, at, ends = block[order], at[order], ends[order]
+    # the words of a block lie together, in the order of the steps
+    per_block = np.bincount(block)
+    starts = np.cumsum(per_block) - per_block
+    order = np.empty(len(at), np.int64)
+    order[starts[block] + np.repeat(np.arange(len(steps)), [len(x) for x, _, _ in steps])] = np.arange(len(at))
+    at, ends = at[order], ends[order]
     chosen = selector[at]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen):
@@ -75,7 +81,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slots = at[own, None] + np.arange(COUNTS[s])
         shifts = (np.arange(COUNTS[s]) * WIDTHS[s]).astype(np.uint64)
         words[own] |= np.bitwise_or.reduce(np.where(slots < ends[own, None], values[slots], 0).astype(np.uint64) << shifts, 1)
-    return words.astype("<u8"), np.searchsorted(block, np.arange(block[-1] + 1)).astype("<u4"), escapes
+    return words.astype("<u8"), starts.astype("<u4"), escapes
 
 
 def unpack(words: np.ndarray, starts: np.ndarray, escapes: np.ndarray, size: int) -> np.ndarray:
@@ -147,7 +153,7 @@ class WordTokenizer:
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        self._learn({w for _, rest in cut for w in rest}.difference(known))
+        self._learn(set().union(*(rest for _, rest in cut)).difference(known))
         return [first + b"".join(map(known.__getitem__, rest)) for first, (_, rest) in zip(firsts, cut)]
 
 

@@ -38,7 +38,7 @@ THRESHOLD = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-@lru_cache(1 << 19)
+@lru_cache(1 << 16)
 def _features(word: str) -> tuple[int, ...]:
     """The hashed features of a word: itself, and its beginnings of 3 to 6 letters."""
     parts = [word + "$", *(word[:n] for n in range(3, min(6, len(word)) + 1))]
@@ -50,7 +50,7 @@ def words_of(text: str | None) -> set[str]:
 
 
 def features(words: set[str]) -> np.ndarray:
-    return np.unique(np.fromiter((i for w in words for i in _features(w)), np.int64))
+    return np.unique(np.fromiter((i for w in words for i in _features(w)), np.int32))
 
 
 class ToxicityModel:
@@ -95,11 +95,15 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], terms: Sequence[Seque
     weight = np.ones(len(y)) if weights is None else np.asarray(weights, float)
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel(30.0 if len(y) and y[0] else -30.0, {})
-    words = [words_of(x) for x in texts]
-    rows = [features(w) for w in words]
-    pairs = [(i, features(s)) for i, w in enumerate(words) for s in _swaps(w, terms)]
+    # only hashed features are held, as the words take many times their memory
+    rows, pairs = [], []
+    for i, words in enumerate(map(words_of, texts)):
+        rows.append(features(words))
+        pairs += [(i, features(s)) for s in _swaps(words, terms)]
     # only features that are several times as common in toxic texts can tell, not those of one text alone
-    seen = [np.bincount(np.concatenate([r for r, t in zip(rows, y) if t == k]), minlength=BUCKETS) for k in (0, 1)]
+    seen = np.zeros((2, BUCKETS), np.int32)
+    for r, label in zip(rows, y.astype(int)):
+        seen[label, r] += 1
     columns = np.full(BUCKETS, -1)
     used = np.flatnonzero((seen[1] >= min(3, y.sum())) & (seen[1] / y.sum() >= 3 * seen[0] / (1 - y).sum()))
     columns[used] = np.arange(len(used))
