@@ -51,7 +51,7 @@ _TOKEN = re.compile(
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*[\"']?\s*([\w-]+)", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: A text slot that is the same on at least so many pages belongs to the template.
+#: A text slot that is the same at least so many times belongs to the template.
 SAME_PAGES = 3
 
 
@@ -104,7 +104,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-# A wrapper is [label, optional, repeated, pages, slot, parts]; a slot is [characters, checksum, changes].
+# A wrapper is [label, optional, repeated, pages, slot, parts]; a slot is [characters, checksum, changes, blocks].
 def _wrapper(label: str) -> list:
     return [label, False, False, 1, None, []]
 
@@ -128,14 +128,14 @@ def page_wrapper(html: str | None) -> list:
                 parts.append(_wrapper(label))
             trail.append((label, parts[-1]))
         node = trail[-1][1]
-        node[4] = _slot(node[4], [len(text), zlib.crc32(text.encode("utf-8", "replace")), False])
+        node[4] = _slot(node[4], [len(text), zlib.crc32(text.encode("utf-8", "replace")), False, 1])
     return root
 
 
 def _slot(a: list | None, b: list | None) -> list | None:
     if not a or not b:
         return a or b
-    return [a[0] + b[0], a[1], a[2] or b[2] or a[1] != b[1]]
+    return [a[0] + b[0], a[1], a[2] or b[2] or a[1] != b[1], a[3] + b[3]]
 
 
 def align(a: list, b: list) -> list:
@@ -164,7 +164,7 @@ def align(a: list, b: list) -> list:
 
 def _changing(node: list) -> int:
     """Characters in the slots below a wrapper's node that change from page to page."""
-    own = node[4][0] if node[4] and (node[4][2] or node[3] < SAME_PAGES) else 0
+    own = node[4][0] if node[4] and (node[4][2] or node[4][3] < SAME_PAGES) else 0
     return own + sum(map(_changing, node[5]))
 
 
@@ -181,7 +181,7 @@ def article(wrapper: list) -> dict:
         tag = node[0].split(".")[0]
         if tag in named and _changing(node):
             named[tag].append(path)
-        if node[4] and not node[4][2] and node[3] >= SAME_PAGES:
+        if node[4] and not node[4][2] and node[4][3] >= SAME_PAGES:
             fixed.append(path)
         for part in node[5]:
             walk(part, (*path, part[0]))

@@ -13,7 +13,7 @@ equal those of the SentencePiece library for both kinds.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -27,7 +27,7 @@ from slotwise.llm.common import spaced_words
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 _UNIGRAM = 1
 _NEVER = float("inf")
 
@@ -72,10 +72,13 @@ class PieceCoder:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         special = {i for i in range(size) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.special = special
+        #: What each id stands for in a text.
+        self.parts = [b"" if i in special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
+        self.parts[model.unk_id()] = " ⁇ ".encode()
+        for byte, i in self.bytes.items():
+            self.parts[i] = bytes([byte])
         self.unknown = model.unk_id()
-        plain = [i for i in range(size) if i not in special and i not in self.byte_of]
+        plain = [i for i in range(size) if i not in special and not model.is_byte(i)]
         self.ids = {self.pieces[i]: i for i in plain}
         self.scores = {i: model.get_score(i) for i in plain}
         #: An unknown character costs more than any piece.
@@ -84,15 +87,23 @@ class PieceCoder:
         self.prefixed = model.normalize("a").startswith(SPACE)
         #: Whether no piece runs on into the next word, so that words can be encoded one by one.
         self.cut = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.edges = {i: self._edges(p) for p, i in self.ids.items()} if self.bpe else {}
-        self.automaton = ahocorasick.Automaton()
-        for p, i in self.ids.items():
-            if not self.bpe or self.edges[i]:
-                self.automaton.add_word(p, (len(p), i))
-        self.automaton.make_automaton()
         self.borders: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def edges(self) -> dict[int, tuple[list, list] | None]:
+        """Of a BPE model's pieces, see `_edges`. Only encoding needs them."""
+        return {i: self._edges(p) for p, i in self.ids.items()} if self.bpe else {}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for p, i in self.ids.items():
+            if not self.bpe or self.edges[i]:
+                automaton.add_word(p, (len(p), i))
+        automaton.make_automaton()
+        return automaton
+
     def _rank(self, piece: str) -> float:
         i = self.ids.get(piece)
         return _NEVER if i is None else -self.scores[i]
@@ -207,20 +218,7 @@ class PieceCoder:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        out, run = [], bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                run.append(self.byte_of[i])
-                continue
-            if run:
-                out.append(run.decode(errors="replace"))
-                run.clear()
-            if i == self.unknown:
-                out.append(" ⁇ ")
-            elif i not in self.special:
-                out.append(self.pieces[i])
-        out.append(run.decode(errors="replace"))
-        text = "".join(out).replace(SPACE, " ")
+        text = b"".join(map(self.parts.__getitem__, ids)).decode(errors="replace")
         return text[1:] if self.prefixed and text.startswith(" ") else text
 
 
