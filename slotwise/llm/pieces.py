@@ -12,6 +12,7 @@ equal those of the SentencePiece library for both kinds.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache, cached_property
 
@@ -27,7 +28,7 @@ from slotwise.llm.common import spaced_words
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 _UNIGRAM = 1
 _NEVER = float("inf")
 
@@ -210,7 +211,7 @@ class PieceCoder:
 
     def _word(self, chunk: str) -> bytes:
         """The ids of a chunk of text; those of a word after a space are remembered."""
-        ids = np.array(self._best_path(chunk.replace(" ", SPACE)), np.int32).tobytes()
+        ids = array("i", self._best_path(chunk.replace(" ", SPACE))).tobytes()
         if chunk.startswith(" "):
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
