@@ -13,15 +13,15 @@ from slotwise.functions._cols import as_col
 
 # ISO-8601 instants: date, 'T', hours and minutes, optional seconds and
 # fraction, then 'Z' or a numeric offset (extended +02:00 or basic +0200).
-INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z"
 INSTANT_PATTERNS = (
     "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XXX",
     "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS]XX",
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DIGITS_ONLY = r"^[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def trim_space(c: Column | str) -> Column:

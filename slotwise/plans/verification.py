@@ -83,7 +83,8 @@ def by_station(verified: DataFrame) -> DataFrame:
 
 
 TRAIN_UNTIL = "2024-10-01T00:00:00Z"
-MIN_STATION_PAIRS = 10
+# A station with this many training pairs counts as much as the line of all stations.
+PRIOR_PAIRS = 10
 
 
 def _fit(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -104,9 +105,8 @@ def speed_bias_model(verified: DataFrame, train_until: str = TRAIN_UNTIL) -> Dat
     """Corrected forecast speeds for pairs from ``train_until`` on, learned from earlier pairs.
 
     Each station gets its own line fitted to the pairs before ``train_until``
-    (observed speed as the label); a station with fewer than
-    ``MIN_STATION_PAIRS`` training pairs uses the line fitted to all
-    stations. Predictions use only the station, the forecast speed and the
+    (observed speed as the label), blended with the line fitted to all stations:
+    the more training pairs a station has, the more its own line counts. Predictions use only the station, the forecast speed and the
     slot, and are clipped at zero. The fit is a handful of sums per station,
     so training is one aggregation and prediction one join.
     """
@@ -117,12 +117,13 @@ def speed_bias_model(verified: DataFrame, train_until: str = TRAIN_UNTIL) -> Dat
     cutoff = F.to_timestamp(F.lit(train_until))
     train = usable.where(F.col("slot") < cutoff)
     test = usable.where(F.col("slot") >= cutoff)
-    per_station = _fit(train, ["stationId"]).where(F.col("n") >= MIN_STATION_PAIRS)
+    per_station = _fit(train, ["stationId"])
     # the all-station line is two numbers from a one-row aggregate
     overall = _fit(train.withColumn("_all", F.lit(1)), ["_all"]).first()
     ga, gb = (overall["a"], overall["b"]) if overall else (0.0, 1.0)
-    scored = test.join(per_station.select("stationId", "a", "b"), "stationId", "left")
-    a = F.coalesce(F.col("a"), F.lit(ga))
-    b = F.coalesce(F.col("b"), F.lit(gb))
+    scored = test.join(per_station.select("stationId", "n", "a", "b"), "stationId", "left")
+    own = F.coalesce(F.col("n") / (F.col("n") + PRIOR_PAIRS), F.lit(0.0))
+    a = own * F.coalesce(F.col("a"), F.lit(0.0)) + (1 - own) * ga
+    b = own * F.coalesce(F.col("b"), F.lit(0.0)) + (1 - own) * gb
     predicted = F.greatest(a + b * F.col("forecast_speed").cast("double"), F.lit(0.0))
     return scored.select("stationId", "slot", predicted.alias("predicted_speed"))

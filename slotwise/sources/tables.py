@@ -159,8 +159,8 @@ def _switch(
 def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> int:
     """Rewrite an unpartitioned table into fewer files; rows stay as they are.
 
-    The new file count is the smaller of the current count and the row count
-    divided by ``rows_per_file``, so compaction never adds files. Returns the
+    The new file count is the row count divided by ``rows_per_file``, but always
+    smaller than before if there was more than one file. Returns the
     file count afterwards.
     """
     _require_unpartitioned(spark, table, "compact")
@@ -170,9 +170,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) ->
         return before
     snapshot = spark.read.schema(spark.table(table).schema).parquet(table_location(spark, table))
     rows = snapshot.count()
-    target = max(1, min(before, math.ceil(rows / rows_per_file)))
-    if target >= before:
-        return before
+    target = max(1, min(before - 1, math.ceil(rows / rows_per_file)))
     _switch(spark, table, snapshot, target, expected=rows)
     return file_count(spark, table)
 
