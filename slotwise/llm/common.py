@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.session import fresh_dir
 
+#: Parts that a group of rows is dealt into, so that one task never gets a whole hot group.
+PARTS = 64
+
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
@@ -27,6 +31,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def part_of(column: str) -> Column:
+    """The part of its group that a row belongs to."""
+    return F.pmod(F.xxhash64(column), F.lit(PARTS)).alias("part")
+
+
 def spaced_words(text: str) -> tuple[str, list[str]]:
     """`text` as a first chunk and chunks that each followed one space.
 

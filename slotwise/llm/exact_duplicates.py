@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.common import saved
+from slotwise.llm.common import part_of, saved
 
 #: Bytes that the first split compares, by how much each later one compares more, and the most.
 FIRST, GROWTH, MOST = 64, 64, 1 << 20
@@ -19,7 +19,8 @@ def exact_duplicates(docs: DataFrame, first: int = FIRST, growth: int = GROWTH,
     Documents are split by length and first bytes, and every group that is left by its
     next bytes, until it is a single document or its texts have ended. Texts are only
     ever compared by their bytes. The digest in the result describes the text and
-    decides nothing.
+    decides nothing. Texts of a group are compared in parts, by a hash of `doc_id`, so a text
+    that a third of all documents repeat is still spread over many tasks.
 
     Of equal texts the row with the largest `doc_id` stays. A null text counts as empty,
     and empty texts are equal. Rows without a `doc_id` can't be named, so each is a group
@@ -33,11 +34,13 @@ def exact_duplicates(docs: DataFrame, first: int = FIRST, growth: int = GROWTH,
     done, width = [unnamed], first
     while True:
         # `same` stands for all that the documents of a group have in common so far
-        rows = rows.withColumn("digit", F.substring("rest", 1, width))
-        groups = rows.groupBy("same", "digit").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        rows = rows.select("*", F.substring("rest", 1, width).alias("digit"), part_of("doc_id"))
+        parts = rows.groupBy("same", "digit", "part").agg(F.max("doc_id").alias("most"), F.count("*").alias("n"))
+        whole = Window.partitionBy("same", "digit")
+        groups = parts.select("same", "digit", "part", F.max("most").over(whole).alias("keep_id"), F.sum("n").over(whole).alias("group_size"))
         ended = (F.col("group_size") == 1) | (F.octet_length("rest") <= width)
         rows = saved(
-            rows.join(groups, ["same", "digit"]).select(
+            rows.join(groups, ["same", "digit", "part"]).select(
                 "doc_id", "keep_id", "group_size", "text_sha256", F.when(~ended, F.substring("rest", width + 1, 2**31 - 1)).alias("rest")
             ),
             "radix",

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.common import saved
+from slotwise.llm.common import part_of, saved
 from slotwise.llm.components import components
 
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8**6)**48, all but 5 in 10 million.
@@ -123,8 +123,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
 
     docs = docs.select("doc_id", "text")
     found = saved(docs.mapInPandas(sketches, "doc_id bigint, n_shingles bigint, same binary, buckets array<bigint>"), "sketches")
-    first = found.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    members = found.select("doc_id", "n_shingles", "same").join(first, "same", "left")
+    members = found.select("doc_id", "n_shingles", "same", part_of("doc_id"))
+    parts = members.where("same is not null").groupBy("same", "part").agg(F.min("doc_id").alias("first_id"))
+    first = parts.groupBy("same").agg(F.min("first_id").alias("first_id"))
 
     rows_ = found.where("same is not null").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     rows_ = rows_.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id"))
@@ -134,9 +135,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     shared = shared.select("bucket", "id").join(weights, "id")
 
     groups = components(_links(shared, _sets(docs, weights, words), percent))
-    members = members.join(groups, members["first_id"] == groups["node"], "left")
-    component = F.coalesce("component", "first_id", "doc_id")
-    members = members.select("doc_id", "n_shingles", component.alias("component_id"))
+    first = first.join(groups, first["first_id"] == groups["node"], "left").select("same", F.coalesce("component", "first_id").alias("component_id"))
+    members = members.join(parts.select("same", "part").join(first, "same"), ["same", "part"], "left")
+    members = members.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return members.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
