@@ -132,7 +132,8 @@ def all_candidates_summary(records: DataFrame) -> DataFrame:
     stats = with_layer_stats(records)
     rows = candidates(stats, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
     agg = rows.groupBy("stationId", "slot").agg(
-        F.round(F.avg("wind_speed"), 1).cast("decimal(4,1)").alias("avg_wind_speed"),
+        # avg would round to five places first, and then once more
+        F.round(F.sum("wind_speed") / F.count("wind_speed"), 1).cast("decimal(4,1)").alias("avg_wind_speed"),
         F.mode("wind_direction", deterministic=True).alias("mode_wind_direction"),
         F.max("max_cover").alias("max_cloud_cover"),
         F.sum("base_sum").alias("_base_sum"),

@@ -23,12 +23,15 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. When it is unset the
-    session's warehouse folder is used instead. Either way the folder is
+    This is the cluster's ``spark.checkpoint.dir``. In local mode, where all
+    tasks share the machine's disk, the session's warehouse folder is used
+    when it is unset; a cluster must set it. Either way the folder is
     registered as the checkpoint folder, so ``DataFrame.checkpoint`` works.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_slotwise"
     sc = spark.sparkContext
     if not sc.getCheckpointDir():

@@ -14,7 +14,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,15 +74,23 @@ def evolve_schema(spark: SparkSession, table: str, schema: T.StructType) -> list
     Nothing is changed when any shared column differs in type. Returns the
     added column names. Rows written earlier read the new columns as null.
     """
+    added = _missing_fields(spark, table, schema)
+    _add_columns(spark, table, added)
+    return [f.name for f in added]
+
+
+def _missing_fields(spark: SparkSession, table: str, schema: T.StructType) -> list[T.StructField]:
     current = {f.name: f.dataType for f in spark.table(table).schema.fields}
     conflicts = [f.name for f in schema.fields if f.name in current and current[f.name] != f.dataType]
     if conflicts:
         raise SchemaConflict(f"append to {table} would change the type of {conflicts}")
-    added = [f for f in schema.fields if f.name not in current]
-    if added:
-        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in added)
+    return [f for f in schema.fields if f.name not in current]
+
+
+def _add_columns(spark: SparkSession, table: str, fields: Sequence[T.StructField]) -> None:
+    if fields:
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-    return [f.name for f in added]
 
 
 def _aligned(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -141,17 +149,30 @@ def _new_location(current: str, tag: str) -> str:
 
 
 def _switch(
-    spark: SparkSession, table: str, rows: DataFrame, files: int | None = None, expected: int | None = None
+    spark: SparkSession,
+    table: str,
+    rows: DataFrame,
+    files: int | None = None,
+    expected: int | None = None,
+    added: Sequence[T.StructField] = (),
 ) -> None:
-    """Write ``rows`` to a new location, check the count, then repoint the table."""
+    """Write ``rows`` to a new location, check the count, then repoint the table.
+
+    Rows are counted as they are written unless their number is ``expected``.
+    Columns that ``rows`` has beyond the table's are ``added`` once they are safe.
+    """
     new_location = _new_location(table_location(spark, table), "v")
-    if expected is None:
-        expected = rows.count()
     out = rows.repartition(files) if files else rows
-    out.write.parquet(new_location)
+    if expected is None:
+        counted = Observation()
+        out.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(new_location)
+        expected = counted.get["rows"]
+    else:
+        out.write.parquet(new_location)
     written = spark.read.parquet(new_location).count()
     if written != expected:
         raise RuntimeError(f"{table}: wrote {written} rows, expected {expected}; table left unchanged")
+    _add_columns(spark, table, added)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
 
@@ -184,15 +205,15 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[
     the same table.
     """
     _require_unpartitioned(spark, table, "merge_rows")
-    evolve_schema(spark, table, rows.schema)
     spark.catalog.refreshTable(table)
-    target = spark.table(table).schema
+    added = _missing_fields(spark, table, rows.schema)
+    target = T.StructType([*spark.table(table).schema.fields, *added])
     current = spark.read.schema(target).parquet(table_location(spark, table))
     new_rows = _aligned(rows, target)
     new_keys = new_rows.select(*[F.col(quote(k)).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
     cond = [current[quote(k)].eqNullSafe(new_keys[f"_k{i}"]) for i, k in enumerate(keys)]
     kept = current.join(new_keys, cond, "left_anti")
-    _switch(spark, table, kept.unionByName(new_rows))
+    _switch(spark, table, kept.unionByName(new_rows), added=added)
 
 
 def replace(df: DataFrame, table: str, root: str) -> DataFrame:

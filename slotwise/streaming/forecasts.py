@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +95,8 @@ def take(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: str) ->
     """Store the rows of ``raw`` whose seq is new; return the new usable records.
 
     ``tag`` names the batch (the stream's batch id or the refresh run) and is
-    stored with the rows so the batch's records can be read back.
+    stored with the rows so the batch's records can be read back. It must be
+    the same when an interrupted batch is run again.
     """
     shared_dir(spark)
     t = ingest.typed_columns()
@@ -216,9 +216,11 @@ def start(
 def refresh(spark: SparkSession, source: DataFrame, store: ForecastStore) -> int | None:
     """Scheduled refresh: take the source rows above the stored seq mark.
 
-    The mark is written after the stores and the summary are updated, so a
-    run that stops midway is simply run again: its rows are taken once and
-    the days it touched are recomputed. Returns the new mark, or None when
+    The mark is written after the stores and the summary are updated, and the
+    rows of a run are tagged with the mark it started from. A run that stops
+    midway leaves the mark as it was, so the next one has the same tag: it
+    finds what was stored already along with what is new and recomputes all
+    days that either touches. Returns the new mark, or None when
     there was nothing new.
     """
     use_utc(spark)
@@ -229,6 +231,6 @@ def refresh(spark: SparkSession, source: DataFrame, store: ForecastStore) -> int
     top = rows.agg(F.max("seq")).first()[0]
     if top is None:
         return None
-    apply_rows(spark, rows, store, f"refresh-{uuid.uuid4().hex[:12]}", with_summary=True)
+    apply_rows(spark, rows, store, f"refresh-above-{mark}", with_summary=True)
     spark.createDataFrame([(int(top),)], "mark bigint").write.mode("append").parquet(store.marks)
     return int(top)

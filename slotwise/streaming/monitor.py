@@ -1,149 +1,105 @@
 """Feed monitors: arrivals per station and hour, and each station's newest issue.
 
-Both run on Spark's state store and write their updates through
-``foreachBatch`` to an update log tagged with the batch id; readers take the
-latest update per key. A replayed batch writes the same updates again, which
-resolve to the same latest row.
+Both keep a small table current, batch by batch. A replayed batch stores the same
+rows again, which count once, and a record counts however late its file lands.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from slotwise.plans import ingest
 from slotwise.session import use_utc
 from slotwise.sources import RAW_FORECAST_SCHEMA
-from slotwise.streaming.feed import read_feed
+from slotwise.streaming.feed import exists, read_feed
+
 
-ARRIVAL_KEYS = ["stationId", "window_start"]
+def _write_parts(df: DataFrame, path: str, part: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
-def arrival_counts(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Distinct seq arriving per station and hour of ``receivedAt``.
+def count_arrivals(rows: DataFrame, path: str) -> None:
+    """Take a batch of feed rows into the arrivals at ``path``.
 
-    Copies share their ``receivedAt``, so deduplicating on (seq, receivedAt)
-    under a watermark drops them exactly while the state of finished hours is
-    released. ``lateness`` bounds how far out of arrival order files may land.
+    What arrived is stored by hour of ``receivedAt``, and only the hours that the
+    batch touches are counted again.
     """
-    deduped = feed.withWatermark("receivedAt", lateness).dropDuplicates(["seq", "receivedAt"])
-    counted = deduped.groupBy("stationId", F.window("receivedAt", "1 hour")).agg(F.count(F.lit(1)).alias("records"))
-    return counted.select("stationId", F.col("window.start").alias("window_start"), "records")
+    spark = rows.sparkSession
+    hour = F.date_format("receivedAt", "yyyy-MM-dd-HH").alias("hour")
+    rows.select("stationId", "seq", hour).distinct().repartition("hour", "seq").write.mode("append").partitionBy("hour").parquet(f"{path}/seqs")
+    # bounded by the hours of the calendar that a batch spans
+    hours = [r["hour"] for r in rows.select(hour).distinct().collect()]
+    if hours:
+        stored = spark.read.schema("stationId string, seq bigint, hour string").parquet(f"{path}/seqs").where(F.col("hour").isin(hours))
+        counts = stored.groupBy("hour", "stationId").agg(F.count_distinct("seq").alias("records"))
+        _write_parts(counts, f"{path}/counts", "hour")
 
 
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("stationId", T.StringType()),
-        T.StructField("issue_time", T.TimestampType()),
-        T.StructField("groups", T.LongType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType([T.StructField("issue_us", T.LongType()), T.StructField("seqs", T.ArrayType(T.LongType()))])
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct seq that arrived per station and hour: stationId, window_start, records."""
+    counts = spark.read.schema("stationId string, records bigint, hour string").parquet(f"{path}/counts")
+    return counts.select("stationId", F.to_timestamp("hour", "yyyy-MM-dd-HH").alias("window_start"), "records")
 
 
-def latest_issue(feed: DataFrame) -> DataFrame:
-    """Per station, the newest issue time seen, its number of groups and last seq.
+def _newest(rows: DataFrame) -> DataFrame:
+    """The distinct rows (stationId, issue_time, seq) of each station's newest issue."""
+    top = rows.groupBy(F.col("stationId").alias("station")).agg(F.max("issue_time").alias("newest"))
+    of_top = rows["stationId"].eqNullSafe(top["station"]) & (rows["issue_time"] == top["newest"])
+    return rows.join(top, of_top, "left_semi").distinct()
 
-    Only usable records count (both validity bounds parse, end not before start).
 
-    The state per station is one issue time and the seqs issued then, so it
-    stays small however long the stream runs; a late record with an older
-    issue time leaves it unchanged and a copy adds nothing.
+def keep_newest_issue(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a batch of feed rows into the newest issue of each station at ``path``.
+
+    Only usable records count (both validity bounds parse, end not before start). Each
+    batch writes a version of its own, made from the version before it, so a replay
+    gives the same one. A version holds no more than the records of one issue per station.
     """
+    spark = rows.sparkSession
     t = ingest.typed_columns()
     usable = ingest.reject_reason(t["valid_from"], t["valid_to"]).isNull()
-    rows = feed.where(usable).select("stationId", "seq", t["issue_time"].alias("issue_time")).where(
-        F.col("issue_time").isNotNull()
-    )
-    rows = rows.select("stationId", "seq", F.unix_micros("issue_time").alias("issue_us"))
-
-    # Defined here so it is shipped to the Python workers by value and needs
-    # no import of this package there.
-    def newest_issue(key, batches, state: GroupState):
-        """Per station: keep the newest issue time and the distinct seqs issued then."""
-        if state.exists:
-            issue_us, seqs = state.get
-            seqs = set(seqs)
-        else:
-            issue_us, seqs = None, set()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = int(pdf["issue_us"].max())
-            if issue_us is None or top > issue_us:
-                issue_us, seqs = top, set()
-            if top == issue_us:
-                seqs.update(int(s) for s in pdf.loc[pdf["issue_us"] == issue_us, "seq"])
-        if issue_us is None:
-            return
-        state.update((issue_us, sorted(seqs)))
-        yield pd.DataFrame(
-            {
-                "stationId": [key[0]],
-                "issue_time": [pd.Timestamp(issue_us, unit="us")],
-                "groups": [len(seqs)],
-                "last_seq": [max(seqs)],
-            }
-        )
-
-    return rows.groupBy("stationId").applyInPandasWithState(
-        newest_issue, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_log(
-    updates: DataFrame,
-    log_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    state_partitions: int | None = None,
+    issued = rows.where(usable).select("stationId", t["issue_time"].alias("issue_time"), "seq").where("issue_time is not null")
+    merged = _newest(issued)
+    if exists(spark, path):
+        versions = spark.read.parquet(path)
+        before = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        if before is not None:
+            merged = _newest(merged.unionByName(versions.where(F.col("batch") == before).drop("batch")))
+    _write_parts(merged.withColumn("batch", F.lit(batch_id)), path, "batch")
+
+
+def read_newest_issue(spark: SparkSession, path: str) -> DataFrame:
+    """Per station, its newest issue time, the number of groups issued then and the last seq of them."""
+    versions = spark.read.parquet(path)
+    last = versions.agg(F.max("batch")).first()[0]
+    rows = versions.where(F.col("batch") == last).groupBy("stationId", "issue_time")
+    return rows.agg(F.count(F.lit(1)).alias("groups"), F.max("seq").alias("last_seq"))
+
+
+def _start(
+    spark: SparkSession, feed_path: str, batch: Callable[[DataFrame, int], None], checkpoint: str, files_per_batch: int | None, available_now: bool
 ) -> StreamingQuery:
-    """Write a stream of keyed updates to an update log tagged with the batch id.
-
-    The state store is split into ``state_partitions`` parts (the cluster's
-    default parallelism unless given). The count is fixed in the checkpoint
-    when the query first starts, so it is set for the start only.
-    """
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-
-    spark = updates.sparkSession
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    writer = updates.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    use_utc(spark)
+    feed = read_feed(spark, feed_path, RAW_FORECAST_SCHEMA, files_per_batch)
+    writer = feed.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(parts))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def read_latest(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest update per key from an update log."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    log = spark.read.parquet(log_path)
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*columns)
+    return writer.start()
 
 
 def start_arrival_counts(
-    spark: SparkSession, feed_path: str, log_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, feed_path: str, path: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    use_utc(spark)
-    feed = read_feed(spark, feed_path, RAW_FORECAST_SCHEMA, files_per_batch)
-    return start_log(arrival_counts(feed), log_path, checkpoint)
+    """Keep the arrivals at ``path`` current from the feed; read them with ``read_arrivals``."""
+    return _start(spark, feed_path, lambda rows, _: count_arrivals(rows, path), checkpoint, files_per_batch, available_now)
 
 
 def start_latest_issue(
-    spark: SparkSession, feed_path: str, log_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, feed_path: str, path: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    use_utc(spark)
-    feed = read_feed(spark, feed_path, RAW_FORECAST_SCHEMA, files_per_batch)
-    return start_log(latest_issue(feed), log_path, checkpoint)
+    """Keep each station's newest issue at ``path`` current; read it with ``read_newest_issue``."""
+    return _start(spark, feed_path, lambda rows, batch_id: keep_newest_issue(rows, path, batch_id), checkpoint, files_per_batch, available_now)

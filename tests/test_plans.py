@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotwise import jobs
 from slotwise.plans import ingest, summary
 from slotwise.sources import read_forecasts
+from tests.rows import forecast, raw_frame
 
 
 def physical(df) -> str:
@@ -48,3 +50,11 @@ def test_verification_joins_without_broadcasting_growing_sides(spark, folder):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_mean_over_all_candidates_is_rounded_once(spark):
+    one = raw_frame(spark, [forecast(0, start="2024-01-01T01:00:00Z", end="2024-01-01T01:10:00Z")])
+    speed = F.when(F.col("id") < 10_000, "0.1").otherwise("0.0")
+    many = one.crossJoin(spark.range(20_001)).withColumn("seq", F.col("id")).withColumn("windSpeed", speed).drop("id")
+    (row,) = summary.all_candidates_summary(ingest.forecast_records(many)).collect()
+    assert (row.candidates, str(row.avg_wind_speed)) == (20_001, "0.0")  # 0.04999750...

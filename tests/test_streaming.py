@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from slotwise.plans import ingest, summary
@@ -93,7 +95,7 @@ def test_observation_corrections_replace_in_later_batches(spark):
     assert [(r.obsId, r.wind_speed, r.is_correction, r.max_cloud_cover) for r in got] == [(2, Decimal("6.0"), True, 30)]
 
 
-def test_monitors_count_arrivals_and_keep_the_newest_issue(spark):
+def test_monitors_count_late_files_and_keep_the_newest_issue(spark):
     feed = fresh_dir(spark, "monitor-feed")
     t0 = dt.datetime(2024, 1, 1, 10, 5)
     batches = [
@@ -101,19 +103,54 @@ def test_monitors_count_arrivals_and_keep_the_newest_issue(spark):
             forecast(1, issue="2024-01-01T10:00:00Z", received=t0),
             forecast(1, issue="2024-01-01T10:00:00Z", received=t0),  # a copy
             forecast(2, issue="2024-01-01T10:00:00Z", received=t0 + dt.timedelta(minutes=5)),
+            forecast(7, issue=None, station=None, received=t0),
         ],
         [
-            forecast(3, issue="2024-01-01T09:00:00Z", received=t0 + dt.timedelta(minutes=70)),  # older issue
+            forecast(3, issue="2024-01-01T09:00:00Z", received=t0 + dt.timedelta(hours=9)),  # older issue
             forecast(2, issue="2024-01-01T10:00:00Z", received=t0 + dt.timedelta(minutes=5)),  # a late copy
         ],
+        # lands after files that were received many hours later
+        [forecast(4, issue="2024-01-01T10:00:00Z", received=t0), forecast(5, issue="2024-01-01T08:00:00Z", received=t0 - dt.timedelta(hours=5))],
     ]
-    for rows in batches:
-        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(feed)
     arrivals, latest = fresh_dir(spark, "arrivals"), fresh_dir(spark, "latest")
-    monitor.start_arrival_counts(spark, feed, arrivals, fresh_dir(spark, "cp"), files_per_batch=1).awaitTermination()
-    monitor.start_latest_issue(spark, feed, latest, fresh_dir(spark, "cp"), files_per_batch=1).awaitTermination()
-    counts = {(r.window_start.hour, r.records) for r in monitor.read_latest(
-        spark, arrivals, monitor.ARRIVAL_KEYS, ["stationId", "window_start", "records"]).collect()}
-    assert counts == {(10, 2), (11, 1)}
-    newest = monitor.read_latest(spark, latest, ["stationId"], ["stationId", "issue_time", "groups", "last_seq"]).collect()
-    assert [(r.issue_time.hour, r.groups, r.last_seq) for r in newest] == [(10, 2, 2)]
+    marks = fresh_dir(spark, "cp"), fresh_dir(spark, "cp")
+    for rows in batches:  # every start after the first one resumes
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(feed)
+        monitor.start_arrival_counts(spark, feed, arrivals, marks[0]).awaitTermination()
+        monitor.start_latest_issue(spark, feed, latest, marks[1]).awaitTermination()
+    counts = {(r.stationId, r.window_start.hour, r.records) for r in monitor.read_arrivals(spark, arrivals).collect()}
+    assert counts == {("ABCD", 10, 3), (None, 10, 1), ("ABCD", 19, 1), ("ABCD", 5, 1)}
+    newest = monitor.read_newest_issue(spark, latest).collect()
+    assert [(r.issue_time.hour, r.groups, r.last_seq) for r in newest] == [(10, 3, 4)]
+    monitor.keep_newest_issue(raw_frame(spark, batches[2]), latest, 2)  # a replay
+    assert monitor.read_newest_issue(spark, latest).collect() == newest
+
+
+@pytest.mark.parametrize("step", ["rejects", "summary", "mark"])
+def test_refresh_that_stops_midway_is_made_up_for(spark, monkeypatch, step):
+    store = fstream.ForecastStore(fresh_dir(spark, "stopped-refresh"))
+    old = [forecast(1, speed="5.0"), forecast(2, start=None)]
+    new = [
+        forecast(3, issue="2024-01-01T00:50:00Z", speed="7.0"),
+        forecast(4, start="2024-02-01T01:00:00Z", end="2024-02-01T03:00:00Z"),
+        forecast(5, start=None),
+    ]
+    fstream.refresh(spark, raw_frame(spark, old), store)
+    refresh_days = fstream.refresh_days
+
+    def stop(*args):
+        if step == "mark":
+            refresh_days(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        if step == "rejects":  # the records are stored by then
+            patch.setattr(fstream, "REJECT_COLUMNS", ["no_such_column"])
+        else:
+            patch.setattr(fstream, "refresh_days", stop)
+        with pytest.raises((InterruptedError, AnalysisException)):
+            fstream.refresh(spark, raw_frame(spark, old + new), store)
+    later = [*old, *new, forecast(6, start="2024-03-01T01:00:00Z", end="2024-03-01T02:00:00Z")]
+    assert fstream.refresh(spark, raw_frame(spark, later), store) == 6
+    assert rows_of(fstream.read_summary(spark, store)) == expected_summary(spark, later)
+    assert sorted(r.seq for r in fstream.read_rejects(spark, store).collect()) == [2, 5]
