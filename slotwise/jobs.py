@@ -45,9 +45,10 @@ def _winner_records(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.forecast_records(read_forecasts(spark, folder), deduplicate=False)
 
 
-def _typed(spark: SparkSession, folder: str) -> DataFrame:
+def _typed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The given columns of all distinct records, usable or not."""
     use_utc(spark)
-    return ingest.typed_forecasts(read_forecasts(spark, folder))
+    return ingest.typed_forecasts(read_forecasts(spark, folder), columns)
 
 
 def _hourly_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def quantize_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_record_id(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive record ids in issue-time order (no issue time first, then seq)."""
-    return reports.record_ids(_typed(spark, folder))
+    return reports.record_ids(_typed(spark, folder, "seq", "issue_time"))
 
 
 def observation_ingest(spark: SparkSession, folder: str, table: str = "weather.observations") -> DataFrame:
@@ -165,7 +166,7 @@ def expand_intervals_half_open(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_cloud_layers(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per cloud layer of every record, with the layer's position."""
-    return reports.cloud_layers(_typed(spark, folder))
+    return reports.cloud_layers(_typed(spark, folder, "seq", "cloud_layers"))
 
 
 def latest_per_slot(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,10 +176,7 @@ def latest_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Per slot across all stations: the latest covering record's seq and record id."""
-    use_utc(spark)
-    raw = read_forecasts(spark, folder)
-    ids = reports.record_ids(ingest.typed_forecasts(raw))
-    return reports.latest_ids(ingest.forecast_records(raw), ids)
+    return reports.latest_ids(_winner_records(spark, folder), ordered_record_id(spark, folder))
 
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +199,7 @@ def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hour_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot: competing records, distinct issues and the winning seq."""
-    return reports.slot_competition(_records(spark, folder, BOUNDS + WIND))
+    return reports.slot_competition(_records(spark, folder, BOUNDS))
 
 
 def revision_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +234,7 @@ def slots_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def earliest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The first five records by issue time, then seq."""
-    return reports.earliest(_typed(spark, folder))
+    return reports.earliest(_typed(spark, folder, "seq", "stationId", "issue_time"))
 
 
 # --- reports from the hourly summary ------------------------------------------------------
@@ -289,7 +287,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Records that arrived after their validity ended, and how many hours late."""
-    return reports.late_arrivals(_typed(spark, folder))
+    return reports.late_arrivals(_typed(spark, folder, "seq", "stationId", "valid_to", "receivedAt"))
 
 
 # --- verification -----------------------------------------------------------------------------

@@ -54,19 +54,23 @@ def typed_columns() -> dict[str, Column]:
     }
 
 
-def record_columns(columns: Sequence[str]) -> list[Column]:
+LAYER_STATISTICS = {"max_cover": layer_max_cover, "base_sum": layer_base_sum, "base_count": layer_base_count}
+
+
+def select_typed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Typed record columns by name; ``max_cover``, ``base_sum`` and ``base_count``
-    give the cloud layer statistics without keeping the layers themselves."""
+    give the cloud layer statistics without keeping the layers themselves.
+
+    The cloud text is parsed in a projection of its own, once for all that is taken of it.
+    """
     t = typed_columns()
-    layers = t["cloud_layers"]
-    t.update(
-        {
-            "max_cover": layer_max_cover(layers),
-            "base_sum": layer_base_sum(layers),
-            "base_count": layer_base_count(layers),
-        }
+    fields = [c for c in columns if c not in LAYER_STATISTICS]
+    if len(fields) < len(columns) and "cloud_layers" not in fields:
+        fields.append("cloud_layers")
+    typed = raw.select(*[t[c].alias(c) if c in t else F.col(c) for c in fields])
+    return typed.select(
+        *[LAYER_STATISTICS[c]("cloud_layers").alias(c) if c in LAYER_STATISTICS else F.col(c) for c in columns]
     )
-    return [t[c].alias(c) if c in t else F.col(c) for c in columns]
 
 
 def reject_reason(valid_from: Column, valid_to: Column) -> Column:
@@ -76,28 +80,15 @@ def reject_reason(valid_from: Column, valid_to: Column) -> Column:
     )
 
 
-def typed_forecasts(raw: DataFrame) -> DataFrame:
-    """Every distinct record typed, usable or not: ``RECORD_COLUMNS``."""
-    t = typed_columns()
-    typed = raw.select(
-        "seq",
-        "stationId",
-        t["issue_time"].alias("issue_time"),
-        t["valid_from"].alias("valid_from"),
-        t["valid_to"].alias("valid_to"),
-        t["wind_direction"].alias("wind_direction"),
-        t["wind_speed"].alias("wind_speed"),
-        t["cloud_layers"].alias("cloud_layers"),
-        "type",
-        "receivedAt",
-    )
-    return typed.distinct()
+def typed_forecasts(raw: DataFrame, columns: Sequence[str] = tuple(RECORD_COLUMNS)) -> DataFrame:
+    """The given columns of every distinct record, usable or not (see ``select_typed``)."""
+    return select_typed(raw, columns).distinct()
 
 
 def forecast_records(
     raw: DataFrame, deduplicate: bool = True, columns: Sequence[str] = tuple(RECORD_COLUMNS)
 ) -> DataFrame:
-    """Usable records, typed, with the given columns (see ``record_columns``).
+    """Usable records, typed, with the given columns (see ``select_typed``).
 
     Only the requested columns are typed and deduplicated, so the
     deduplication shuffle carries narrow rows. With ``deduplicate=False``
@@ -110,7 +101,7 @@ def forecast_records(
     # the plain null checks reach the Parquet scan; the parse check follows
     bounds_present = F.col("forecastValidFrom").isNotNull() & F.col("forecastValidTo").isNotNull()
     usable = raw.where(bounds_present & reject_reason(t["valid_from"], t["valid_to"]).isNull())
-    typed = usable.select(*record_columns(columns))
+    typed = select_typed(usable, columns)
     return typed.distinct() if deduplicate else typed
 
 

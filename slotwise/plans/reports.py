@@ -20,7 +20,15 @@ from slotwise.operators import (
     rank_values,
     value_counts,
 )
-from slotwise.plans.summary import STATION_KEYS, candidates, summary, winner_order, winners, with_layer_stats
+from slotwise.plans.summary import (
+    ALL_STATIONS,
+    STATION_KEYS,
+    candidates,
+    summary,
+    winner_order,
+    winners,
+    with_layer_stats,
+)
 
 SLOT_KEYS = ["stationId", "slot"]
 HOUR_MICROS = 3_600_000_000
@@ -83,14 +91,9 @@ def record_ids(typed: DataFrame) -> DataFrame:
 def latest_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
     """Per slot across all stations: the latest covering record and its id.
 
-    Ids rise with the precedence order, so the winner holds the largest id of
-    its slot and a plain max aggregation finds it.
+    Slots are resolved first, so ids are only joined to one record per slot.
     """
-    with_id = records.join(ids, "seq")
-    rows = candidates(with_id, ["record_id"])
-    return rows.groupBy("slot").agg(
-        F.max_by("seq", "record_id").alias("seq"), F.max("record_id").alias("record_id")
-    )
+    return winners(records, ALL_STATIONS).join(ids, "seq").select("slot", "seq", "record_id")
 
 
 # --- wind direction counts ---------------------------------------------------
@@ -116,14 +119,16 @@ def direction_mode(records: DataFrame) -> DataFrame:
 def slot_competition(records: DataFrame) -> DataFrame:
     """Per (station, slot): candidate records, distinct issues and the winner's seq.
 
-    The winner is the largest (issue_time, seq) pair; a null issue time sorts
-    lowest inside the struct, so it loses to any issued record.
+    Candidates are first combined per issue, which leaves numbers that hash
+    aggregations can hold. Records without an issue time lose to any issued one.
     """
-    rows = expanded(records)
-    return rows.groupBy(*SLOT_KEYS).agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count_distinct("issue_time").alias("issues"),
-        F.max(F.struct("issue_time", "seq"))["seq"].alias("winner_seq"),
+    issues = candidates(records).groupBy(*SLOT_KEYS, "issue_time").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_seq")
+    )
+    return issues.groupBy(*SLOT_KEYS).agg(
+        F.sum("_n").alias("candidates"),
+        F.count("issue_time").alias("issues"),
+        F.coalesce(F.max_by("_seq", "issue_time"), F.max("_seq")).alias("winner_seq"),
     )
 
 
@@ -310,26 +315,29 @@ def enriched(hourly: DataFrame, stations: DataFrame) -> DataFrame:
 def local_label_summary(records: DataFrame, time_zone: str = "America/Vancouver") -> DataFrame:
     """Slots grouped by their local-time text label across all stations.
 
-    The hour label is the grouping key itself: it is rendered in
-    ``time_zone``, so when clocks go back two UTC hours share a label and
-    merge. The winner is the latest record among
-    all candidates of the label; ``merged_slots`` counts the UTC slots behind it.
+    The hour label is rendered in ``time_zone``, so when clocks go back two UTC
+    hours share a label and merge. Slots are resolved first; the latest of the
+    winners that share a label is the latest of all its candidates, and
+    ``merged_slots`` counts the UTC slots behind it.
     """
     stats = with_layer_stats(records)
-    rows = candidates(stats, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
+    won = winners(stats, ALL_STATIONS, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
     label = F.date_format(F.from_utc_timestamp("slot", time_zone), "yyyy-MM-dd HH:mm:ss")
-    labelled = rows.withColumn("Hour", label)
-    slots = labelled.groupBy("Hour").agg(F.count_distinct("slot").alias("merged_slots"))
-    w = Window.partitionBy("Hour").orderBy(*winner_order())
-    won = labelled.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    out = won.select(
+    hour = Window.partitionBy("Hour")
+    merged = won.withColumn("Hour", label).withColumns(
+        {
+            "merged_slots": F.count(F.lit(1)).over(hour),
+            "_r": F.row_number().over(hour.orderBy(*winner_order())),
+        }
+    )
+    return merged.where("_r = 1").select(
         "Hour",
         F.col("wind_speed").alias("Average_wind_speed"),
         F.col("wind_direction").alias("Most_common_wind_direction"),
         F.col("max_cover").cast("float").alias("Maximum_cloud_coverage"),
         mean_base_height("base_sum", "base_count").alias("Average_cloud_base_height"),
+        "merged_slots",
     )
-    return out.join(slots, "Hour")
 
 
 def summary_as_of(raw: DataFrame, as_of: str, records_of) -> DataFrame:

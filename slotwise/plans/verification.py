@@ -25,8 +25,9 @@ def pairs(records: DataFrame, observations: DataFrame) -> DataFrame:
     Both sides are keyed by (station, hour), so the join shuffles each side
     once on that key; neither side is broadcast because both grow with the data.
     """
-    cols = ["wind_speed", "wind_direction", "cloud_layers"]
-    won = winners(records, STATION_KEYS, cols).where(F.date_trunc("hour", "slot") == F.col("slot"))
+    cols = ["wind_speed", "wind_direction", "max_cover"]
+    reduced = records.withColumn("max_cover", layer_max_cover("cloud_layers"))
+    won = winners(reduced, STATION_KEYS, cols).where(F.date_trunc("hour", "slot") == F.col("slot"))
     f = won.select(
         "stationId",
         "slot",
@@ -34,7 +35,7 @@ def pairs(records: DataFrame, observations: DataFrame) -> DataFrame:
         "issue_time",
         F.col("wind_speed").alias("forecast_speed"),
         F.col("wind_direction").alias("forecast_direction"),
-        layer_max_cover("cloud_layers").alias("forecast_cover"),
+        F.col("max_cover").alias("forecast_cover"),
     )
     o = observations.select(
         "stationId",

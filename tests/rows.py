@@ -6,7 +6,7 @@ import datetime as dt
 
 from slotwise.sources import RAW_FORECAST_SCHEMA
 
-LAYERS_2 = '[{"cover":40,"baseHeight":350,"type":"FEW"},{"cover":65,"baseHeight":850,"type":"BKN"}]'
+LAYERS_2 = '[{"cover":25,"baseHeight":1200,"type":"SCT"},{"cover":80,"baseHeight":2700,"type":"OVC"}]'
 RECEIVED = dt.datetime(2024, 1, 1)
 
 

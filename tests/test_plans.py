@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotwise import jobs
-from slotwise.plans import ingest, summary
+from slotwise.plans import ingest, reports, summary
 from slotwise.sources import read_forecasts
 from tests.rows import forecast, raw_frame
 
@@ -58,3 +58,37 @@ def test_mean_over_all_candidates_is_rounded_once(spark):
     many = one.crossJoin(spark.range(20_001)).withColumn("seq", F.col("id")).withColumn("windSpeed", speed).drop("id")
     (row,) = summary.all_candidates_summary(ingest.forecast_records(many)).collect()
     assert (row.candidates, str(row.avg_wind_speed)) == (20_001, "0.0")  # 0.04999750...
+
+
+@pytest.mark.parametrize("job", ["ordered_record_id", "earliest_forecasts", "late_arrivals", "latest_id_per_slot", "station_hour_candidates"])
+def test_jobs_without_clouds_leave_them_unread(spark, folder, job):
+    plan = physical(getattr(jobs, job)(spark, folder))
+    assert "cloudCoverage" not in plan and "SortAggregate" not in plan
+
+
+def test_cloud_text_is_parsed_once(spark, folder):
+    assert physical(jobs.summary_all_candidates(spark, folder)).count("from_json") == 1
+
+
+def test_local_labels_take_one_scan(spark, folder):
+    plan = physical(jobs.summary_local_label(spark, folder))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
+
+
+def test_competition_with_and_without_issue_times(spark):
+    hour = {"start": "2024-01-01T01:00:00Z", "end": "2024-01-01T01:30:00Z"}
+    rows = [
+        forecast(9, issue=None, **hour),
+        forecast(3, issue="2024-01-01T00:40:00Z", **hour),
+        forecast(2, issue="2024-01-01T00:40:00Z", **hour),
+        forecast(5, issue="2024-01-01T00:20:00Z", **hour),
+        forecast(7, issue=None, station="WXYZ", **hour),
+        forecast(8, issue=None, station="WXYZ", **hour),
+    ]
+    found = reports.slot_competition(ingest.forecast_records(raw_frame(spark, rows))).collect()
+    assert sorted((r.stationId, r.candidates, r.issues, r.winner_seq) for r in found) == [("ABCD", 4, 2, 3), ("WXYZ", 2, 0, 8)]
+
+
+def test_sorted_summary_is_in_order(spark, folder):
+    keys = [(r.stationId is not None, r.stationId or "", r.Hour) for r in jobs.sorted_summary(spark, folder).select("stationId", "Hour").collect()]
+    assert keys and keys == sorted(keys)
