@@ -19,6 +19,7 @@ from functools import cache, cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,7 @@ class PieceCoder:
         self.parts[model.unk_id()] = " ⁇ ".encode()
         for byte, i in self.bytes.items():
             self.parts[i] = bytes([byte])
+        self.table = pa.array(self.parts, pa.large_binary())
         self.unknown = model.unk_id()
         plain = [i for i in range(size) if i not in special and not model.is_byte(i)]
         self.ids = {self.pieces[i]: i for i in plain}
@@ -218,9 +220,15 @@ class PieceCoder:
             self.known[chunk[1:]] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.parts.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if self.prefixed and text.startswith(" ") else text
+    def decode(self, rows: pa.ListArray) -> list[str]:
+        """The texts that lists of ids stand for; a null list gives an empty text."""
+        bounds = rows.offsets.to_numpy()
+        parts = self.table.take(rows.values[bounds[0] : bounds[-1]])
+        # the parts of all rows lie end to end in one buffer
+        data = memoryview(parts.buffers()[2] or b"")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts).fill_null(0).to_numpy())])[bounds - bounds[0]]
+        texts = [str(data[a:b], "utf-8", "replace") if valid else "" for a, b, valid in zip(ends, ends[1:], rows.is_valid().to_pylist())]
+        return [x[1:] if self.prefixed and x.startswith(" ") else x for x in texts]
 
 
 @cache
@@ -257,6 +265,7 @@ def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", to: str = "dec
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(model)
         for rows in batches:
-            yield pa.array([coder.decode(x.as_py() or []) for x in rows], pa.string())
+            # a few rows at a time, as the parts of all ids take several times the memory of the texts
+            yield pa.array([x for at in range(0, len(rows), 100) for x in coder.decode(rows[at : at + 100])], pa.string())
 
     return docs.withColumn(to, F.arrow_udf(apply, T.StringType())(F.col(ids)))

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -23,9 +24,11 @@ def texts(n: int) -> list[str]:
 def test_pieces_equal_the_library_and_decode(tokenizers):
     proto = pieces.read_model(os.path.join(tokenizers, "piece_bpe_32k.model"))
     coder, library = pieces.PieceCoder(proto), sentencepiece.SentencePieceProcessor(model_proto=proto)
-    for text in texts(3000):
-        assert coder.encode(text).tolist() == library.encode(text)
-        assert coder.decode(coder.encode(text).tolist()) == text
+    found = [coder.encode(text).tolist() for text in texts(3000)]
+    assert found == [library.encode(text) for text in texts(3000)]
+    rows = pa.array([None, *found], pa.list_(pa.int32()))
+    assert coder.decode(rows) == ["", *texts(3000)]
+    assert coder.decode(rows[5:9]) == texts(3000)[4:8]
 
 
 def unigram_model(scores: dict[str, float]) -> bytes:
