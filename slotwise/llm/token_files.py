@@ -36,7 +36,7 @@ WIDTHS = 60 // COUNTS
 REMEMBERED = 1_000_000
 #: Bits of ids up to the first one that is escaped.
 _BITS = np.frexp(np.arange((1 << ESCAPE_BITS) + 1))[1].astype(np.uint8)
-_HEAD = np.dtype([("ids", "<u4"), ("docs", "<u4"), ("words", "<u4"), ("escapes", "<u4")])
+_HEAD = np.dtype([("ids", "<u4"), ("docs", "<u4"), ("words", "<u4"), ("escapes", "<u4"), ("unnamed", "<u4")])
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,14 +105,17 @@ def unpack(words: np.ndarray, starts: np.ndarray, escapes: np.ndarray, size: int
 
 
 def to_segment(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    """A segment: header, document ids and sizes, block starts, words, escapes."""
+    """A segment: header, document ids and sizes, block starts, words, escapes.
+
+    Documents whose id is masked come last; the header has their number.
+    """
     words, starts, escapes = pack(ids)
-    head = np.array([(len(ids), len(sizes), len(words), len(escapes))], _HEAD)
-    return b"".join(x.tobytes() for x in (head, doc_ids.astype("<i8"), sizes.astype("<u4"), starts, words, escapes))
+    head = np.array([(len(ids), len(sizes), len(words), len(escapes), np.ma.count_masked(doc_ids))], _HEAD)
+    return b"".join(x.tobytes() for x in (head, np.ma.filled(doc_ids, 0).astype("<i8"), sizes.astype("<u4"), starts, words, escapes))
 
 
-def from_segment(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document ids, sizes and ids of a segment."""
+def from_segment(data: bytes) -> tuple[np.ma.MaskedArray, np.ndarray, np.ndarray]:
+    """The document ids (masked where there is none), sizes and ids of a segment."""
     head, at = np.frombuffer(data, _HEAD, 1)[0], _HEAD.itemsize
 
     def take(kind: str, count: int) -> np.ndarray:
@@ -122,6 +125,7 @@ def from_segment(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return found
 
     doc_ids, sizes = take("<i8", head["docs"]), take("<u4", head["docs"])
+    doc_ids = np.ma.array(doc_ids, mask=np.arange(len(doc_ids)) >= len(doc_ids) - int(head["unnamed"]))
     starts, words = take("<u4", -(-int(head["ids"]) // BLOCK)), take("<u8", head["words"])
     return doc_ids, sizes, unpack(words, starts, take("<u4", 2 * head["escapes"]).reshape(-1, 2), int(head["ids"]))
 
@@ -135,7 +139,6 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id's token starts with a space.
@@ -182,11 +185,12 @@ def write(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
     """Encode every whole text, and write its ids and `end_id` in ascending `doc_id` order.
 
     `tokenizer` is the JSON definition of a byte-level BPE tokenizer. Returns the written
-    table: part, seq (of the segment in its part), n_ids, data. Null texts count as empty;
-    rows without a `doc_id` are refused with an error, since they have no place in the order.
+    table: part, seq (of the segment in its part), n_ids, data. Null texts count as empty.
+    Rows without a `doc_id` come last, in the order of a hash of their text.
     """
-    ordered = docs.select(F.expr("coalesce(doc_id, raise_error('a document has no doc_id'))").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = [F.col("doc_id").asc_nulls_last(), F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +198,8 @@ def write(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             sizes = np.array([len(x) // 4 for x in ids])
-            data = to_segment(np.array(doc_ids), sizes, np.frombuffer(b"".join(ids), "<u4"))
+            named = np.ma.array([x or 0 for x in doc_ids], mask=[x is None for x in doc_ids])
+            data = to_segment(named, sizes, np.frombuffer(b"".join(ids), "<u4"))
             return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "seq": pa.array([seq], pa.int32()), "n_ids": [int(sizes.sum())], "data": pa.array([data], pa.binary())})
 
         for batch in batches:
@@ -233,6 +238,6 @@ def read(segments: DataFrame) -> DataFrame:
                 ends = np.cumsum(sizes, dtype=np.int64)
                 raw = memoryview(ids.astype("<u4").tobytes())
                 crc = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
-                yield pd.DataFrame({"doc_id": doc_ids, "start": start + ends - sizes, "n_tokens": sizes.astype(np.int64), "ids_crc32": crc})
+                yield pd.DataFrame({"doc_id": pd.arrays.IntegerArray(doc_ids.data.astype(np.int64), doc_ids.mask), "start": start + ends - sizes, "n_tokens": sizes.astype(np.int64), "ids_crc32": crc})
 
     return segments.join(starts, ["part", "seq"]).select("start", "data").mapInPandas(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

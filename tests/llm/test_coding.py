@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from slotwise.llm import pieces, token_files
 
-ODD = ["", " ", "a", "  two  spaces ", "line\n\n  next\tx", "é本🙂​", "don't STOP 123,456", "<s> <|endoftext|>", "word " * 3000]
+ODD = ["", " ", "a", "  two  spaces ", "line\n\n  next\tx", "é本🙂​", "don't STOP 123,456", "<s> <|endoftext|>", "a  <|endoftext|>b <|endoftext|> c", "word " * 3000]
 
 
 def texts(n: int) -> list[str]:
@@ -70,7 +70,6 @@ def test_packed_ids_come_back(size, top):
 def test_token_files_hold_all_ids_in_order(docs, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     rows = [(900 - 3 * i, t) for i, t in enumerate(texts(200))] + [(1000, None)]
     with open(path, encoding="utf-8") as f:
         got = token_files.read(token_files.write(docs(rows), f.read())).orderBy("doc_id").collect()
@@ -79,3 +78,14 @@ def test_token_files_hold_all_ids_in_order(docs, tokenizers):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_token_files_put_documents_without_an_id_last(docs, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        got = token_files.read(token_files.write(docs([(None, "no id"), (7, "seven"), (None, None), (-1, "x <|endoftext|>")]), f.read())).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [-1, 7, None, None]
+    assert library.encode("<|endoftext|>", add_special_tokens=False).ids == [50256]
+    assert got[0].n_tokens == len(library.encode("x <|endoftext|>", add_special_tokens=False).ids) + 1 == 4
+    assert sorted(r.n_tokens for r in got[2:]) == [1, 3]
