@@ -36,6 +36,34 @@ def test_license_notices(docs):
     assert all(r.notice == dict(rows)[r.doc_id][r.start : r.end] for r in got)
 
 
+GNU = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License"
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+
+
+@pytest.mark.parametrize(("text", "license_"), [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License v3.0", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL"),
+    (GNU.format("General", "2"), "GPL-2.0"), (GNU.format("General", "3"), "GPL-3.0"), (GNU.format("Lesser General", "2.1"), "LGPL-2.1"),
+    (GNU.format("Lesser General", "3"), "LGPL-3.0"), (GNU.format("Library General", "2"), "LGPL-2.0"), (GNU.format("Affero General", "3"), "AGPL-3.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY-NC 3.0.", "CC-BY-NC-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License", "CC-BY-3.0"),
+    (BSD, "BSD-2-Clause"), (BSD.split(":")[0], "BSD"),
+    (BSD + " 3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", "BSD-3-Clause"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"), ("Released under CC0 1.0", "CC0-1.0"),
+    ("This work is licensed under the Example License, Version 2.0", None),
+])
+def test_related_licenses_are_told_apart(text, license_):
+    found = licenses.NoticeFinder().find(f"Some words. {text} More words.")
+    assert [name for name, *_ in found] == [license_] * (license_ is not None)
+
+
 def test_alignment_is_ascending_and_full_for_equal_words():
     rng = random.Random(1)
     for _ in range(200):
