@@ -85,8 +85,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST, s
     """
     docs = docs.drop("shard", "place")
     plan, sized, draws = _plan(docs, weights, most, seed, block_words, shard_blocks)
-    rows = _dealt(docs, plan, seed).join(draws, ["_source", "_block"])
-    part = rows.where("_room is not null").join(_fitting(sized, draws, seed).select("doc_id"), "doc_id", "left_semi")
+    fitting = _fitting(sized, draws, seed)
+    # what a source takes of single documents goes where its partly taken block does
+    last = fitting.select("_source", "_block").distinct().join(draws.where("_room is not null").drop("_block"), "_source")
+    rows = _dealt(docs, plan, seed).join(draws.where("_room is null").unionByName(last), ["_source", "_block"])
+    part = rows.where("_room is not null").join(fitting.select("doc_id"), "doc_id", "left_semi")
     # the copy's number is part of the hash, so repeats of a document lie apart
     place = F.xxhash64(F.lit(seed), "doc_id", "_copy")
     return rows.where("_room is null").unionByName(part).select(*docs.columns, "shard", place.alias("place"))
@@ -100,7 +103,7 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
     options = {"weights": WEIGHTS, "most": MOST, "seed": 0, "block_words": BLOCK_WORDS, "shard_blocks": SHARD_BLOCKS} | options
     plan, sized, draws = _plan(docs, **options)
     copies = draws.where("_room is null").groupBy("_source", "_block").agg(F.count("*").alias("copies"))
-    rows = sized.join(copies, ["_source", "_block"], "left").join(_fitting(sized, draws, options["seed"]).withColumn("more", F.lit(1)), "doc_id", "left")
+    rows = sized.join(copies, ["_source", "_block"], "left").join(_fitting(sized, draws, options["seed"]).select("doc_id", F.lit(1).alias("more")), "doc_id", "left")
     taken = F.col("size") * (F.coalesce("copies", F.lit(0)) + F.coalesce("more", F.lit(0)))
     return rows.join(F.broadcast(plan), "_source").select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
@@ -154,20 +157,35 @@ def _plan(docs: DataFrame, weights: Sequence[float], most: int, seed: int, block
 
 
 def _fitting(sized: DataFrame, draws: DataFrame, seed: int) -> DataFrame:
-    """The documents that the last, partly taken block of each source gives.
+    """The single documents that fill each source up to its target: doc_id, _source, _block.
 
-    Documents come in random order, and each is taken if it still fits. There is one such
-    block of about `block_words` words for each source.
+    Blocks come in the order in which they are drawn, from the partly taken one on, and a
+    block's documents in random order. Each document is taken if it still fits.
     """
 
-    def fill(block: pd.DataFrame) -> pd.DataFrame:
-        left, taken = block["_room"].iloc[0], []
-        for doc_id, size in block.sort_values(["turn", "doc_id"])[["doc_id", "size"]].itertuples(index=False):
-            if size <= left:
-                left -= size
-                taken.append(doc_id)
-        return pd.DataFrame({"doc_id": taken})
-
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        left, taken = rows["_room"].iloc[0], []
+        rows = rows.sort_values(["block_turn", "_block", "turn", "doc_id"])
+        for row in rows[["doc_id", "_source", "_block", "size"]].itertuples(index=False, name=None):
+            if row[3] <= left:
+                left -= row[3]
+                taken.append(row)
+        return pd.DataFrame(taken, columns=["doc_id", "_source", "_block", "size"])
+
+    kind = "doc_id bigint, _source int, _block int, size bigint"
+    block_turn = F.xxhash64(F.lit(seed + 1), "_block")
+    rows = sized.where("size > 0").select("doc_id", "_source", "_block", "size", block_turn.alias("block_turn"), F.xxhash64(F.lit(seed + 3), "doc_id").alias("turn"))
     part = draws.where("_room is not null").select("_source", "_block", "_room")
-    rows = sized.where("size > 0").join(part, ["_source", "_block"]).withColumn("turn", F.xxhash64(F.lit(seed + 3), "doc_id"))
-    return rows.groupBy("_source", "_block").applyInPandas(fill, "doc_id bigint").distinct()
+    first = saved(rows.join(part, ["_source", "_block"]).groupBy("_source").applyInPandas(fill, kind), "fitting")
+
+    # the room that is left goes on to the blocks after it
+    used = first.groupBy("_source").agg(F.sum("size").alias("used"))
+    left = part.join(used, "_source", "left").select("_source", F.struct(block_turn, "_block").alias("from"), (F.col("_room") - F.coalesce("used", F.lit(0))).alias("_room"))
+    later = rows.join(F.broadcast(left), "_source").where((F.struct("block_turn", "_block") > F.col("from")) & (F.col("size") <= F.col("_room"))).drop("from")
+    # of documents of one size only the first can be taken, as many as fill the room; so few rows meet in a task
+    same = Window.partitionBy("_source", "size").orderBy("block_turn", "_block")
+    counts = later.groupBy("_source", "size", "block_turn", "_block", "_room").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("before", F.sum("n").over(same) - F.col("n")).where("before * size < _room")
+    near = later.join(counts.select("_source", "_block", "size"), ["_source", "_block", "size"], "left_semi")
+    more = saved(near.groupBy("_source").applyInPandas(fill, kind), "fitting")
+    return first.unionByName(more).drop("size").distinct()

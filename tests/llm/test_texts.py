@@ -126,6 +126,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_a_long_document_leaves_its_room_to_other_blocks(spark):
+    # the long document rarely fits, whichever block is the last one drawn
+    rows = [(s * 10_000 + i, "w " * (4000 if i == 0 else 1 + i % 9), f"s{s:02}") for s in range(12) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.taken_words(docs, block_words=500).toPandas()
+    by = found.assign(source=found["doc_id"] // 10_000).groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (by["taken"] <= by["target"]).all() and (by["target"] - by["taken"] < 10).all()
+    mixed = mixing.mix(docs, block_words=500).toPandas()
+    assert mixed["text"].str.count("w").groupby(mixed["source"]).sum().tolist() == by["taken"].tolist()
+
+
 def test_tool_calls(spark):
     call = lambda i, name="add", after=None, **arguments: {"id": i, "name": name, "arguments": arguments} | ({"after": after} if after else {})
     rows = [
