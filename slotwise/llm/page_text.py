@@ -32,13 +32,19 @@ BLOCKS = frozenset(
     "header hgroup hr html li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content isn't the article's text.
-ASIDE = frozenset("aside button dialog footer form head menu nav search select".split())
-#: Words in a class, id or role that mark what surrounds an article.
+ASIDE = frozenset("aside button dialog footer head menu nav search select".split())
+#: Words in a class, id or role that mark what surrounds an article, or the element that has both.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted promotion related "
     "replies respond share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about the content, so "ad-box" is an advert, but "related-work" may be a chapter.
+PLAIN_WORDS = frozenset("area bar block bottom box buttons container group inner left links list items posts right section top wrap wrapper".split())
+#: Ends of the labels of elements that are beside the article by their whole name, or may be by a part of it.
+BESIDE, UNSURE = "!", "~"
+#: Elements of running text.
+TEXT = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 #: Elements without an end tag.
 VOID = frozenset(("hr",))
 #: What an opening tag ends if it is still open.
@@ -57,17 +63,25 @@ SAME_PAGES = 3
 
 @lru_cache(1 << 14)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """The label of an opening tag, and whether it starts something beside the article."""
-    words = {w.lower() for m in _MARKS.findall(attributes) for w in _WORDS.findall(m)}
+    """The label of an opening tag with its mark, and whether it can't have the article."""
+    names = [{w.lower() for w in _WORDS.findall(x)} for m in _MARKS.findall(attributes) for x in m.strip("\"'").split()]
+    marked = [x for x in names if not x.isdisjoint(ASIDE_WORDS)]
     name = _CLASS.search(attributes)
     label = f"{tag}.{re.sub(r'[0-9]+', '0', name[1])}" if name else tag
-    return label, tag in ASIDE or not words.isdisjoint(ASIDE_WORDS)
+    if tag in ASIDE or marked and "comment" in label:
+        return label, True
+    if tag in ("html", "body", "article", "main"):
+        return label, False
+    if any(x <= ASIDE_WORDS | PLAIN_WORDS for x in marked):
+        return label + BESIDE, any(x & {"comment", "comments", "disqus", "replies", "respond"} for x in marked)
+    # a heading's or section's id is often made of its title
+    return label + UNSURE * (tag == "form" or bool(marked) and tag not in TEXT and tag != "section"), False
 
 
 def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page outside menus, adverts and the like, with their path.
+    """The text blocks of a page outside menus, comments and the like, with their path.
 
-    Character references are decoded, white space becomes one space.
+    The path's labels say which elements are marked as something beside an article. Character references are decoded, white space becomes one space.
     """
     open_: list[tuple[str, str, bool]] = []
     text: list[str] = []
@@ -97,10 +111,7 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
                 if last == "p" or last in (tag, ENDS.get(tag)) and tag in ENDS:
                     open_.pop()
                 if tag not in VOID:
-                    # a header outside of the article is the site's
-                    beside = tag == "header" and not any(name in ("article", "main") for name, _, _ in open_)
-                    label, marked = _element(tag, attributes)
-                    open_.append((tag, label, beside or marked and tag not in ("html", "body", "article", "main") or marked and "comment" in label))
+                    open_.append((tag, *_element(tag, attributes)))
     yield from block()
 
 
@@ -163,46 +174,106 @@ def align(a: list, b: list) -> list:
 
 
 def _changing(node: list) -> int:
-    """Characters in the slots below a wrapper's node that change from page to page."""
+    """Characters below a wrapper's node that change from page to page, without marked elements."""
     own = node[4][0] if node[4] and (node[4][2] or node[4][3] < SAME_PAGES) else 0
-    return own + sum(map(_changing, node[5]))
+    return own + sum(_changing(x) for x in node[5] if not x[0].endswith(BESIDE))
+
+
+def _below(node: list, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], list]]:
+    """All nodes below a node, with their paths."""
+    for part in node[5]:
+        yield (*path, part[0]), part
+        yield from _below(part, (*path, part[0]))
+
+
+def _tag(node: list) -> str:
+    return re.split(r"[.!~]", node[0])[0]
+
+
+def _titled(node: list) -> bool:
+    """Whether a node is or has a headline that changes."""
+    return _tag(node) == "h1" and _changing(node) > 0 or any(map(_titled, node[5]))
+
+
+def _site_header(path: tuple[str, ...]) -> bool:
+    """Whether a path leads through a header that isn't an article's."""
+    tags = [_tag([x]) for x in path]
+    return "header" in tags and not {"article", "main"}.intersection(tags[: tags.index("header")])
 
 
 def article(wrapper: list) -> dict:
-    """Where a wrapper has the article: `within` paths, and the `fixed` slots beside it.
+    """Where a wrapper has the article: `within` and `without` paths, and the `fixed` slots.
 
-    The region is the elements meant for it, article or else main. Without them it is the
-    smallest element that has most of the changing text.
+    The region is the article or else main element that has most of a page's changing text.
+    Without them it is the smallest element that has most of it. Headlines and introductions
+    beside the region belong to it, marked elements and teasers in it don't.
     """
-    named: dict[str, list] = {"article": [], "main": []}
-    fixed = []
-
-    def walk(node: list, path: tuple[str, ...]) -> None:
-        tag = node[0].split(".")[0]
-        if tag in named and _changing(node):
-            named[tag].append(path)
-        if node[4] and not node[4][2] and node[4][3] >= SAME_PAGES:
-            fixed.append(path)
-        for part in node[5]:
-            walk(part, (*path, part[0]))
-
-    walk(wrapper, ())
-    within = named["article"] or named["main"]
+    nodes = dict(_below(wrapper))
+    fixed = [path for path, node in nodes.items() if node[4] and not node[4][2] and node[4][3] >= SAME_PAGES]
+    # a marked element that has nearly all of the text is the one around the article
+    top, root = (), wrapper
+    while True:
+        marked = [(_changing(x), p) for p, x in nodes.items() if p[: len(top)] == top and p != top and p[-1].endswith(BESIDE)]
+        most, path = max(marked, default=(0, ()))
+        if most <= 4 * _changing(root):
+            break
+        top, root = path, nodes[path]
+
+    def clean(path: tuple[str, ...]) -> bool:
+        return path[: len(top)] == top and not any(x.endswith(BESIDE) for x in path[len(top) :])
+
+    inside = {p: x for p, x in nodes.items() if clean(p)}
+    total = _changing(root)
+    # by page that has the element, as a host may have several templates
+    share = {p: _changing(x) / x[3] / (total / root[3]) for p, x in inside.items()} if total else {}
+    articles = [p for p in share if _tag(nodes[p]) == "article" and not any(_tag([x]) == "article" for x in p[:-1])]
+    within = [p for p in articles if share[p] > 0.5]
+    teasers = [] if within or sum(_changing(nodes[p]) for p in articles) > 0.5 * total else articles
+    within = within or [p for p in share if _tag(nodes[p]) == "main" and share[p] > 0.5]
     if not within:
-        node, path, total = wrapper, (), _changing(wrapper)
-        while part := next((x for x in node[5] if x[5] and _changing(x) > 0.6 * total), None):
+        node, path = root, top
+        while part := next((x for x in node[5] if x[5] and clean((*path, x[0])) and _changing(x) > 0.6 * total), None):
             node, path = part, (*path, part[0])
         within = [path]
-    return {"within": sorted(set(within)), "fixed": sorted(set(fixed))}
+    found = set(within)
+    for path in within:
+        named = _tag(nodes.get(path, wrapper)) in ("article", "main")
+        for depth in range(len(path), len(top), -1):
+            parent = nodes.get(path[: depth - 1], wrapper)
+            before = True
+            for part in parent[5]:
+                beside = (*path[: depth - 1], part[0])
+                if beside == path[:depth]:
+                    before = False
+                elif not clean(beside) or not _changing(part) or (named or _site_header(beside)) and not _titled(part):
+                    continue
+                elif _tag(part) in TEXT or before and not part[2] and _tag(part) not in ("article", "main"):
+                    found.add(beside)
+    without = {*teasers}
+    for path in found:
+        region = nodes.get(path, wrapper)
+        for below, node in _below(region, path):
+            if top[: len(below)] == below:
+                continue
+            # a form in an article is one to fill in, unless it has most of the text
+            least = _changing(region) / 2 if _tag(node) == "form" else 0
+            if below[-1].endswith(BESIDE) or below[-1].endswith(UNSURE) and _changing(node) <= least or _tag(node) == "header" and _site_header(below) and not _titled(node):
+                without.add(below)
+    return {"within": sorted(found), "without": sorted(without), "fixed": sorted(set(fixed))}
 
 
 def main_text(html: str | None, rule: dict) -> str:
     """The article's blocks in page order, one a line."""
-    within, fixed = [tuple(x) for x in rule["within"]], {tuple(x) for x in rule["fixed"]}
+    within, without, fixed = ({tuple(x) for x in rule[k]} for k in ("within", "without", "fixed"))
     found = list(blocks(html))
-    inside = [text for path, text in found if any(path[: len(x)] == x for x in within)]
+
+    def under(path: tuple[str, ...], roots: set[tuple[str, ...]]) -> bool:
+        return any(path[:n] in roots for n in range(len(path) + 1))
+
+    inside = [text for path, text in found if under(path, within) and not under(path, without)]
     # a page that lacks the region is one of another kind: all of it but the template counts
-    return "\n".join(inside or [text for path, text in found if path not in fixed])
+    rest = [(path, text) for path, text in found if path not in fixed]
+    return "\n".join(inside or [t for p, t in rest if not _site_header(p) and not any(x.endswith(BESIDE) for x in p)] or [t for _, t in rest])
 
 
 @lru_cache(10_000)
@@ -235,8 +306,9 @@ def wrappers(pages: DataFrame) -> DataFrame:
 def page_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars.
 
-    Text is what the article has outside menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and comments. A block's white space is one space, and
+    Text is what the article has outside menus, site headers, footers, sidebars, notices,
+    adverts, forms, scripts, styles and comments. An element that is named like one of these
+    but has the article counts as part of it. A block's white space is one space, and
     blocks are joined by a line feed. Null or empty pages have an empty text. Pages whose
     `url` is null or names no host share a wrapper. Repeated rows are returned each; other
     columns are ignored.

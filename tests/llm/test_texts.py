@@ -2,12 +2,13 @@
 
 import json
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from slotwise.llm import licenses, mixing, toxicity
-from slotwise.llm.page_text import align, page_text, page_wrapper
+from slotwise.llm.page_text import align, article, main_text, page_text, page_wrapper
 from slotwise.llm.tool_calls import link_tool_calls
 
 
@@ -22,6 +23,35 @@ def test_page_text_leaves_the_template_out(spark):
     assert got == want | {20: "", 21: "", 22: "plain < text"}
 
 
+STORY = "<p>Story {0} of the day, told at length {0}.</p><p>It ends {0} with a second part.</p>"
+TOLD = "Story {0} of the day, told at length {0}.\nIt ends {0} with a second part."
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    ("<div class='content has-sidebar'>" + STORY + "<div class=sidebar>Links {0}</div></div>", TOLD),
+    ("<form action=x><nav>Menu</nav><div class=body>" + STORY + "</div></form>", TOLD),
+    ("<div class=widget><div>" + STORY + "</div></div>", TOLD),
+    ("<article>" + STORY + "<section id=related-work><h2 id=social-impact>Impact</h2><p>More {0}</p></section><div class=ad>Buy {0}</div></article>", TOLD + "\nImpact\nMore {0}"),
+])
+def test_marked_elements_may_hold_the_article(page, want):
+    assert texts_of(page) == [want.format(i) for i in range(10, 16)]
+
+
+@pytest.mark.parametrize(("page", "want"), [
+    ("<main><div>" + STORY + "</div><article class=card>See {0}</article><article class=card>And {0}</article></main>", TOLD),
+    ("<div><h1>Title {0}</h1><div class=intro><p>Intro {0}</p></div><div class=body>" + STORY + "</div></div>", "Title {0}\nIntro {0}\n" + TOLD),
+    ("<div>Day {0}</div><h1>Title {0}</h1><article>" + STORY + "<form>Answer {0}</form></article>", "Title {0}\n" + TOLD),
+])
+def test_the_region_has_most_of_the_changing_text(page, want):
+    assert texts_of(page) == [want.format(i) for i in range(10, 16)]
+
+
+def texts_of(page):
+    pages = [f"<body><header>Site</header>{page.format(i)}<footer>F</footer></body>" for i in range(10, 16)]
+    rule = article(reduce(align, map(page_wrapper, pages)))
+    return [main_text(x, rule) for x in pages]
+
+
 def test_wrappers_learn_optional_and_repeated_parts():
     found = align(page_wrapper("<body><h1>a</h1><p>b</p><p>c</p></body>"), page_wrapper("<body><p>b</p><table>d</table></body>"))
     body = found[5][0]
