@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the weight of their source wants, shuffled over shards."""
-    return mixing.mix(docs).drop("shard", "place")
+    return mixing.mix(docs).orderBy("shard", "place").drop("shard", "place")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

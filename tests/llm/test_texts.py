@@ -7,6 +7,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from corpus_pipeline import mix_sources
 from slotwise.llm import licenses, mixing, toxicity
 from slotwise.llm.page_text import align, article, main_text, page_text, page_wrapper
 from slotwise.llm.tool_calls import link_tool_calls
@@ -167,6 +168,14 @@ def test_a_long_document_leaves_its_room_to_other_blocks(spark):
     assert mixed["text"].str.count("w").groupby(mixed["source"]).sum().tolist() == by["taken"].tolist()
 
 
+def test_mixed_sources_are_in_shuffled_order(spark):
+    rows = [(i, "w " * 20, "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in sorted(mixing.mix(docs).collect(), key=lambda r: (r.shard, r.place))]
+
+
 def test_tool_calls(spark):
     call = lambda i, name="add", after=None, **arguments: {"id": i, "name": name, "arguments": arguments} | ({"after": after} if after else {})
     rows = [
