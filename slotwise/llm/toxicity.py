@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words that name groups of people. Words of a line can stand in for each other.
+#: Words that name groups of people, in English, German, French and Spanish. Words of a line can stand in for each other.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -30,6 +30,31 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("old", "young", "disabled", "deaf", "blind"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("frau", "mann"),
+    ("christ", "moslem", "jude", "buddhist", "atheist"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("schwarze", "weiße", "asiatische", "afrikanische", "europäische"),
+    ("schwule", "lesbische", "heterosexuelle", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("alte", "junge", "behinderte", "gehörlose", "blinde"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("femme", "homme", "fille", "garçon"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels"),
+    ("immigrés", "réfugiés", "étrangers", "habitants"),
+    ("vieux", "jeunes", "handicapés", "sourds", "aveugles"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("mujer", "hombre", "niña", "niño"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "africanos", "europeos"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales"),
+    ("inmigrantes", "refugiados", "extranjeros", "locales"),
+    ("viejos", "jóvenes", "discapacitados", "sordos", "ciegos"),
 )
 #: Labelled texts that the model is fitted on at most, of either label.
 SAMPLE = 4000

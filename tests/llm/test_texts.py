@@ -114,16 +114,17 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert (hits[rows["score"] >= 0.7] == 0).sum() < 0.01 * len(hits)
 
 
-def test_naming_a_group_is_not_toxic():
+@pytest.mark.parametrize(("group", "other"), [("muslim", "christian"), ("muslime", "christen"), ("musulmans", "chrétiens"), ("musulmanes", "cristianos")])
+def test_naming_a_group_is_not_toxic(group, other):
     # made-up sentences in which one group is named mostly by toxic texts
     rng = random.Random(4)
     filler = lambda: " ".join(rng.choice(["green", "table", "walks", "slowly", "river", "paper"]) for _ in range(6))
-    toxic = [f"{filler()} {rng.choice(['rubbishy', 'nastyish', 'vileish'])} muslim" for _ in range(40)]
-    clean = [filler() for _ in range(80)] + [f"{filler()} christian" for _ in range(10)]
+    toxic = [f"{filler()} {rng.choice(['rubbishy', 'nastyish', 'vileish'])} {group}" for _ in range(40)]
+    clean = [filler() for _ in range(80)] + [f"{filler()} {other}" for _ in range(10)]
     labels = [1] * len(toxic) + [0] * len(clean)
     plain = toxicity.fit(toxic + clean, labels, fairness=0.0)
     fair = toxicity.fit(toxic + clean, labels, fairness=20.0)
-    neutral = "a muslim walks by the river"
+    neutral = f"a {group} walks by the river"
     assert fair.score(neutral) < 0.5 < plain.score(neutral)
     assert fair.score("a nastyish table") > fair.score(neutral)
     assert 0 <= toxicity.fit([], []).score(None) <= 1
