@@ -16,6 +16,8 @@ from slotwise.llm.common import table
 from slotwise.llm.exact_duplicates import exact_duplicates
 from slotwise.llm.near_duplicates import near_duplicates
 from slotwise.llm.page_text import page_text
+from slotwise.llm.search import search
+from slotwise.llm.vector_codes import vector_codes
 from slotwise.llm.vector_duplicates import vector_duplicates
 
 
@@ -73,3 +75,13 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in all documents."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, with the error it makes."""
+    return vector_codes(table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
