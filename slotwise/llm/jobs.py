@@ -16,6 +16,7 @@ from slotwise.llm.common import table
 from slotwise.llm.exact_duplicates import exact_duplicates
 from slotwise.llm.near_duplicates import near_duplicates
 from slotwise.llm.page_text import page_text
+from slotwise.llm.repeated_passages import repeated_passages
 from slotwise.llm.search import search
 from slotwise.llm.vector_codes import vector_codes
 from slotwise.llm.vector_duplicates import vector_duplicates
@@ -85,3 +86,8 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that fit each benchmark item best."""
     return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that begin earlier."""
+    return repeated_passages(table(spark, folder, "documents")).drop("kept_text")
