@@ -247,13 +247,17 @@ def repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     if size < PREFIX:
         raise ValueError(f"passages of fewer than {PREFIX} words can't be found")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    # both joins below read the same shuffle of the texts, and both uses of the anchors the same shuffle of them
     named = texts.where("doc_id is not null")
-    anchors = saved(_anchors(named, size), "anchors")
+    anchors = _anchors(named, size).repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.sum("times").alias("suffixes")).where("suffixes > 1")
-    marks = anchors.join(shared, "anchor").select(F.explode("docs").alias("doc_id"), "anchor", F.when(F.col("suffixes") > TREE, F.col("anchor")).alias("longer"))
+    longer = F.when(F.col("suffixes") > TREE, F.col("anchor")).alias("longer")
+    marks = saved(anchors.join(shared, "anchor").select(F.explode("docs").alias("doc_id"), "anchor", longer), "anchors")
     marked = named.join(marks.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("longer").alias("longer")), "doc_id")
     suffixes = _suffixes(marked, size).repartition("tree").sortWithinPartitions("tree")
-    repeats = saved(_searched(suffixes, size), "repeats").groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    repeats = _searched(suffixes, size).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
+    found = named.join(repeats, "doc_id", "left")
+    unnamed = texts.where("doc_id is null").select("*", *[F.lit(None).cast("array<bigint>").alias(c) for c in ("starts", "windows")])
 
     def keep(batches):
         for batch in batches:
@@ -271,4 +275,4 @@ def repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
                 rows.append((len(words), len(words) - len(kept), hashlib.sha256(left).hexdigest(), left.decode()))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return texts.join(repeats, "doc_id", "left").mapInArrow(keep, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string")
+    return found.unionByName(unnamed).mapInArrow(keep, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string")
