@@ -247,7 +247,7 @@ def repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     if size < PREFIX:
         raise ValueError(f"passages of fewer than {PREFIX} words can't be found")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    # both joins below read the same shuffle of the texts, and both uses of the anchors the same shuffle of them
+    # both joins with the texts read the same shuffle of them
     named = texts.where("doc_id is not null")
     anchors = _anchors(named, size).repartition("anchor")
     shared = anchors.groupBy("anchor").agg(F.sum("times").alias("suffixes")).where("suffixes > 1")
