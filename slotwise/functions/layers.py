@@ -21,16 +21,25 @@ LAYER_TYPE = T.StructType(
     ]
 )
 LAYER_ARRAY_TYPE = T.ArrayType(LAYER_TYPE)
+# Nothing but one array without brackets inside.
+_ONE_ARRAY = r"^\s*\[[^\[\]]*\]\s*\z"
+_WRAPPED_TYPE = T.StructType([T.StructField("layers", LAYER_ARRAY_TYPE), T.StructField("end", T.BooleanType())])
 
 
 def parse_layers(c: Column | str) -> Column:
     """JSON text holding an array of layer objects, as array<struct>.
 
     Missing fields are null and extra fields are ignored. '[]' is an empty
-    array. Null, malformed and non-array text (such as '{}') are null.
+    array. Null, malformed and non-array text (such as '{}') are null, and so
+    is an array with anything but white space after it.
     """
     text = as_col(c)
-    return F.when(text.rlike(r"^\s*\["), F.from_json(text, LAYER_ARRAY_TYPE))
+    # The parser stops where the array ends. Where other brackets could hide what
+    # follows it, the array is read as a field of an object that must end with ours.
+    whole = F.from_json(F.concat(F.lit('{"layers":'), text, F.lit(',"end":true}')), _WRAPPED_TYPE)
+    return F.when(text.rlike(_ONE_ARRAY), F.from_json(text, LAYER_ARRAY_TYPE)).when(
+        text.rlike(r"(?s)^\s*\[.*\]\s*\z") & whole["end"], whole["layers"]
+    )
 
 
 def layer_max_cover(layers: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.plans import ingest, observations, publish, reports, summary, verification
+from slotwise.plans import ingest, nearest, observations, publish, reports, summary, verification, versions
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import read_forecasts, read_observations, read_published, read_stations, tables
 
@@ -300,7 +300,7 @@ def _verified(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's winning forecast at whole hours paired with the final observation."""
-    return _verified(spark, folder)
+    return _verified(spark, folder).drop("issue_time")
 
 
 def verification_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,3 +366,34 @@ def station_monthly_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def issue_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and issue time: groups by type and the span they cover."""
     return reports.issue_groups(_records(spark, folder, BOUNDS + ("type",)))
+
+
+# --- versions, fills and field quality --------------------------------------------------------------
+
+
+def forecast_version_history(spark: SparkSession, folder: str, table: str = "weather.forecast_versions") -> DataFrame:
+    """Which record was in force for each station and slot from when to when, written to ``table``."""
+    return _save(spark, versions.version_history(_records(spark, folder, BOUNDS + WIND + ("receivedAt",))), table)
+
+
+def base_and_temporary_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and slot, the latest base conditions beside the worst its temporary groups allow."""
+    return versions.base_and_temporary(_records(spark, folder, BOUNDS + WIND + ("cloud_layers", "type")))
+
+
+def nearest_station_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours a station lacks, filled with the summary of the nearest station that has them."""
+    gaps, hourly = coverage_gaps(spark, folder), _hourly_by_station(spark, folder)
+    return nearest.nearest_station_fill(gaps, hourly, read_stations(spark, folder))
+
+
+def forecast_skill_vs_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind speed errors by lead time against the guess that the last observed speed persists."""
+    final = observations.final_observations(read_observations(spark, folder))
+    return verification.skill_vs_persistence(_verified(spark, folder), final)
+
+
+def feed_field_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unreadable values of each feed field per station."""
+    use_utc(spark)
+    return ingest.field_quality(read_forecasts(spark, folder))

@@ -453,3 +453,79 @@ FROM (SELECT * FROM labelled
       QUALIFY row_number() OVER (PARTITION BY label ORDER BY issue_time DESC NULLS LAST, seq DESC) = 1) w
 JOIN slots USING (label)"""
 )
+
+_NEWER = """(coalesce({a}.issue_time, TIMESTAMP '0001-01-01'), {a}.seq) > (coalesce({b}.issue_time, TIMESTAMP '0001-01-01'), {b}.seq)"""
+
+FORECAST_VERSION_HISTORY_SQL = _with(
+    f"""SELECT c.stationId, c.slot, c.seq, c.receivedAt AS known_from, min(l.receivedAt) AS known_to,
+       c.wind_direction, c.wind_speed
+FROM cand c LEFT JOIN cand l ON l.stationId IS NOT DISTINCT FROM c.stationId AND l.slot = c.slot AND {_NEWER.format(a='l', b='c')}
+GROUP BY ALL
+HAVING count(l.seq) = 0 OR min(l.receivedAt) > c.receivedAt"""
+)
+
+_LOWEST = "list_min(list_transform({layers}, lambda l: l.baseHeight))"
+
+BASE_AND_TEMPORARY_CONDITIONS_SQL = _with(
+    f""", base AS (
+  SELECT * FROM cand WHERE upper(coalesce(type, '')) != 'TEMPO'
+  QUALIFY row_number() OVER (PARTITION BY stationId, slot ORDER BY issue_time DESC NULLS LAST, seq DESC) = 1
+)
+SELECT b.stationId, b.slot, b.seq, b.issue_time, b.wind_direction, b.wind_speed, count(t.seq) AS tempo_groups,
+       greatest(b.wind_speed, max(t.wind_speed)) AS worst_wind_speed,
+       least({_LOWEST.format(layers='b.cloud_layers')}, min({_LOWEST.format(layers='t.cloud_layers')})) AS lowest_cloud_base
+FROM base b LEFT JOIN cand t ON upper(t.type) = 'TEMPO' AND t.stationId IS NOT DISTINCT FROM b.stationId
+  AND t.slot = b.slot AND t.issue_time = b.issue_time
+GROUP BY b.stationId, b.slot, b.seq, b.issue_time, b.wind_direction, b.wind_speed, b.cloud_layers"""
+)
+
+_DISTANCE = """2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+
+NEAREST_STATION_FILL_SQL = f"""WITH {_BASE}, {_WHOLE},
+placed AS (SELECT * FROM stations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+missing AS (
+  SELECT stationId, strftime(unnest(generate_series(prev + INTERVAL 1 HOUR, slot - INTERVAL 1 HOUR, INTERVAL 1 HOUR)), '%Y-%m-%d %H:%M:%S') AS Hour
+  FROM (SELECT stationId, slot, lag(slot) OVER (PARTITION BY stationId ORDER BY slot) AS prev FROM covered)
+  WHERE slot - prev > INTERVAL 1 HOUR AND stationId IN (SELECT stationId FROM placed)
+),
+found AS (
+  SELECT m.stationId, m.Hour, h.stationId AS source_station, {_DISTANCE} AS distance_km, h.* EXCLUDE (stationId, slot, Hour)
+  FROM missing m JOIN hourly h ON h.Hour = m.Hour AND h.stationId != m.stationId
+  JOIN placed a ON a.stationId = m.stationId JOIN placed b ON b.stationId = h.stationId
+  QUALIFY distance_km <= min(distance_km) OVER (PARTITION BY m.stationId, m.Hour) + 0.001
+)
+SELECT m.stationId, m.Hour, f.* EXCLUDE (stationId, Hour)
+FROM missing m LEFT JOIN (
+  SELECT * FROM found QUALIFY row_number() OVER (PARTITION BY stationId, Hour ORDER BY source_station) = 1
+) f ON f.stationId = m.stationId AND f.Hour = m.Hour"""
+
+FORECAST_SKILL_VS_PERSISTENCE_SQL = f"""WITH {_BASE}, {_OBS}, {_PAIRS},
+guessed AS (
+  SELECT p.stationId, p.slot, p.lead_hours, p.speed_error, p.observed_speed, arg_max(o.wind_speed, o.obs_hour) AS guess
+  FROM pairs p JOIN won w ON w.stationId = p.stationId AND w.slot = p.slot
+  JOIN obs o ON o.stationId = p.stationId AND o.obs_hour + INTERVAL 1 HOUR <= w.issue_time AND o.wind_speed IS NOT NULL
+  WHERE p.speed_error IS NOT NULL AND p.lead_hours > 0
+  GROUP BY ALL
+)
+SELECT CAST(floor(lead_hours / 6) * 6 AS INTEGER) AS lead_bucket, count(*) AS pairs,
+       avg(abs(speed_error)) AS forecast_error, avg(abs(guess - observed_speed)) AS persistence_error,
+       1 - avg(abs(speed_error)) / nullif(avg(abs(guess - observed_speed)), 0) AS skill
+FROM guessed GROUP BY 1"""
+
+
+def _field_counts(field: str, readable: str) -> str:
+    missing = f"coalesce(regexp_full_match({field}, '\\s*'), true)"
+    return f"""SELECT stationId, '{field}' AS field, count(*) AS records, count_if({missing}) AS missing,
+       count_if(NOT {missing} AND NOT ({readable})) AS unreadable
+FROM (SELECT DISTINCT ON (seq) * FROM forecasts) GROUP BY stationId"""
+
+
+FEED_FIELD_QUALITY_SQL = "\nUNION ALL\n".join(
+    [_field_counts(f, f"{_instant(f)} IS NOT NULL") for f in ("issueTime", "forecastValidFrom", "forecastValidTo")]
+    + [
+        _field_counts("windDirection", f"{_direction('windDirection')} IS NOT NULL OR {_trimmed('windDirection')} = 'VRB'"),
+        _field_counts("windSpeed", f"{_speed('windSpeed')} IS NOT NULL"),
+        _field_counts("cloudCoverage", f"{_layers('cloudCoverage')} IS NOT NULL"),
+    ]
+)

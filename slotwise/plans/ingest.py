@@ -23,6 +23,7 @@ from slotwise.functions import (
     parse_instant,
     parse_layers,
     quantize_speed,
+    trim_space,
 )
 
 MISSING_BOUND = "missing_bound"
@@ -134,3 +135,35 @@ def speed_texts(*frames: DataFrame, column: str = "windSpeed") -> DataFrame:
         part = f.select(F.col(column).alias("speed_text")).where(F.col("speed_text").isNotNull())
         texts = part if texts is None else texts.unionByName(part)
     return texts.distinct().select("speed_text", quantize_speed("speed_text").alias("wind_speed"))
+
+
+FEED_FIELDS = {
+    "issueTime": "issue_time",
+    "forecastValidFrom": "valid_from",
+    "forecastValidTo": "valid_to",
+    "windDirection": "wind_direction",
+    "windSpeed": "wind_speed",
+    "cloudCoverage": "cloud_layers",
+}
+
+
+def field_quality(raw: DataFrame) -> DataFrame:
+    """Per station and feed field: records, and how many lack the field or give it unreadably.
+
+    Text that is null, empty or only white space is missing; other text that can't be typed is
+    unreadable. VRB is a valid direction (variable wind) and counts as neither.
+    Fields are counted as columns and turned into rows at the end, when there is one row per station.
+    """
+    t = typed_columns()
+    faults = {}
+    for field, typed in FEED_FIELDS.items():
+        text = trim_space(field)
+        missing = F.coalesce(text == "", F.lit(True))
+        readable = t[typed].isNotNull() | (text == "VRB" if field == "windDirection" else F.lit(False))
+        faults[f"{field}_missing"] = missing
+        faults[f"{field}_unreadable"] = ~missing & ~readable
+    # repeated deliveries are equal in all of this
+    records = raw.select("seq", "stationId", *[c.alias(name) for name, c in faults.items()]).distinct()
+    counts = records.groupBy("stationId").agg(F.count(F.lit(1)).alias("records"), *[F.count_if(name).alias(name) for name in faults])
+    rows = [F.struct(F.lit(f).alias("field"), "records", F.col(f"{f}_missing").alias("missing"), F.col(f"{f}_unreadable").alias("unreadable")) for f in FEED_FIELDS]
+    return counts.select("stationId", F.inline(F.array(*rows)))

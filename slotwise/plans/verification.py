@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import layer_max_cover
@@ -58,6 +58,7 @@ def pairs(records: DataFrame, observations: DataFrame) -> DataFrame:
         (F.col("forecast_speed") - F.col("observed_speed")).cast("decimal(4,1)").alias("speed_error"),
         direction_difference(F.col("forecast_direction"), F.col("observed_direction")).alias("direction_error"),
         (F.col("forecast_cover") - F.col("observed_cover")).alias("cover_error"),
+        "issue_time",
     )
 
 
@@ -83,6 +84,40 @@ def by_station(verified: DataFrame) -> DataFrame:
     )
 
 
+def last_observed(observations: DataFrame) -> DataFrame:
+    """For every hour of a station, the last speed observed in it or before: stationId, obs_hour, last_speed.
+
+    Hours without a speed take the one before them, however old. They run from the
+    first observed speed to the station's last report, so there are as many rows as hours, not reports.
+    """
+    in_order = Window.partitionBy("stationId").orderBy("obs_hour")
+    final = observations.select("stationId", "obs_hour", "wind_speed")
+    last = final.groupBy("stationId").agg(F.max("obs_hour").alias("_last"))
+    known = final.where("wind_speed IS NOT NULL").withColumn("_next", F.lead("obs_hour").over(in_order))
+    until = F.coalesce(F.col("_next") - F.expr("INTERVAL 1 HOUR"), "_last")
+    hours = F.explode(F.sequence("obs_hour", until, F.expr("INTERVAL 1 HOUR")))
+    return known.join(last, "stationId").select("stationId", hours.alias("obs_hour"), F.col("wind_speed").alias("last_speed"))
+
+
+def skill_vs_persistence(verified: DataFrame, observations: DataFrame, bucket_hours: int = 6) -> DataFrame:
+    """Forecast error by lead time, against the guess that the last observed speed persists.
+
+    The guess is the last speed whose hour had ended when the forecast was issued. It is
+    looked up by station and hour, so no forecast meets more than one observation. ``skill`` is above 0
+    where the forecast is better, and null where the guess is never wrong.
+    """
+    rows = verified.where("speed_error IS NOT NULL AND lead_hours > 0")
+    ended = F.date_trunc("hour", F.col("issue_time") - F.expr("INTERVAL 1 HOUR"))
+    guessed = rows.withColumn("obs_hour", ended).join(last_observed(observations), ["stationId", "obs_hour"])
+    bucket = (F.floor(F.col("lead_hours") / bucket_hours) * bucket_hours).cast("int")
+    errors = guessed.groupBy(bucket.alias("lead_bucket")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        exact_mean(F.abs("speed_error")).alias("forecast_error"),
+        exact_mean(F.abs(F.col("last_speed") - F.col("observed_speed"))).alias("persistence_error"),
+    )
+    return errors.withColumn("skill", 1 - F.try_divide("forecast_error", "persistence_error"))
+
+
 TRAIN_UNTIL = "2024-10-01T00:00:00Z"
 # A station with this many training pairs counts as much as the line of all stations.
 PRIOR_PAIRS = 10

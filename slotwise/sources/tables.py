@@ -4,7 +4,8 @@ Plain Parquet tables have no transaction log, so every change that rewrites
 rows is written to a new location first, checked, and then made visible with
 one catalog update (``ALTER TABLE ... SET LOCATION``). Readers see either the
 old files or the new ones, never a mix. Old locations are left in place for
-readers that are still using them. One writer per table is assumed.
+readers that are still using them, until ``clean_up`` removes them. One writer
+per table is assumed.
 """
 
 from __future__ import annotations
@@ -12,13 +13,19 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows that a file is meant to hold.
+ROWS_PER_FILE = 5_000_000
+
+
 class SchemaConflict(ValueError):
     """An append would change the type of an existing column."""
 
@@ -111,16 +118,29 @@ def append(df: DataFrame, table: str, location: str | None = None, partition_by:
         create_table(spark, table, df.schema, location, partition_by)
     else:
         evolve_schema(spark, table, df.schema)
-    target = spark.table(table).schema
-    _aligned(df, target).write.insertInto(table)
+    rows = _aligned(df, spark.table(table).schema)
+    parts = partition_columns(spark, table)
+    (_gathered(rows, parts) if parts else rows).write.insertInto(table)
     spark.catalog.refreshTable(table)
 
 
+def _gathered(rows: DataFrame, parts: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """``rows`` with each partition's in few tasks, so that files follow the data and not the tasks.
+
+    The rows are counted first; stage them if they are expensive.
+    """
+    most = max(1, math.ceil(rows.count() / rows_per_file))
+    columns = [F.col(quote(c)) for c in rows.columns]
+    return rows.repartition(*[F.col(quote(p)) for p in parts], F.pmod(F.hash(*columns), F.lit(most)))
+
+
 def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str], location: str | None = None) -> None:
     """Replace exactly the partitions that ``df`` has rows for.
 
-    Other partitions stay as they are, so rerunning with the same rows gives
-    the same table.
+    Other partitions stay as they are, down to their files, so rerunning with
+    the same rows gives the same table. Each partition is written to a new
+    folder and switched with one catalog update, so its readers see the old
+    rows or the new ones. Partition values must not be null.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
@@ -128,24 +148,76 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by: Sequence[str],
     else:
         evolve_schema(spark, table, df.schema)
     target = spark.table(table).schema
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    # insertInto takes the overwrite mode from the session, not from writer options
-    spark.conf.set(key, "dynamic")
-    try:
-        _aligned(df, target).write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, previous)
+    new_root = _new_location(spark, table, "p")
+    _gathered(_aligned(df, target), partition_by).write.partitionBy(*partition_by).parquet(new_root)
+    _point_partitions(spark, table, spark.read.schema(target).parquet(new_root).select(*partition_by).distinct().collect(), new_root)
+
+
+def _spec(row: Row) -> str:
+    return ", ".join(f"{quote(p)} = '{v}'" for p, v in row.asDict().items())
+
+
+def _point_partitions(spark: SparkSession, table: str, partitions: Sequence[Row], root: str) -> None:
+    """Make the given partitions of the table read their folders below ``root``."""
+    for row in partitions:
+        folder = "/".join(f"{p}={v}" for p, v in row.asDict().items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({_spec(row)}) LOCATION '{root}/{folder}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(row)}) SET LOCATION '{root}/{folder}'")
     spark.catalog.refreshTable(table)
 
 
-_VERSION_SUFFIX = re.compile(r"(\.[vc][0-9a-f]{12})+$")
+_VERSION_SUFFIX = re.compile(r"(\.[vcp][0-9a-f]{12})+$")
 
+# The folders that this process made for versions of each table.
+_made: dict[str, list[str]] = defaultdict(list)
 
-def _new_location(current: str, tag: str) -> str:
+
+def _new_location(spark: SparkSession, table: str, tag: str) -> str:
     """A sibling of the table's base folder, named by a fresh version tag."""
-    base = _VERSION_SUFFIX.sub("", current.rstrip("/"))
-    return f"{base}.{tag}{uuid.uuid4().hex[:12]}"
+    base = _VERSION_SUFFIX.sub("", table_location(spark, table).rstrip("/"))
+    return _made_for(table, f"{base}.{tag}{uuid.uuid4().hex[:12]}")
+
+
+def _made_for(table: str, folder: str) -> str:
+    _made[table].append(folder)
+    return folder
+
+
+def clean_up(spark: SparkSession, table: str) -> list[tuple[str, int]]:
+    """Remove what the table no longer uses; returns each removed folder and its bytes.
+
+    Every change of a table writes a new folder and leaves the old one for readers
+    that still use it, and a write that fails leaves a folder that was never
+    used. This removes both kinds, and what failed appends left inside a
+    folder in use. Only folders that this process made for the table are touched:
+    never those of other tables, of other runs, or one given as the table's location.
+
+    Files in use are asked of the catalog first and nothing of theirs changes, so the
+    table stays readable if this stops midway, and a further call removes the rest.
+    No write to the table may run meanwhile.
+    """
+    spark.catalog.refreshTable(table)
+    plain = lambda path: unquote(re.sub(r"^[a-z0-9]+:(//[^/]*)?(?=/)", "", path)).rstrip("/")
+    used = {plain(table_location(spark, table))} | {plain(f).rsplit("/", 1)[0] for f in spark.table(table).inputFiles()}
+    removed = []
+    for folder in list(_made[table]):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        inside = [u for u in used if u == plain(folder) or u.startswith(plain(folder) + "/")]
+        if not files.exists(path):
+            unused = []
+        elif not inside:
+            unused = [path]
+        else:
+            children = [s.getPath() for s in files.listStatus(path) if s.isDirectory()]
+            unused = [c for c in children if not any((u + "/").startswith(plain(c.toString()) + "/") for u in inside)]
+        for leftover in unused:
+            size = files.getContentSummary(leftover).getLength()
+            files.delete(leftover, True)
+            removed.append((leftover.toString(), size))
+        if not inside:
+            _made[table].remove(folder)
+    return removed
 
 
 def _switch(
@@ -161,7 +233,7 @@ def _switch(
     Rows are counted as they are written unless their number is ``expected``.
     Columns that ``rows`` has beyond the table's are ``added`` once they are safe.
     """
-    new_location = _new_location(table_location(spark, table), "v")
+    new_location = _new_location(spark, table, "v")
     out = rows.repartition(files) if files else rows
     if expected is None:
         counted = Observation()
@@ -177,7 +249,7 @@ def _switch(
     spark.catalog.refreshTable(table)
 
 
-def compact(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> int:
+def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Rewrite an unpartitioned table into fewer files; rows stay as they are.
 
     The new file count is the row count divided by ``rows_per_file``, but always
@@ -226,7 +298,7 @@ def replace(df: DataFrame, table: str, root: str) -> DataFrame:
     and the old files stay where they were.
     """
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{table.replace('.', '/')}.v{uuid.uuid4().hex[:12]}"
+    location = _made_for(table, f"{root.rstrip('/')}/{table.replace('.', '/')}.v{uuid.uuid4().hex[:12]}")
     df.write.parquet(location)
     written = spark.read.parquet(location)
     if spark.catalog.tableExists(table) and spark.table(table).schema == written.schema:
@@ -239,50 +311,52 @@ def replace(df: DataFrame, table: str, root: str) -> DataFrame:
     return spark.table(table)
 
 
-def compact_partitions(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> int:
+def compact_partitions(
+    spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE, only: Sequence[Row] | None = None
+) -> int:
     """Compact a partitioned table one partition at a time; returns partitions rewritten.
 
-    Only partitions holding more files than their rows need are rewritten,
-    all of them in one Spark job into a new folder, each with
-    ``ceil(rows / rows_per_file)`` files. Each rewritten partition is then
-    repointed with one catalog update, after its row count is checked, so a
-    reader of any partition sees its old files or its new ones. Rows never
-    change, so readers of several partitions see the same rows either way.
+    Partitions holding more files than their rows need are rewritten, all of
+    them in one Spark job into a new folder, each with ``ceil(rows /
+    rows_per_file)`` files. With ``only``, the others are not even looked at, and
+    each of these gets fewer files than before if it has more than one. Each
+    rewritten partition is then repointed with one catalog update, after its row
+    count is checked, so a reader of any partition sees its old files or
+    its new ones. Rows never change, so readers of several partitions see the
+    same rows either way.
     """
     parts = partition_columns(spark, table)
     if not parts:
         raise ValueError(f"{table} is not partitioned; use compact")
     spark.catalog.refreshTable(table)
     df = spark.table(table)
+    files, needed = F.col("_files"), F.ceil(F.col("_rows") / F.lit(rows_per_file))
+    if only is not None:
+        if not only:
+            return 0
+        df = df.where(" OR ".join(f"({_spec(row).replace(', ', ' AND ')})" for row in only))
+        needed = F.least(needed, files - 1)
     stats = (
         df.withColumn("_file", F.input_file_name())
         .groupBy(*parts)
         .agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
-        .withColumn("_target", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))))
-        .where(F.col("_files") > F.col("_target"))
+        .withColumn("_target", F.greatest(F.lit(1), needed))
+        .where(files > F.col("_target"))
     )
     todo = stats.collect()  # one row per partition to rewrite, bounded by the partition count
     if not todo:
         return 0
-    new_root = _new_location(table_location(spark, table), "c")
-    selected = df.join(F.broadcast(stats.select(*parts, "_target")), parts)
+    new_root = _new_location(spark, table, "c")
+    targets = spark.createDataFrame([(*[row[p] for p in parts], row["_target"]) for row in todo], stats.select(*parts, "_target").schema)
+    selected = df.join(F.broadcast(targets), parts)
     # a hash of the row spreads a partition over its target files deterministically
     spread = selected.withColumn("_slot", F.pmod(F.hash(*[F.col(quote(c)) for c in df.columns]), F.col("_target")))
-    (
-        spread.repartition(*parts, "_slot")
-        .drop("_slot", "_target")
-        .write.partitionBy(*parts)
-        .parquet(new_root)
-    )
-    written = spark.read.parquet(new_root).groupBy(*parts).count().collect()
+    spread.repartition(*parts, "_slot").drop("_slot", "_target").write.partitionBy(*parts).parquet(new_root)
+    written = spark.read.schema(df.schema).parquet(new_root).groupBy(*parts).count().collect()
     counts = {tuple(r[p] for p in parts): r["count"] for r in written}
     for row in todo:
         key = tuple(row[p] for p in parts)
         if counts.get(key) != row["_rows"]:
             raise RuntimeError(f"{table} partition {key}: wrote {counts.get(key)} rows, expected {row['_rows']}")
-    for row in todo:
-        spec = ", ".join(f"{quote(p)} = '{row[p]}'" for p in parts)
-        sub = "/".join(f"{p}={row[p]}" for p in parts)
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{new_root}/{sub}'")
-    spark.catalog.refreshTable(table)
+    _point_partitions(spark, table, [Row(**{p: row[p] for p in parts}) for row in todo], new_root)
     return len(todo)

@@ -55,6 +55,11 @@ CHECKED = [
     "sorted_summary",
     "station_monthly_coverage",
     "issue_groups",
+    "forecast_version_history",
+    "base_and_temporary_conditions",
+    "nearest_station_fill",
+    "forecast_skill_vs_persistence",
+    "feed_field_quality",
 ]
 
 FOLDERS = ["sf0.01", "odd"]

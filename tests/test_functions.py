@@ -65,6 +65,9 @@ def test_layers_and_statistics(spark):
         '[{"cover":40,"baseHeight":100},{"cover":90}]',
         '[{"cover":1',
         "null",
+        '[{"cover":50}] x',
+        '[{"cover":50}],[{"cover":60}]',
+        '[{"cover":50,"type":"a ] b"}] ',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
     out = (
@@ -84,7 +87,8 @@ def test_layers_and_statistics(spark):
     assert [g[1:] for g in got[2:5]] == [(None, None)] * 3
     assert got[5] == (1, None, None)
     assert got[6] == (2, 90, 100)  # a layer without a base height counts for cover only
-    assert [g[1:] for g in got[7:]] == [(None, None)] * 2
+    assert [g[1:] for g in got[7:11]] == [(None, None)] * 4
+    assert got[11] == (1, 50, None)
 
 
 def exact_quantized(text):
