@@ -29,9 +29,8 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 def encoded_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = pieces.read_model(_tokenizer_file("piece_bpe_32k.model", tokenizers))
-    docs = pieces.decode(pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model), model)
-    restored = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return docs.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    docs = pieces.encode_and_check(table(spark, folder, "documents").select("doc_id", "text"), model)
+    return docs.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:

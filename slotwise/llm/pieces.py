@@ -13,7 +13,7 @@ equal those of the SentencePiece library for both kinds.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
 import ahocorasick
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from slotwise.llm.common import spaced_words
 
 SPACE = "▁"
 #: Words whose ids a worker remembers; beyond it, it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _UNIGRAM = 1
 _NEVER = float("inf")
 
@@ -220,6 +220,11 @@ class PieceCoder:
             self.known[chunk[1:]] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of words and borders."""
+        self.known.clear()
+        self.borders.clear()
+
     def decode(self, rows: pa.ListArray) -> list[str]:
         """The texts that lists of ids stand for; a null list gives an empty text."""
         bounds = rows.offsets.to_numpy()
@@ -242,30 +247,56 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+def _encoded(coder: PieceCoder, texts: pa.Array) -> pa.ListArray:
+    found = [coder.encode(x.as_py()) for x in texts]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
+
+
+def _decoded(coder: PieceCoder, rows: pa.ListArray) -> pa.Array:
+    # a few rows at a time, as the parts of all ids take several times the memory of the texts
+    return pa.array([x for at in range(0, len(rows), 100) for x in coder.decode(rows[at : at + 100])], pa.string())
+
+
+def _with_coder(model: bytes, apply: Callable[[PieceCoder, pa.Array], pa.Array], kind: T.DataType) -> Callable[[Column], Column]:
+    """A function of a column; what a coder remembers of words is let go when its task ends."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(model)
+        try:
+            for batch in batches:
+                yield apply(coder, batch)
+        finally:
+            coder.forget()
+
+    return F.arrow_udf(run, kind)
+
+
 def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "piece_ids") -> DataFrame:
     """`docs` with a column of the ids of each whole text.
 
     Null and empty texts get an empty list. Other columns stay as they are; a column
     already named `to` is replaced. Repeated rows are encoded each.
     """
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(model)
-        for texts in batches:
-            found = [coder.encode(x.as_py()) for x in texts]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
-
-    return docs.withColumn(to, F.arrow_udf(apply, T.ArrayType(T.IntegerType()))(F.col(text)))
+    return docs.withColumn(to, _with_coder(model, _encoded, T.ArrayType(T.IntegerType()))(F.col(text)))
 
 
 def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", to: str = "decoded") -> DataFrame:
     """`docs` with a column of the texts that the ids stand for; null ids give an empty text."""
+    return docs.withColumn(to, _with_coder(model, _decoded, T.StringType())(F.col(ids)))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = _coder(model)
-        for rows in batches:
-            # a few rows at a time, as the parts of all ids take several times the memory of the texts
-            yield pa.array([x for at in range(0, len(rows), 100) for x in coder.decode(rows[at : at + 100])], pa.string())
 
-    return docs.withColumn(to, F.arrow_udf(apply, T.StringType())(F.col(ids)))
+def encode_and_check(docs: DataFrame, model: bytes, text: str = "text", to: str = "piece_ids", check: str = "restored") -> DataFrame:
+    """`docs` with the ids of each whole text, and whether they decode to that text.
+
+    Does the work of `encode` and `decode` in one pass, so a task needs one coder and not two.
+    """
+
+    def both(coder: PieceCoder, texts: pa.Array) -> pa.StructArray:
+        ids = _encoded(coder, texts)
+        same = pc.equal(_decoded(coder, ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("same", T.BooleanType())])
+    found = docs.withColumn(to, _with_coder(model, both, kind)(F.col(text)))
+    return found.withColumn(check, F.col(to)["same"]).withColumn(to, F.col(to)["ids"])

@@ -56,6 +56,10 @@ def test_piece_columns(docs, tokenizers):
     assert rows.columns == [*docs([]).columns, "piece_ids", "decoded"]
     assert sorted((r.doc_id, len(r.piece_ids) > 0, r.decoded) for r in rows.collect()) == [(1, False, ""), (2, True, "some text"), (2, True, "some text")]
     assert pieces.encode(docs([]), model).count() == 0
+    checked = pieces.encode_and_check(docs([(1, None), (2, "some text"), (3, "two\u2009 spaces")]), model)
+    assert checked.columns == [*docs([]).columns, "piece_ids", "restored"]
+    assert [(r.doc_id, r.restored) for r in checked.orderBy("doc_id").collect()] == [(1, True), (2, True), (3, True)]
+    assert checked.select("piece_ids").collect() == pieces.encode(checked, model).select("piece_ids").collect()
 
 
 @pytest.mark.parametrize("size", [0, 1, 59, 60, 1023, 1024, 1025, 9000])
