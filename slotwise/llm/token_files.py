@@ -13,6 +13,7 @@ leaves nothing behind.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -20,6 +21,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,8 +36,11 @@ ESCAPE_BITS = 20
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 REMEMBERED = 1_000_000
+#: Documents whose words are encoded together.
+TOGETHER = 4096
 #: Bits of ids up to the first one that is escaped.
 _BITS = np.frexp(np.arange((1 << ESCAPE_BITS) + 1))[1].astype(np.uint8)
+_PLAIN = re.compile(r"\S+").fullmatch
 _HEAD = np.dtype([("ids", "<u4"), ("docs", "<u4"), ("words", "<u4"), ("escapes", "<u4"), ("unnamed", "<u4")])
 
 
@@ -149,30 +154,60 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text as little-endian 32-bit integers."""
-        cut = [spaced_words(x) for x in texts]
-        firsts = self._encode([first for first, _ in cut])
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all whole texts, one after the other, and how many each has.
+
+        With `end_id`, every text is followed by it. Arrow cuts the texts, numbers their
+        distinct words and puts the ids together, so only distinct words are touched one by one.
+        """
+        words, sizes = self._words(texts)
+        starts = np.cumsum(sizes) - sizes
+        coded = words.dictionary_encode()
+        number = coded.indices.to_numpy()
+        # the first word of a text follows no space and has ids of its own
+        uses = np.bincount(number, minlength=len(coded.dictionary)) - np.bincount(number[starts], minlength=len(coded.dictionary))
+        after_space = uses > 0
+        distinct = coded.dictionary.filter(pa.array(after_space)).to_numpy(False).tolist()
         known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        self._learn(set().union(*(rest for _, rest in cut)).difference(known))
-        return [first + b"".join(map(known.__getitem__, rest)) for first, (_, rest) in zip(firsts, cut)]
-
-
-    def _learn(self, words: set[str]) -> None:
+        self._learn([w for w in distinct if w not in known])
+        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        table = pa.array([*map(known.__getitem__, distinct), *self._encode(words.take(pa.array(starts)).to_pylist()), end], pa.binary())
+        number = (np.cumsum(after_space) - 1)[number]
+        number[starts] = len(distinct) + np.arange(len(starts))
+        number = np.insert(number, starts + sizes, len(table) - 1)
+        parts = table.take(pa.array(number))
+        lengths = pc.binary_length(parts).to_numpy() // 4
+        ids = np.frombuffer(parts.buffers()[2] or b"", "<u4", int(lengths.sum()))
+        return ids, np.add.reduceat(lengths, starts + np.arange(len(starts))) if len(starts) else lengths
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts that `spaced_words` gives, and how many each text has."""
+        odd = pc.match_substring_regex(texts, r"[\s\v\x1c-\x1f\x{85}\p{Z}] ").to_numpy(False)
+        cut = pc.split_pattern(texts, " ")
+        if not odd.any():
+            return cut.flatten(), pc.list_value_length(cut).to_numpy().astype(np.int64)
+        rows = [(lambda first, rest: [first, *rest])(*spaced_words(x)) for x in texts.filter(pa.array(odd)).to_pylist()]
+        order = np.empty(len(texts), np.int64)
+        order[~odd], order[odd] = np.arange((~odd).sum()), (~odd).sum() + np.arange(odd.sum())
+        cut = pa.concat_arrays([cut.filter(pa.array(~odd)), pa.array(rows, cut.type)]).take(pa.array(order))
+        return cut.flatten(), pc.list_value_length(cut).to_numpy().astype(np.int64)
+
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of words that follow a space.
 
         Words free of white space are encoded many to a text, whose ids are then cut
         at the tokens that start with a space: there is one for each word.
         """
-        plain = [w for w in words if len(w.split(None, 1)) == 1 and w == w.strip()]
+        plain, rest = [], []
+        for word in words:
+            (plain if _PLAIN(word) else rest).append(word)
         texts = [" " + " ".join(plain[at : at + 100]) for at in range(0, len(plain), 100)]
         ids = np.frombuffer(b"".join(self._encode(texts)), "<u4")
         cuts = np.append(np.flatnonzero(self.spaced[ids]), len(ids)).tolist()
         raw = ids.tobytes()
         self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
-        rest = list(words.difference(plain))
         self.known.update(zip(rest, self._encode([" " + w for w in rest])))
 
 
@@ -191,29 +226,34 @@ def write(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
     ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
     ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, seq, doc_ids, ids, size, part = _tokenizer(tokenizer), 0, [], [], 0, None
+        coder, seq, part, waiting, size = _tokenizer(tokenizer), 0, None, [], 0
 
         def close() -> pa.RecordBatch:
-            sizes = np.array([len(x) // 4 for x in ids])
-            named = np.ma.array([x or 0 for x in doc_ids], mask=[x is None for x in doc_ids])
-            data = to_segment(named, sizes, np.frombuffer(b"".join(ids), "<u4"))
+            doc_ids, sizes, ids = (np.ma.concatenate(x) if isinstance(x[0], np.ma.MaskedArray) else np.concatenate(x) for x in zip(*waiting))
+            data = to_segment(doc_ids, sizes, ids)
             return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "seq": pa.array([seq], pa.int32()), "n_ids": [int(sizes.sum())], "data": pa.array([data], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, TOGETHER):
+                rows = batch.slice(at, TOGETHER)
                 part = rows["part"][0].as_py()
-                for doc_id, found in zip(rows["doc_id"].to_pylist(), coder.encode(rows["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(found + end)
-                    size += len(ids[-1]) // 4
+                ids, sizes = coder.encode(rows["text"], end_id)
+                named = np.ma.array(rows["doc_id"].fill_null(0).to_numpy(), mask=rows["doc_id"].is_null().to_numpy(False))
+                ends = np.cumsum(sizes)
+                # a segment ends with the document that fills it
+                begin = 0
+                while begin < len(sizes):
+                    done = int(ends[begin - 1]) if begin else 0
+                    end = min(int(np.searchsorted(ends, done + SEGMENT - size)) + 1, len(sizes))
+                    waiting.append((named[begin:end], sizes[begin:end], ids[done : int(ends[end - 1])]))
+                    size += int(ends[end - 1]) - done
+                    begin = end
                     if size >= SEGMENT:
                         yield close()
-                        seq, doc_ids, ids, size = seq + 1, [], [], 0
-        if ids:
+                        seq, waiting, size = seq + 1, [], 0
+        if waiting:
             yield close()
 
     return saved(ordered.mapInArrow(segments, "part int, seq int, n_ids bigint, data binary"), "token-ids")
