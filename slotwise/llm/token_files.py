@@ -37,7 +37,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 REMEMBERED = 1_000_000
 #: Documents whose words are encoded together.
-TOGETHER = 4096
+TOGETHER = 2048
 #: Bits of ids up to the first one that is escaped.
 _BITS = np.frexp(np.arange((1 << ESCAPE_BITS) + 1))[1].astype(np.uint8)
 _PLAIN = re.compile(r"\S+").fullmatch
