@@ -22,8 +22,9 @@ LAYER_TYPE = T.StructType(
 )
 LAYER_ARRAY_TYPE = T.ArrayType(LAYER_TYPE)
 # Nothing but one array without brackets inside.
-_ONE_ARRAY = r"^\s*\[[^\[\]]*\]\s*\z"
-_WRAPPED_TYPE = T.StructType([T.StructField("layers", LAYER_ARRAY_TYPE), T.StructField("end", T.BooleanType())])
+_ONE_ARRAY = r"^\s*\[[^\[\]]*+\]\s*\z"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INNER_LIST = r":\s*\[[^\[\]]*+\]"
 
 
 def parse_layers(c: Column | str) -> Column:
@@ -34,12 +35,10 @@ def parse_layers(c: Column | str) -> Column:
     is an array with anything but white space after it.
     """
     text = as_col(c)
-    # The parser stops where the array ends. Where other brackets could hide what
-    # follows it, the array is read as a field of an object that must end with ours.
-    whole = F.from_json(F.concat(F.lit('{"layers":'), text, F.lit(',"end":true}')), _WRAPPED_TYPE)
-    return F.when(text.rlike(_ONE_ARRAY), F.from_json(text, LAYER_ARRAY_TYPE)).when(
-        text.rlike(r"(?s)^\s*\[.*\]\s*\z") & whole["end"], whole["layers"]
-    )
+    # The parser stops where the array ends, so what follows it is ruled out first.
+    # Strings and inner lists may hold brackets of their own; they are left out of the look.
+    outline = F.regexp_replace(F.regexp_replace(text, _STRING, ""), _INNER_LIST, "")
+    return F.when(text.rlike(_ONE_ARRAY) | outline.rlike(_ONE_ARRAY), F.from_json(text, LAYER_ARRAY_TYPE))
 
 
 def layer_max_cover(layers: Column | str) -> Column:
