@@ -8,7 +8,7 @@ import pytest
 from slotwise.llm.components import components
 from slotwise.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from slotwise.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from slotwise.llm.vector_duplicates import vector_duplicates
+from slotwise.llm.vector_duplicates import _blocks, vector_duplicates
 
 
 def smallest_reachable(ids, linked):
@@ -80,6 +80,32 @@ def test_vector_duplicates_match_brute_force(spark):
     assert got == {i: (sum(i in p for p in linked), want[i], want[i] == i) for i, _ in rows}
 
 
+def test_vector_links_count_at_both_ends_and_for_every_length(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for length, groups, size in ((12, 400, 8), (7, 60, 5), (3, 1, 2)):
+        base = rng.standard_normal((groups, length))
+        spread = rng.uniform(0.05, 0.35, groups)
+        rows += [(len(rows) + i, (base[i % groups] + spread[i % groups] * rng.standard_normal(length)).tolist()) for i in range(groups * size)]
+    rows += [(9000, [1.0]), (9001, [2.0]), (9002, [-1.0])]
+    want = {}
+    for length in {len(v) for _, v in rows}:
+        ids = [i for i, v in rows if len(v) == length]
+        x = np.array([v for _, v in rows if len(v) == length])
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        near = x @ x.T >= 0.9
+        least = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(np.triu(near, 1)))])
+        want |= {i: (int(n) - 1, least[i]) for i, n in zip(ids, near.sum(1))}
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), recall=1.0).collect()}
+    assert got == want
+
+
+def test_large_cells_are_spread_over_blocks():
+    first, spread = _blocks(np.array([0, 5000, 3000, 3000, 20_000, 0, 1, 8192]))
+    assert spread.tolist() == [0, 1, 1, 1, 3, 0, 1, 1]
+    assert first[[1, 2, 3, 4, 6, 7]].tolist() == [0, 0, 1, 2, 5, 6]
+
+
 def test_empty_tables(spark, docs):
     assert exact_duplicates(docs([])).count() == near_duplicates(docs([])).count() == 0
     assert vector_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
