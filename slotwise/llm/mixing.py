@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import saved
@@ -80,19 +80,23 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST, s
     equally often, except that the last round takes only some of them, up to its target.
     Sort by `place` within `shard` to read the mix in its shuffled order. Documents
     without words come along with their block. An empty table gives an empty mix. Other columns
-    stay as they are; columns named `shard` or `place` are replaced. Only sums per source
-    reach the driver; the number of sources must be moderate.
+    stay as they are, whatever their names; columns named `shard` or `place` are replaced.
+    `doc_id` should be unique: rows that share one are taken or left together in the last
+    round. Rows without a `doc_id` are never taken singly, only with their whole block. Only
+    sums per source reach the driver; the number of sources must be moderate.
     """
     docs = docs.drop("shard", "place")
+    # the whole row in one column, so that no name of the caller's meets one used here
+    whole = docs.select("doc_id", "source", F.struct(*(docs[x] for x in docs.columns)).alias("_row"))
     plan, sized, draws = _plan(docs, weights, most, seed, block_words, shard_blocks)
     fitting = _fitting(sized, draws, seed)
     # what a source takes of single documents goes where its partly taken block does
     last = fitting.select("_source", "_block").distinct().join(draws.where("_room is not null").drop("_block"), "_source")
-    rows = _dealt(docs, plan, seed).join(draws.where("_room is null").unionByName(last), ["_source", "_block"])
+    rows = _dealt(whole, plan, seed).join(draws.where("_room is null").unionByName(last), ["_source", "_block"])
     part = rows.where("_room is not null").join(fitting.select("doc_id"), "doc_id", "left_semi")
     # the copy's number is part of the hash, so repeats of a document lie apart
     place = F.xxhash64(F.lit(seed), "doc_id", "_copy")
-    return rows.where("_room is null").unionByName(part).select(*docs.columns, "shard", place.alias("place"))
+    return rows.where("_room is null").unionByName(part).select("_row.*", "shard", place.alias("place"))
 
 
 def taken_words(docs: DataFrame, **options) -> DataFrame:
@@ -115,6 +119,21 @@ def _dealt(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     return rows.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_blocks")).cast("int")).drop("_name", "_blocks")
 
 
+def _before(rows: DataFrame, turn: Column, value: Column) -> DataFrame:
+    """`rows` with `before`: the sum of `value` over the rows of their source that come earlier by `turn`.
+
+    `turn` is a hash. Its upper bits cut each source into up to 1024 ranges, which are summed
+    first, so the rows of a large source never meet in one task.
+    """
+    rows = rows.withColumn("_turn", turn).withColumn("_range", F.shiftright("_turn", 54)).withColumn("_value", value)
+    ranges = rows.groupBy("_source", "_range").agg(F.sum("_value").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("_source").orderBy("_range")) - F.col("n")
+    ranges = ranges.select("_source", "_range", earlier.alias("_earlier"))
+    inside = Window.partitionBy("_source", "_range").orderBy("_turn", "_block", "_copy").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("_earlier") + F.sum("_value").over(inside) - F.col("_value")
+    return rows.join(ranges, ["_source", "_range"]).withColumn("before", before).drop("_turn", "_range", "_value", "_earlier")
+
+
 def _plan(docs: DataFrame, weights: Sequence[float], most: int, seed: int, block_words: int, shard_blocks: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A row for each source, for each document (with its size), and for each drawn block."""
     spark = docs.sparkSession
@@ -131,15 +150,16 @@ def _plan(docs: DataFrame, weights: Sequence[float], most: int, seed: int, block
 
     # whole rounds take every block; the last one takes blocks in random order up to the target
     blocks = sized.groupBy("_source", "_block").agg(F.sum("size").alias("words")).join(F.broadcast(plan), "_source")
-    before = F.sum("words").over(Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 1), "_block"), "_block")) - F.col("words")
+    blocks = _before(blocks.withColumn("_copy", F.lit(0)), F.xxhash64(F.lit(seed + 1), "_block"), F.col("words"))
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
-    blocks = blocks.withColumn("rounds", rounds).withColumn("room", F.col("target") - F.col("rounds") * F.col("source_size") - before)
+    blocks = blocks.withColumn("rounds", rounds).withColumn("room", F.col("target") - F.col("rounds") * F.col("source_size") - F.col("before"))
     copies = F.expr("sequence(1, rounds + int(room > 0 and source_size > 0))")
     blocks = blocks.withColumn("_copy", F.explode(F.when(F.expr("rounds + int(room > 0 and source_size > 0) > 0"), copies)))
     # the words that this copy of the block may take; null: all
     room = F.when((F.col("_copy") > F.col("rounds")) & (F.col("room") < F.col("words")), F.col("room"))
-    order = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed + 2), "_block", "_copy"), "_block", "_copy")
-    draws = saved(blocks.select("_source", "_block", "_copy", room.alias("_room"), (F.row_number().over(order) - 1).alias("_nth")), "draws")
+    blocks = blocks.select("_source", "_block", "_copy", room.alias("_room"))
+    blocks = _before(blocks, F.xxhash64(F.lit(seed + 2), "_block", "_copy"), F.lit(1))
+    draws = saved(blocks.withColumn("_nth", F.col("before").cast("int")).drop("before"), "draws")
 
     counts = {r["_source"]: r["n"] for r in draws.groupBy("_source").agg(F.count("*").alias("n")).collect()}
     quotas = [counts.get(i, 0) for i in range(len(sources))]

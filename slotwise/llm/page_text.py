@@ -5,7 +5,8 @@ alternatives over their markup: elements in order, each of which may be optional
 repeated, and slots for text. It is inferred by aligning page after page: where a page and
 the wrapper differ, what only one of them has becomes optional, and neighbours alike
 become one repeated group. Wrappers of parts of a host's pages are aligned with each other
-in the same way, so a host of any size is spread over all tasks.
+in the same way, first in many groups and then those of the groups, so a host of any size is
+spread over all tasks.
 
 A wrapper knows how much text each slot holds and whether it changes from page to page.
 That tells the region of the article from the template around it.
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.common import saved
+from slotwise.llm.common import part_of, saved
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -41,6 +42,11 @@ ASIDE_WORDS = frozenset(
 )
 #: Words that say nothing about the content, so "ad-box" is an advert, but "related-work" may be a chapter.
 PLAIN_WORDS = frozenset("area bar block bottom box buttons container group inner left links list items posts right section top wrap wrapper".split())
+#: Words of reader comments, and of adverts. They tell what an element is if its name ends, or for adverts begins, with one.
+COMMENT_WORDS = frozenset("comment comments commentlist disqus replies respond".split())
+ADVERT_WORDS = frozenset("ad ads adsbygoogle adslot advert advertisement adverts promo promoted sponsor sponsored".split())
+#: First words of names that tell what an element has or allows, not what it is, as in "has-comments".
+STATE_WORDS = frozenset("after allow before close closed disable disabled enable enabled has hide is no not open show with without".split())
 #: Ends of the labels of elements that are beside the article by their whole name, or may be by a part of it.
 BESIDE, UNSURE = "!", "~"
 #: Elements of running text.
@@ -54,17 +60,18 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _CLASS = re.compile(r"\bclass\s*=\s*[\"']?\s*([\w-]+)", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: A text slot that is the same at least so many times belongs to the template.
+#: A text slot that is the same at least so many times belongs to the template; fewer don't show that it is one.
 SAME_PAGES = 3
 
 
 @lru_cache(1 << 14)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """The label of an opening tag with its mark, and whether it can't have the article."""
-    names = [{w.lower() for w in _WORDS.findall(x)} for m in _MARKS.findall(attributes) for x in m.strip("\"'").split()]
+    named = [(kind.lower(), [w.lower() for w in _WORDS.findall(x)]) for kind, m in _MARKS.findall(attributes) for x in m.strip("\"'").split()]
+    names = [set(words) for _, words in named]
     marked = [x for x in names if not x.isdisjoint(ASIDE_WORDS)]
     name = _CLASS.search(attributes)
     label = f"{tag}.{re.sub(r'[0-9]+', '0', name[1])}" if name else tag
@@ -73,8 +80,13 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
     if tag in ("html", "body", "article", "main"):
         return label, False
     if any(x <= ASIDE_WORDS | PLAIN_WORDS for x in marked):
-        return label + BESIDE, any(x & {"comment", "comments", "disqus", "replies", "respond"} for x in marked)
+        return label + BESIDE, any(x & COMMENT_WORDS for x in marked)
     # a heading's or section's id is often made of its title
+    telling = [x for kind, x in named if x and x[0] not in STATE_WORDS and (kind == "class" or tag not in TEXT and tag != "section")]
+    if any(x[-1] in COMMENT_WORDS or x[0] == "disqus" for x in telling):
+        return label + BESIDE, True
+    if any(x[0] in ADVERT_WORDS or x[-1] in ADVERT_WORDS for x in telling):
+        return label + BESIDE, False
     return label + UNSURE * (tag == "form" or bool(marked) and tag not in TEXT and tag != "section"), False
 
 
@@ -300,7 +312,10 @@ def wrappers(pages: DataFrame) -> DataFrame:
         found = merged((host, json.loads(x)) for host, x in sorted(zip(part["host"], part["wrapper"])))
         return pd.DataFrame({"host": list(found), "wrapper": [json.dumps(x) for x in found.values()]})
 
-    return pages.select("host", "html").mapInPandas(infer, "host string, wrapper string").groupBy("host").applyInPandas(combine, "host string, wrapper string")
+    kind = "host string, wrapper string"
+    parts = pages.select("host", "html").mapInPandas(infer, kind)
+    # a host's wrappers meet in one task only after they were merged in parts
+    return parts.groupBy("host", part_of("wrapper")).applyInPandas(combine, kind).groupBy("host").applyInPandas(combine, kind)
 
 
 def page_text(pages: DataFrame) -> DataFrame:
@@ -308,7 +323,8 @@ def page_text(pages: DataFrame) -> DataFrame:
 
     Text is what the article has outside menus, site headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and comments. An element that is named like one of these
-    but has the article counts as part of it. A block's white space is one space, and
+    but has the article counts as part of it. Text counts as a host's template if it is the same in at
+    least three places, so on hosts with one or two pages only elements and names tell it apart. A block's white space is one space, and
     blocks are joined by a line feed. Null or empty pages have an empty text. Pages whose
     `url` is null or names no host share a wrapper. Repeated rows are returned each; other
     columns are ignored.

@@ -33,6 +33,8 @@ TOLD = "Story {0} of the day, told at length {0}.\nIt ends {0} with a second par
     ("<form action=x><nav>Menu</nav><div class=body>" + STORY + "</div></form>", TOLD),
     ("<div class=widget><div>" + STORY + "</div></div>", TOLD),
     ("<article>" + STORY + "<section id=related-work><h2 id=social-impact>Impact</h2><p>More {0}</p></section><div class=ad>Buy {0}</div></article>", TOLD + "\nImpact\nMore {0}"),
+    ("<article>" + STORY + "<div class=ad-slot-1>Buy {0}</div><div id=disqus_thread><p>Nice {0}</p></div><div class=userComments><p>Bad {0}</p></div></article>", TOLD),
+    ("<div class='post has-comments with-ads'>" + STORY + "<h2 id=code-comments>Comments {0}</h2><p>In code {0}</p></div>", TOLD + "\nComments {0}\nIn code {0}"),
 ])
 def test_marked_elements_may_hold_the_article(page, want):
     assert texts_of(page) == [want.format(i) for i in range(10, 16)]
@@ -158,6 +160,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["_source", "_block", "_copy", "_room", "_row", "_nth", "before", "size", "words"]
+    rows = [(i, "w " * 30, "ab"[i % 2], *range(i, i + len(names))) for i in range(300)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mix(docs, block_words=500)
+    assert mixed.columns == [*docs.columns, "shard", "place"]
+    found = mixed.collect()
+    assert found and all(tuple(r)[3:-2] == tuple(range(r.doc_id, r.doc_id + len(names))) for r in found)
+
+
 def test_a_long_document_leaves_its_room_to_other_blocks(spark):
     # the long document rarely fits, whichever block is the last one drawn
     rows = [(s * 10_000 + i, "w " * (4000 if i == 0 else 1 + i % 9), f"s{s:02}") for s in range(12) for i in range(1600)]
