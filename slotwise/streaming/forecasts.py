@@ -10,9 +10,11 @@ stream (``foreachBatch``) or from a scheduled refresh:
 2. Append the new usable records to the record store and the unusable ones to
    the rejects store. A replayed batch finds its own rows already stored and
    appends nothing, so a restart neither loses nor repeats a record.
-3. Recompute the summary for every day the new records touch, from all
-   stored records overlapping those days, and replace those day partitions of
-   the summary (dynamic partition overwrite). Late records of any age and
+3. Keep what the summary needs of the new records by the days they are valid on, in
+   partitions of the batch's own, which a replay replaces.
+4. Recompute the summary for every day the new records touch, from the files of those
+   days alone, and replace those day partitions of the summary (dynamic
+   partition overwrite). Late records of any age and
    records issued after the hours they cover take part like any other.
 """
 
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.plans import ingest, summary
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import RAW_FORECAST_SCHEMA
-from slotwise.streaming.feed import exists, read_feed
+from slotwise.streaming.feed import exists, in_few_files, part_sizes, read_feed
 
 SUMMARY_COLUMNS = [
     "stationId",
@@ -38,6 +40,7 @@ SUMMARY_COLUMNS = [
     "Maximum_cloud_coverage",
     "Average_cloud_base_height",
 ]
+DAY_COLUMNS = ["seq", "stationId", "issue_time", "valid_from", "valid_to", "wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"]
 REJECT_COLUMNS = ["seq", "stationId", "issueTime", "forecastValidFrom", "forecastValidTo", "reason"]
 
 
@@ -45,7 +48,8 @@ REJECT_COLUMNS = ["seq", "stationId", "issueTime", "forecastValidFrom", "forecas
 class ForecastStore:
     """Where the record store, the rejects, the summary and the marks live.
 
-    Records and rejects are partitioned by ``seq // seq_bucket``.
+    Records and rejects are partitioned by ``seq // seq_bucket``. ``days`` holds the records
+    once more, narrow and by each day they are valid on.
     """
 
     root: str
@@ -59,6 +63,10 @@ class ForecastStore:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def days(self) -> str:
+        return f"{self.root}/records_by_day"
+
     @property
     def summary(self) -> str:
         return f"{self.root}/hourly_summary"
@@ -111,12 +119,13 @@ def take(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: str) ->
         }
     )
     # one value per bucket the batch touches, bounded by the batch size
-    buckets = [r["seq_bucket"] for r in typed.select("seq_bucket").distinct().collect()]
-    if not buckets:
+    sizes = part_sizes(typed, "seq_bucket")
+    if not sizes:
         return None
+    buckets = [*sizes]
     taken = _taken_seqs(spark, store, buckets)
     fresh = typed if taken is None else typed.join(taken, "seq", "left_anti")
-    fresh = fresh.withColumn("batch", F.lit(tag)).checkpoint(eager=True)
+    fresh = in_few_files(fresh.withColumn("batch", F.lit(tag)), "seq_bucket", "seq", max(sizes.values())).checkpoint(eager=True)
     fresh.where(F.col("reason").isNull()).select(*ingest.RECORD_COLUMNS, "batch", "seq_bucket").write.mode(
         "append"
     ).partitionBy("seq_bucket").parquet(store.records)
@@ -140,33 +149,32 @@ def touched_days(records: DataFrame) -> list[dt.date]:
     return sorted(r["d"] for r in days.collect())
 
 
-def day_ranges(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive days merged into inclusive (first, last) ranges."""
-    ranges: list[tuple[dt.date, dt.date]] = []
-    for d in days:
-        if ranges and d == ranges[-1][1] + dt.timedelta(days=1):
-            ranges[-1] = (ranges[-1][0], d)
-        else:
-            ranges.append((d, d))
-    return ranges
+def keep_by_day(spark: SparkSession, store: ForecastStore, records: DataFrame, tag: str) -> None:
+    """Store the records of the batch ``tag`` under each day that they are valid on."""
+    # a store that has no days yet gets them for all of its records
+    rows = records.withColumn("batch", F.lit(tag)) if exists(spark, store.days) else spark.read.parquet(store.records)
+    rows = summary.with_layer_stats(rows).select(*DAY_COLUMNS, "batch")
+    rows = rows.withColumn("day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))))
+    sizes = part_sizes(rows, "day")
+    if sizes:
+        (
+            in_few_files(rows, "day", "seq", max(sizes.values()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch")
+            .parquet(store.days)
+        )
 
 
 def refresh_days(spark: SparkSession, store: ForecastStore, days: list[dt.date]) -> None:
     """Recompute the per-station summary of ``days`` and replace those partitions.
 
-    Only records overlapping the days are read; the overlap test is a few
-    range conditions on the validity bounds, which Parquet statistics use to
-    skip row groups.
+    Only the files of those days are listed and read. A record that is valid on
+    several of them is met once for each, which doesn't change who wins an hour.
     """
     if not days:
         return
-    overlap = None
-    for first, last in day_ranges(days):
-        start = F.lit(dt.datetime.combine(first, dt.time()))
-        end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
-        cond = (F.col("valid_from") < end) & (F.col("valid_to") >= start)
-        overlap = cond if overlap is None else overlap | cond
-    records = read_records(spark, store).where(overlap)
+    records = spark.read.option("basePath", store.days).parquet(*[f"{store.days}/day={d.isoformat()}" for d in days]).select(*DAY_COLUMNS)
     rows = summary.summary(records, summary.STATION_KEYS).withColumn("day", F.substring("Hour", 1, 10))
     rows = rows.where(F.col("day").isin([d.isoformat() for d in days]))
     # one file per day: a day holds at most one row per station hour
@@ -183,7 +191,10 @@ def apply_rows(spark: SparkSession, raw: DataFrame, store: ForecastStore, tag: s
     """Take a batch of feed rows into the stores and, optionally, the summary."""
     use_utc(spark)
     new_records = take(spark, raw, store, tag)
-    if with_summary and new_records is not None:
+    if new_records is None:
+        return
+    keep_by_day(spark, store, new_records, tag)
+    if with_summary:
         refresh_days(spark, store, touched_days(new_records))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.plans import ingest
 from slotwise.session import use_utc
 from slotwise.sources import RAW_FORECAST_SCHEMA
-from slotwise.streaming.feed import exists, read_feed
+from slotwise.streaming.feed import exists, in_few_files, part_sizes, read_feed
 
 
 def _write_parts(df: DataFrame, path: str, part: str) -> None:
@@ -26,23 +26,24 @@ def _write_parts(df: DataFrame, path: str, part: str) -> None:
 def count_arrivals(rows: DataFrame, path: str) -> None:
     """Take a batch of feed rows into the arrivals at ``path``.
 
-    What arrived is stored by hour of ``receivedAt``, and only the hours that the
-    batch touches are counted again.
+    What arrived is stored by day of ``receivedAt``, and only the days that the
+    batch touches are counted again. Rows without that time don't count.
     """
     spark = rows.sparkSession
     hour = F.date_format("receivedAt", "yyyy-MM-dd-HH").alias("hour")
-    rows.select("stationId", "seq", hour).distinct().repartition("hour", "seq").write.mode("append").partitionBy("hour").parquet(f"{path}/seqs")
-    # bounded by the hours of the calendar that a batch spans
-    hours = [r["hour"] for r in rows.select(hour).distinct().collect()]
-    if hours:
-        stored = spark.read.schema("stationId string, seq bigint, hour string").parquet(f"{path}/seqs").where(F.col("hour").isin(hours))
-        counts = stored.groupBy("hour", "stationId").agg(F.count_distinct("seq").alias("records"))
-        _write_parts(counts, f"{path}/counts", "hour")
+    arrived = rows.select("stationId", "seq", hour).where("hour is not null").distinct().withColumn("day", F.substring("hour", 1, 10))
+    # bounded by the days of the calendar that a batch spans
+    days = part_sizes(arrived, "day")
+    if days:
+        in_few_files(arrived, "day", "seq", max(days.values())).write.mode("append").partitionBy("day").parquet(f"{path}/seqs")
+        stored = spark.read.schema("stationId string, seq bigint, hour string, day string").parquet(f"{path}/seqs").where(F.col("day").isin([*days]))
+        counts = stored.groupBy("day", "hour", "stationId").agg(F.count_distinct("seq").alias("records"))
+        _write_parts(counts.repartition("day"), f"{path}/counts", "day")
 
 
 def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     """Distinct seq that arrived per station and hour: stationId, window_start, records."""
-    counts = spark.read.schema("stationId string, records bigint, hour string").parquet(f"{path}/counts")
+    counts = spark.read.schema("hour string, stationId string, records bigint, day string").parquet(f"{path}/counts")
     return counts.select("stationId", F.to_timestamp("hour", "yyyy-MM-dd-HH").alias("window_start"), "records")
 
 

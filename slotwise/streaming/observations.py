@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.plans import observations
 from slotwise.session import use_utc
 from slotwise.sources import OBSERVATION_SCHEMA
-from slotwise.streaming.feed import read_feed
+from slotwise.streaming.feed import in_few_files, part_sizes, read_feed
 
 
 @dataclasses.dataclass(frozen=True)
@@ -42,11 +42,11 @@ def read_final(spark: SparkSession, store: ObservationStore) -> DataFrame:
 def apply_reports(spark: SparkSession, raw: DataFrame, store: ObservationStore) -> None:
     use_utc(spark)
     reports = observations.typed_reports(raw).withColumn("obs_date", F.to_date("obs_hour"))
-    reports.write.mode("append").partitionBy("obs_date").parquet(store.reports)
-    days = [r["obs_date"] for r in reports.select("obs_date").distinct().collect()]
+    days = part_sizes(reports, "obs_date")
     if not days:
         return
-    stored = spark.read.parquet(store.reports).where(F.col("obs_date").isin(days))
+    in_few_files(reports, "obs_date", "obs_hour", max(days.values())).write.mode("append").partitionBy("obs_date").parquet(store.reports)
+    stored = spark.read.parquet(store.reports).where(F.col("obs_date").isin([*days]))
     final = observations.final_reports(stored).withColumn("obs_date", F.to_date("obs_hour"))
     # one file per date: a date holds at most one report per station hour
     (

@@ -54,6 +54,36 @@ def test_replayed_batch_changes_nothing_and_late_rows_revise(spark):
     assert rows_of(fstream.read_summary(spark, store)) == expected_summary(spark, first + later)
 
 
+def files_of(spark, path):
+    return {r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).distinct().collect()}
+
+
+def test_a_batch_leaves_one_file_per_day_and_no_other_day_is_read(spark, monkeypatch):
+    store = fstream.ForecastStore(fresh_dir(spark, "few-files"))
+    on = lambda day, seqs: [forecast(i, start=f"2024-01-0{day}T01:00:00Z", end=f"2024-01-0{day}T05:00:00Z") for i in seqs]
+    fstream.apply_rows(spark, raw_frame(spark, on(1, range(40)) + on(2, range(40, 80))).repartition(8), store, "b0", with_summary=True)
+    before = files_of(spark, store.days)
+    assert len(before) == 2 and len(files_of(spark, store.records)) == 1
+    read = []
+    stats = summary.summary
+    monkeypatch.setattr(summary, "summary", lambda records, keys: read.extend(records.inputFiles()) or stats(records, keys))
+    later = on(2, range(80, 120))
+    fstream.apply_rows(spark, raw_frame(spark, later).repartition(8), store, "b1", with_summary=True)
+    assert before < files_of(spark, store.days) and len(files_of(spark, store.days)) == 3
+    assert len(read) == 2 and all("day=2024-01-02" in f for f in read)
+
+
+def test_a_store_without_days_gets_them_for_all_records(spark, monkeypatch):
+    store = fstream.ForecastStore(fresh_dir(spark, "older-store"))
+    first, second = [forecast(1, speed="5.0", end="2024-01-01T06:00:00Z")], [forecast(2, issue="2024-01-01T00:50:00Z", speed="7.0")]
+    with monkeypatch.context() as patch:
+        patch.setattr(fstream, "keep_by_day", lambda *_: None)
+        fstream.apply_rows(spark, raw_frame(spark, first), store, "b0", with_summary=False)
+    for _ in range(2):  # the second time is a replay
+        fstream.apply_rows(spark, raw_frame(spark, second), store, "b1", with_summary=True)
+    assert rows_of(fstream.read_summary(spark, store)) == expected_summary(spark, first + second)
+
+
 def test_refresh_takes_rows_above_the_mark_once(spark):
     store = fstream.ForecastStore(fresh_dir(spark, "refresh-test"))
     rows = [forecast(i, issue=f"2024-01-01T00:{10 + i}:00Z", speed=f"{i}.0") for i in range(1, 7)]
