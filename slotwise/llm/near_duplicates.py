@@ -8,25 +8,24 @@
    by one of them.
 3. *Stars.* In every bucket one document, the hub, is compared with the others, rather
    than all with each other. The hub is the one that shares most buckets, which in a group
-   of edited copies is the text they stem from. What isn't linked with the hub gets
-   hubs of its own, until nothing is left to compare.
+   of edited copies is the text they stem from.
 4. *Check.* A link holds only if the full shingle sets are similar enough.
 
-Of the documents that a hub was compared with, one that is linked with it and one that
-isn't may still be similar to each other. Then they differ from the hub in some of the same
-shingles: in at least as many as the unlinked one lacks for a link with the hub. So only
-those two are compared that share one of its rarest edits, and no link within a bucket is missed.
+Documents that are linked with their hub are connected already. Each of the others may still be
+similar to any document that was compared with the same hub. How far two such
+documents are apart follows from their edits, the shingles in which each differs from
+the hub. So no further texts are read for it, and no link within a bucket is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.common import part_of, saved
@@ -34,6 +33,8 @@ from slotwise.llm.components import components
 
 #: At a similarity of 0.8 a pair shares a band with probability 1 - (1 - 0.8**6)**48, all but 5 in 10 million.
 BANDS, ROWS = 48, 6
+#: Shingles or edits of one hub's documents that a task compares at once. Larger groups are dealt over more tasks.
+BLOCK = 500_000
 _SEED = 20240229
 
 
@@ -99,7 +100,7 @@ def sketch(hashes: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarr
     return _mixed(band).view(np.int64)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, block: int = BLOCK) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles, component_id, kept.
 
     Two documents are linked if their sets of `words`-word shingles share at least
@@ -128,83 +129,141 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     first = parts.groupBy("same").agg(F.min("first_id").alias("first_id"))
 
     rows_ = found.where("same is not null").join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    rows_ = rows_.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id"))
+    rows_ = rows_.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
     shared = rows_.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(rows_.join(shared, "bucket"), "buckets")
-    weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
-    shared = shared.select("bucket", "id").join(weights, "id")
 
-    groups = components(_links(shared, _sets(docs, weights, words), percent))
+    groups = components(_links(docs, _stars(shared), words, percent, block))
     first = first.join(groups, first["first_id"] == groups["node"], "left").select("same", F.coalesce("component", "first_id").alias("component_id"))
     members = members.join(parts.select("same", "part").join(first, "same"), ["same", "part"], "left")
     members = members.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return members.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The full shingle sets of the documents that share a bucket."""
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stars(shared: DataFrame) -> DataFrame:
+    """Pairs of a hub `a` and a document `b` of `size` shingles that share a bucket."""
+    weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(weights, "id").groupBy("bucket").agg(F.max(F.struct("weight", "id")).alias("hub"))
+    stars = shared.join(hubs.select("bucket", F.col("hub.id").alias("a")), "bucket").where("a != id")
+    return saved(stars.groupBy("a", F.col("id").alias("b")).agg(F.max("size").alias("size")), "stars")
+
+
+def _links(docs: DataFrame, stars: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Links (a, b) that connect all documents which similar pairs of a star connect."""
+    parts = stars.groupBy("a").agg(F.ceil(F.sum("size") / block).cast("int").alias("parts"))
+    members = stars.join(parts, "a").select(F.col("b").alias("doc_id"), "a", "parts", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
+    hubs = parts.select(F.col("a").alias("doc_id"), "a", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    texts = members.unionByName(hubs).join(docs, "doc_id").withColumn("is_member", F.col("doc_id") != F.col("a"))
+    texts = texts.repartition("a", "part").sortWithinPartitions("a", "part", "is_member")
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links of the stars in one part, and the edits of the documents of all others."""
+        star, hub, near = None, None, _Near(percent)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                yield pd.DataFrame({"id": part["doc_id"], "shingles": [shingle_hashes(x, words).view(np.int64) for x in part["text"]]})
-
-    texts = docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return saved(texts.mapInPandas(hashed, "id bigint, shingles array<bigint>"), "shingles")
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all documents which similar pairs in a bucket connect.
-
-    `members` has bucket, id and weight.
+            rows = []
+            for doc_id, a, parts, part, text, is_member in batch.itertuples(index=False):
+                if star != (a, part):
+                    rows += near.links()
+                    star, hub, near = (a, part), shingle_hashes(text, words), _Near(percent)
+                if not is_member:
+                    continue
+                found = shingle_hashes(text, words)
+                edits = np.setxor1d(hub, found, assume_unique=True).view(np.int64)
+                linked = similar(len(hub), len(found), len(edits), percent)
+                if parts > 1:
+                    rows.append((a, doc_id, linked, len(found), edits))
+                    continue
+                near.add(doc_id, len(found), edits, linked)
+                if linked:
+                    rows.append((a, doc_id, True, None, None))
+            yield _link_rows(rows)
+        yield _link_rows(near.links())
+
+    found = saved(texts.select("doc_id", "a", "parts", "part", "text", "is_member").mapInPandas(compared, _LINK), "compared")
+    return found.where("linked").select("a", "b").unionByName(_links_over_parts(found.where("edits is not null"), percent, block))
+
+
+def _links_over_parts(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links (a, b) between documents of large stars of which at least one isn't linked with the hub.
+
+    The documents of a star are dealt into rows, and those without a link also into columns. Each
+    cell compares its column with its row, so that the few without a link travel, not the many with one.
     """
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Whether pairs (a, b) are linked or how many shingles in common they lack for it, and their edits.
-
-        Edits are the shingles that only one of both has.
-
-        Two documents with a similar one in common are at most twice as far apart as linked
-        ones, so pairs beyond that are left out.
-        """
-        left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-        both, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
-        rows = pairs.join(left, "a").join(right, "b").withColumn("both", both).withColumn("all", total - F.col("both"))
-        edits = F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
-        rows = rows.where(100 * F.col("both") >= (2 * percent - 100) * F.col("all"))
-        lack = F.ceil(percent * total / (100 + percent)).cast("int") - F.col("both")
-        return rows.select("a", "b", (100 * F.col("both") >= percent * F.col("all")).alias("linked"), lack.alias("lack"), edits.alias("edits"))
-
-    stars, hubs = [], 1
-    while True:
-        full = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        members = saved(members.join(full.select("bucket"), "bucket"), "open-buckets")
-        if stars and members.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("id"), F.lit(hubs)).alias("slot")
-        hub = members.groupBy("bucket", slot).agg(F.max(F.struct("weight", "id")).alias("hub")).select("bucket", F.col("hub.id").alias("a"))
-        star = members.select("bucket", F.col("id").alias("b")).join(hub, "bucket").where("a != b")
-        near = saved(compared(star.select("a", "b").distinct()), "compared")
-        stars.append(near)
-        # hubs and what is linked with them are done with
-        done = star.join(near.where("linked").select("a", "b"), ["a", "b"]).select("bucket", F.col("b").alias("id"))
-        members = members.join(hub.select("bucket", F.col("a").alias("id")).unionByName(done), ["bucket", "id"], "left_anti")
-        hubs *= 4
-
-    near = reduce(DataFrame.unionByName, stars)
-    links = near.where("linked").select("a", "b")
-    groups = components(links).select(F.col("node").alias("b"), F.col("component").alias("group"))
-    edits = near.join(groups, "b", "left").withColumn("group", F.coalesce("group", "b")).withColumn("last", F.size("edits") - F.col("lack") + 1)
-    edits = edits.select("a", "b", "group", "linked", "last", F.explode("edits").alias("edit"))
-    linked = edits.where("linked").select("a", "edit", F.col("b").alias("x"), F.col("group").alias("x_group"))
-    # of n edits at least `lack` are shared, so one of the rarest n - lack + 1 is
-    common = linked.groupBy("a", "edit").agg(F.count("*").alias("n"))
-    rare = edits.where("not linked").join(common, ["a", "edit"], "left")
-    rare = rare.withColumn("nth", F.row_number().over(Window.partitionBy("a", "b").orderBy(F.coalesce("n", F.lit(0)), "edit")))
-    pairs = rare.where("nth <= last and n > 0").join(linked, ["a", "edit"]).where("group != x_group")
-    border = compared(pairs.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct())
-    return links.unionByName(saved(border.where("linked").select("a", "b"), "border-links"))
+    length = F.size("edits") + 1
+    cuts = members.groupBy("a").agg(
+        F.ceil(F.sum(length) / block).cast("int").alias("n_rows"),
+        F.ceil(F.sum(F.when(~F.col("linked"), length)) / block).cast("int").alias("n_columns"),
+    )
+    place = lambda n: F.pmod(F.xxhash64("b"), n).cast("int")
+    rows = members.join(cuts.where("n_columns > 0"), "a").withColumn("own_row", place("n_rows")).withColumn("own_column", place("n_columns"))
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    along = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda i: cell(F.col("own_row"), i))
+    down = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), lambda i: cell(i, F.col("own_column")))
+    rows = rows.withColumn("cell", F.explode(F.when(F.col("linked"), along).otherwise(F.array_union(along, down))))
+    rows = rows.select("a", "cell.row", "cell.column", "b", "size", "edits", "linked", (F.col("own_column") == F.col("cell.column")).alias("asks"))
+    rows = rows.repartition("a", "row", "column").sortWithinPartitions("a", "row", "column")
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, near = None, _Near(percent)
+        for batch in batches:
+            found = []
+            for a, row, column, b, size, edits, linked, asks in batch.itertuples(index=False):
+                if cell != (a, row, column):
+                    found += near.links()
+                    cell, near = (a, row, column), _Near(percent)
+                near.add(b, size, edits, linked, asks)
+            yield _link_rows(found)
+        yield _link_rows(near.links())
+
+    return saved(rows.mapInPandas(compared, _LINK).select("a", "b"), "links-over-parts")
+
+
+_LINK = "a bigint, b bigint, linked boolean, size bigint, edits array<bigint>"
+
+
+def _link_rows(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["a", "b", "linked", "size", "edits"]).astype({"size": "Int64"})
+
+
+def similar(size: int | np.ndarray, other: int | np.ndarray, edits: int | np.ndarray, percent: int) -> bool | np.ndarray:
+    """Whether sets of these sizes that differ in `edits` elements share `percent` % of their union."""
+    return 100 * (size + other - edits) >= percent * (size + other + edits)
+
+
+class _Near:
+    """Documents that were compared with one hub, as their edits of it."""
+
+    def __init__(self, percent: int) -> None:
+        self.percent = percent
+        self.ids, self.sizes, self.edits, self.linked, self.asks = [], [], [], [], []
+
+    def add(self, doc_id: int, size: int, edits: np.ndarray, linked: bool, asks: bool = True) -> None:
+        self.ids.append(doc_id)
+        self.sizes.append(size)
+        self.edits.append(edits)
+        self.linked.append(linked)
+        self.asks.append(asks and not linked)
+
+    def links(self) -> list[tuple]:
+        """Links that connect the documents without a link to the hub with all similar ones."""
+        if len(self.ids) < 2 or not any(self.asks):
+            return []
+        sizes, lengths = np.array(self.sizes), np.array([len(x) for x in self.edits])
+        ends = np.cumsum(lengths)
+        values, edits = np.unique(np.concatenate(self.edits), return_inverse=True)
+        # documents of one group are connected; those linked with the hub are from the start
+        group = np.where(self.linked, -1, np.arange(len(sizes)))
+        rows = []
+        for i in np.flatnonzero(self.asks):
+            own = np.zeros(len(values), bool)
+            own[edits[ends[i] - lengths[i] : ends[i]]] = True
+            common = np.concatenate([[0], np.cumsum(own[edits])])
+            common = common[ends] - common[ends - lengths]
+            near = similar(sizes[i], sizes, lengths[i] + lengths - 2 * common, self.percent) & (group != group[i])
+            others, at = np.unique(group[near], return_index=True)
+            rows += [(self.ids[i], self.ids[j], True, None, None) for j in np.flatnonzero(near)[at]]
+            group[np.isin(group, others)] = group[i]
+        return rows
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

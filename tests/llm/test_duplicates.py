@@ -67,6 +67,21 @@ def test_near_duplicates_match_brute_force(spark, docs, words):
     assert kept == {i for i in sets if want[i] == i} | {None}
 
 
+@pytest.mark.parametrize("block", [300, 500_000])
+def test_many_unlinked_groups_in_shared_buckets(spark, docs, block):
+    """Variants of one text, too far from each other to be linked, with near copies of each, in one task or many."""
+    rng = random.Random(8)
+    text, rows = [f"w{i}" for i in range(120)], []
+    for variant in range(110):
+        changed = [w if rng.random() > 0.1 else f"v{rng.randrange(10**6)}" for w in text]
+        rows += [(len(rows) + i, " ".join(w if rng.random() > 0.02 else f"c{rng.randrange(10**6)}" for w in changed)) for i in range(3)]
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(sets, linked)
+    assert len(set(want.values())) > 50
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs(rows), words=2, block=block).collect()} == want
+
+
 def test_vector_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((30, 16))
