@@ -153,7 +153,8 @@ def _links(docs: DataFrame, stars: DataFrame, words: int, percent: int, block: i
     parts = stars.groupBy("a").agg(F.ceil(F.sum("size") / block).cast("int").alias("parts"))
     members = stars.join(parts, "a").select(F.col("b").alias("doc_id"), "a", "parts", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     hubs = parts.select(F.col("a").alias("doc_id"), "a", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    texts = members.unionByName(hubs).join(docs, "doc_id").withColumn("is_member", F.col("doc_id") != F.col("a"))
+    # always a shuffle: the places of texts grow with the documents, so they are never broadcast
+    texts = members.unionByName(hubs).hint("merge").join(docs, "doc_id").withColumn("is_member", F.col("doc_id") != F.col("a"))
     texts = texts.repartition("a", "part").sortWithinPartitions("a", "part", "is_member")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
