@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.plans import ingest, nearest, observations, publish, reports, summary, verification, versions
+from slotwise.plans import foresight, ingest, nearest, observations, publish, reports, summary, verification, versions
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import read_forecasts, read_observations, read_published, read_stations, tables
 
@@ -397,3 +397,30 @@ def feed_field_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and unreadable values of each feed field per station."""
     use_utc(spark)
     return ingest.field_quality(read_forecasts(spark, folder))
+
+
+# --- forecasts and observations side by side ----------------------------------------------------------
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.version_history(_records(spark, folder, BOUNDS + WIND + ("receivedAt",)))
+
+
+def best_known_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly weather per station: as observed where there is a report, otherwise as last forecast."""
+    use_utc(spark)
+    records = ingest.forecast_records(read_forecasts(spark, folder), deduplicate=False, columns=BOUNDS + WIND + ("max_cover",))
+    won = summary.winners(records, summary.STATION_KEYS, [*WIND, "max_cover"])
+    return foresight.best_known(won, observations.final_observations(read_observations(spark, folder)))
+
+
+def forecast_accuracy_ahead(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (1, 6, 12, 24)) -> DataFrame:
+    """Wind speed errors per station of the forecasts that were held so many hours ahead."""
+    final = observations.final_observations(read_observations(spark, folder))
+    return foresight.accuracy_ahead(_history(spark, folder), final, horizons)
+
+
+def strong_wind_notice(spark: SparkSession, folder: str, min_speed: float = 20, max_gap: int = 6) -> DataFrame:
+    """Spells of strong wind, whether forecasts had announced them and how long beforehand."""
+    final = observations.final_observations(read_observations(spark, folder))
+    return foresight.strong_wind_notice(_history(spark, folder), final, min_speed, max_gap)

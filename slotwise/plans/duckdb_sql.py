@@ -529,3 +529,51 @@ FEED_FIELD_QUALITY_SQL = "\nUNION ALL\n".join(
         _field_counts("cloudCoverage", f"{_layers('cloudCoverage')} IS NOT NULL"),
     ]
 )
+
+BEST_KNOWN_HOURS_SQL = f"""WITH {_BASE}, {_OBS},
+whole AS (SELECT *, {_max_cover('cloud_layers')} AS cover FROM won WHERE date_trunc('hour', slot) = slot)
+SELECT stationId, obs_hour AS hour, 'observed' AS source, obsId AS record_id, wind_direction, wind_speed, max_cloud_cover FROM obs
+UNION ALL
+SELECT stationId, slot, 'forecast', seq, wind_direction, wind_speed, cover FROM whole w
+WHERE NOT EXISTS (SELECT 1 FROM obs o WHERE o.stationId IS NOT DISTINCT FROM w.stationId AND o.obs_hour = w.slot)"""
+
+FORECAST_ACCURACY_AHEAD_SQL = f"""WITH {_BASE}, {_OBS},
+wanted AS (
+  SELECT stationId, obs_hour, wind_speed AS observed, CAST(unnest([1, 6, 12, 24]) AS INTEGER) AS horizon
+  FROM obs WHERE wind_speed IS NOT NULL
+),
+held AS (
+  SELECT w.stationId, w.obs_hour, w.horizon, c.wind_speed - w.observed AS error
+  FROM wanted w JOIN cand c ON c.stationId = w.stationId AND c.slot = w.obs_hour
+  WHERE c.receivedAt <= w.obs_hour - to_hours(w.horizon)
+  QUALIFY row_number() OVER (PARTITION BY w.stationId, w.obs_hour, w.horizon ORDER BY c.issue_time DESC NULLS LAST, c.seq DESC) = 1
+)
+SELECT stationId, horizon, count(*) AS hours, count(error) AS forecasts,
+       sum(error)::DOUBLE / nullif(count(error), 0) AS bias, sum(abs(error))::DOUBLE / nullif(count(error), 0) AS mean_abs_error
+FROM wanted LEFT JOIN held USING (stationId, obs_hour, horizon) GROUP BY stationId, horizon"""
+
+STRONG_WIND_NOTICE_SQL = f"""WITH {_OBS},
+reports AS (
+  SELECT stationId, obs_hour, wind_speed, wind_speed >= 20 AS strong, lag(obs_hour) OVER w AS before, lag(wind_speed) OVER w AS speed_before
+  FROM obs WHERE wind_speed IS NOT NULL WINDOW w AS (PARTITION BY stationId ORDER BY obs_hour)
+),
+starts AS (
+  SELECT stationId, obs_hour AS spell_start, lead(obs_hour) OVER (PARTITION BY stationId ORDER BY obs_hour) AS following
+  FROM reports WHERE strong AND (before IS NULL OR speed_before < 20 OR obs_hour - before > INTERVAL 6 HOUR)
+),
+spells AS (
+  SELECT s.stationId, spell_start, max(obs_hour) AS spell_end, max(wind_speed) AS peak_speed
+  FROM starts s JOIN reports r ON r.stationId = s.stationId AND strong AND obs_hour >= spell_start AND (following IS NULL OR obs_hour < following)
+  GROUP BY s.stationId, spell_start
+),
+versions AS (
+  SELECT stationId, slot, known_from, coalesce(wind_speed >= 20, false) AS warns FROM ({FORECAST_VERSION_HISTORY_SQL}) WHERE known_from <= slot
+),
+series AS (
+  SELECT stationId, slot, min(known_from) AS since FROM versions v
+  WHERE NOT EXISTS (SELECT 1 FROM versions q WHERE q.stationId = v.stationId AND q.slot = v.slot AND q.known_from >= v.known_from AND NOT q.warns)
+  GROUP BY stationId, slot
+)
+SELECT s.stationId, spell_start, spell_end, peak_speed, since IS NOT NULL AS warned,
+       (epoch_us(spell_start) - epoch_us(since)) / 3600000000.0 AS notice_hours
+FROM spells s LEFT JOIN series v ON v.stationId = s.stationId AND v.slot = s.spell_start"""

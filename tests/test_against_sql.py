@@ -60,6 +60,9 @@ CHECKED = [
     "nearest_station_fill",
     "forecast_skill_vs_persistence",
     "feed_field_quality",
+    "best_known_hours",
+    "forecast_accuracy_ahead",
+    "strong_wind_notice",
 ]
 
 FOLDERS = ["sf0.01", "odd"]
