@@ -577,3 +577,27 @@ series AS (
 SELECT s.stationId, spell_start, spell_end, peak_speed, since IS NOT NULL AS warned,
        (epoch_us(spell_start) - epoch_us(since)) / 3600000000.0 AS notice_hours
 FROM spells s LEFT JOIN series v ON v.stationId = s.stationId AND v.slot = s.spell_start"""
+
+
+def _tidy(col: str) -> str:
+    return f"translate({_trimmed(col)}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
+STATION_CODE_CORRECTIONS_SQL = _with(
+    f""", listed AS (
+  SELECT {_tidy('stationId')} AS tidy, min(stationId) AS right_code FROM stations GROUP BY 1 HAVING count(DISTINCT stationId) = 1
+),
+codes AS (
+  SELECT DISTINCT f.stationId AS filed_as, right_code FROM forecasts f JOIN listed ON tidy = {_tidy('f.stationId')}
+  WHERE f.stationId NOT IN (SELECT stationId FROM stations)
+),
+corrected AS (
+  SELECT coalesce(right_code, stationId) AS station, cand.* FROM cand LEFT JOIN codes ON filed_as = stationId
+  QUALIFY row_number() OVER (PARTITION BY station, slot ORDER BY issue_time DESC NULLS LAST, seq DESC) = 1
+)
+SELECT c.station AS stationId, {_HOUR.replace('slot', 'c.slot')} AS Hour, c.stationId AS filed_as, c.seq, w.seq AS previous_seq,
+       c.wind_speed AS Average_wind_speed, c.wind_direction AS Most_common_wind_direction,
+       CAST({_max_cover('c.cloud_layers')} AS FLOAT) AS Maximum_cloud_coverage, {_mean_base('c.cloud_layers')} AS Average_cloud_base_height
+FROM corrected c LEFT JOIN won w ON w.stationId = c.station AND w.slot = c.slot
+WHERE c.stationId != c.station"""
+)

@@ -74,6 +74,20 @@ def winners(records: DataFrame, keys: Sequence[str] = STATION_KEYS, columns: Seq
     return latest_per_slot(candidates(records, columns), list(keys), "slot", winner_order())
 
 
+#: What ``metrics`` is computed from, apart from the hour.
+METRIC_SOURCES = ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"]
+
+
+def metrics() -> list:
+    """The four metrics of the summary, from a winning record with its layer statistics."""
+    return [
+        F.col("wind_speed").alias("Average_wind_speed"),
+        F.col("wind_direction").alias("Most_common_wind_direction"),
+        F.col("max_cover").cast("float").alias("Maximum_cloud_coverage"),
+        mean_base_height("base_sum", "base_count").alias("Average_cloud_base_height"),
+    ]
+
+
 def summary(records: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame:
     """One row per (keys, slot): the winning record's wind and cloud metrics.
 
@@ -82,15 +96,8 @@ def summary(records: DataFrame, keys: Sequence[str] = STATION_KEYS) -> DataFrame
     station.
     """
     stats = with_layer_stats(records)
-    won = winners(stats, keys, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
-    return won.select(
-        *keys,
-        hour_text("slot").alias("Hour"),
-        F.col("wind_speed").alias("Average_wind_speed"),
-        F.col("wind_direction").alias("Most_common_wind_direction"),
-        F.col("max_cover").cast("float").alias("Maximum_cloud_coverage"),
-        mean_base_height("base_sum", "base_count").alias("Average_cloud_base_height"),
-    )
+    won = winners(stats, keys, METRIC_SOURCES)
+    return won.select(*keys, hour_text("slot").alias("Hour"), *metrics())
 
 
 def with_display_labels(df: DataFrame) -> DataFrame:
