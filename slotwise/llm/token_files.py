@@ -30,7 +30,7 @@ from slotwise.llm.common import saved, spaced_words
 
 BLOCK = 1024
 #: Ids after which a segment is closed. Documents are never split.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 ESCAPE_BITS = 20
 #: Ids in a word by selector; each has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])

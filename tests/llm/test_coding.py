@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -93,3 +94,14 @@ def test_token_files_put_documents_without_an_id_last(docs, tokenizers):
     assert library.encode("<|endoftext|>", add_special_tokens=False).ids == [50256]
     assert got[0].n_tokens == len(library.encode("x <|endoftext|>", add_special_tokens=False).ids) + 1 == 4
     assert sorted(r.n_tokens for r in got[2:]) == [1, 3]
+
+
+def test_a_full_segment_takes_little_memory():
+    ids = np.random.default_rng(1).integers(0, 50_000, token_files.SEGMENT).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        data = token_files.to_segment(np.array([1]), np.array([len(ids)]), ids)
+        assert (token_files.from_segment(data)[2] == ids).all()
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
