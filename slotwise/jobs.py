@@ -35,6 +35,12 @@ def _save(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return tables.replace(df, table, root)
 
 
+def _deliveries(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    """Usable records for jobs that drop repeated deliveries when they gather the records by day."""
+    use_utc(spark)
+    return ingest.forecast_records(read_forecasts(spark, folder), deduplicate=False, columns=columns)
+
+
 def _winner_records(spark: SparkSession, folder: str) -> DataFrame:
     """Usable records for jobs that keep only the latest record per slot.
 
@@ -85,7 +91,7 @@ def forecast_detail(spark: SparkSession, folder: str, table: str = "weather.fore
 
 def summary_all_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and hour over every valid forecast: mean speed, modal direction, peak cover, mean base."""
-    return summary.all_candidates_summary(_records(spark, folder, BOUNDS + WIND + CLOUD_STATS))
+    return summary.all_candidates_summary(_deliveries(spark, folder, BOUNDS + WIND + CLOUD_STATS))
 
 
 def summary_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -181,17 +187,17 @@ def latest_id_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 def direction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot, how many candidate records give each wind direction."""
-    return reports.direction_counts(_records(spark, folder, BOUNDS + WIND))
+    return reports.direction_counts(_deliveries(spark, folder, BOUNDS + WIND))
 
 
 def rank_directions(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot, wind directions ranked by how many candidates give them."""
-    return reports.ranked_directions(_records(spark, folder, BOUNDS + WIND))
+    return reports.ranked_directions(_deliveries(spark, folder, BOUNDS + WIND))
 
 
 def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot, the direction most candidates give, and how many."""
-    return reports.direction_mode(_records(spark, folder, BOUNDS + WIND))
+    return reports.direction_mode(_deliveries(spark, folder, BOUNDS + WIND))
 
 
 # --- overlap, revisions, coverage -------------------------------------------------------
@@ -199,12 +205,12 @@ def mode_per_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_hour_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot: competing records, distinct issues and the winning seq."""
-    return reports.slot_competition(_records(spark, folder, BOUNDS))
+    return reports.slot_competition(_deliveries(spark, folder, BOUNDS))
 
 
 def revision_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Per station slot: distinct speeds among versions, their spread and how often they changed."""
-    return reports.revision_churn(_records(spark, folder, BOUNDS + WIND))
+    return reports.revision_churn(_deliveries(spark, folder, BOUNDS + WIND))
 
 
 def winner_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +235,7 @@ def winner_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def slots_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rows, station slots and stations per month of the slot."""
-    return reports.slots_per_month(_records(spark, folder, BOUNDS))
+    return reports.slots_per_month(_deliveries(spark, folder, BOUNDS))
 
 
 def earliest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +379,7 @@ def issue_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_version_history(spark: SparkSession, folder: str, table: str = "weather.forecast_versions") -> DataFrame:
     """Which record was in force for each station and slot from when to when, written to ``table``."""
-    return _save(spark, versions.version_history(_records(spark, folder, BOUNDS + WIND + ("receivedAt",))), table)
+    return _save(spark, versions.version_history(_deliveries(spark, folder, BOUNDS + WIND + ("receivedAt",))), table)
 
 
 def base_and_temporary_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +409,7 @@ def feed_field_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.version_history(_records(spark, folder, BOUNDS + WIND + ("receivedAt",)))
+    return versions.version_history(_deliveries(spark, folder, BOUNDS + WIND + ("receivedAt",)))
 
 
 def best_known_hours(spark: SparkSession, folder: str) -> DataFrame:

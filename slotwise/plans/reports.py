@@ -22,8 +22,11 @@ from slotwise.operators import (
 )
 from slotwise.plans.summary import (
     ALL_STATIONS,
+    DAY_SLOT_KEYS,
+    HOUR_MICROS,
     STATION_KEYS,
     candidates,
+    candidates_by_day,
     summary,
     winner_order,
     winners,
@@ -31,7 +34,6 @@ from slotwise.plans.summary import (
 )
 
 SLOT_KEYS = ["stationId", "slot"]
-HOUR_MICROS = 3_600_000_000
 
 
 def hours_between(later: str | F.Column, earlier: str | F.Column) -> F.Column:
@@ -99,18 +101,23 @@ def latest_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
 # --- wind direction counts ---------------------------------------------------
 
 
+def _daily_direction_counts(records: DataFrame) -> DataFrame:
+    rows = candidates_by_day(records, ["wind_direction", "wind_speed"], deduplicate=True)
+    return value_counts(rows, DAY_SLOT_KEYS, "wind_direction", "records")
+
+
 def direction_counts(records: DataFrame) -> DataFrame:
-    return value_counts(expanded(records), SLOT_KEYS, "wind_direction", "records")
+    return _daily_direction_counts(records).drop("day")
 
 
 def ranked_directions(records: DataFrame) -> DataFrame:
-    return rank_values(direction_counts(records), SLOT_KEYS, "wind_direction", "records", "rank").withColumn(
-        "rank", F.col("rank").cast("int")
-    )
+    ranked = rank_values(_daily_direction_counts(records), DAY_SLOT_KEYS, "wind_direction", "records", "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int")).drop("day")
 
 
 def direction_mode(records: DataFrame) -> DataFrame:
-    return mode_with_count(expanded(records), SLOT_KEYS, "wind_direction", "records")
+    rows = candidates_by_day(records, ["wind_direction", "wind_speed"], deduplicate=True)
+    return mode_with_count(rows, DAY_SLOT_KEYS, "wind_direction", "records").drop("day")
 
 
 # --- overlap and revisions ---------------------------------------------------
@@ -122,14 +129,14 @@ def slot_competition(records: DataFrame) -> DataFrame:
     Candidates are first combined per issue, which leaves numbers that hash
     aggregations can hold. Records without an issue time lose to any issued one.
     """
-    issues = candidates(records).groupBy(*SLOT_KEYS, "issue_time").agg(
+    issues = candidates_by_day(records, deduplicate=True).groupBy(*DAY_SLOT_KEYS, "issue_time").agg(
         F.count(F.lit(1)).alias("_n"), F.max("seq").alias("_seq")
     )
-    return issues.groupBy(*SLOT_KEYS).agg(
+    return issues.groupBy(*DAY_SLOT_KEYS).agg(
         F.sum("_n").alias("candidates"),
         F.count("issue_time").alias("issues"),
         F.coalesce(F.max_by("_seq", "issue_time"), F.max("_seq")).alias("winner_seq"),
-    )
+    ).drop("day")
 
 
 def revision_churn(records: DataFrame) -> DataFrame:
@@ -138,15 +145,15 @@ def revision_churn(records: DataFrame) -> DataFrame:
     The window runs per (station, slot), whose size is the number of
     overlapping versions, and the aggregation reuses its partitioning.
     """
-    rows = expanded(records).where(F.col("wind_speed").isNotNull())
-    w = Window.partitionBy(*SLOT_KEYS).orderBy(F.col("issue_time").asc_nulls_first(), F.col("seq").asc())
+    rows = candidates_by_day(records, ["wind_direction", "wind_speed"], deduplicate=True).where(F.col("wind_speed").isNotNull())
+    w = Window.partitionBy(*DAY_SLOT_KEYS).orderBy(F.col("issue_time").asc_nulls_first(), F.col("seq").asc())
     changed = F.when(F.lag("wind_speed").over(w) != F.col("wind_speed"), 1).otherwise(0)
     flagged = rows.withColumn("_changed", changed)
-    return flagged.groupBy(*SLOT_KEYS).agg(
+    return flagged.groupBy(*DAY_SLOT_KEYS).agg(
         F.count_distinct("wind_speed").alias("speeds"),
         (F.max("wind_speed") - F.min("wind_speed")).cast("decimal(4,1)").alias("speed_spread"),
         F.sum("_changed").cast("bigint").alias("changes"),
-    )
+    ).drop("day")
 
 
 def winner_lead_time(latest: DataFrame) -> DataFrame:
@@ -166,8 +173,8 @@ def coverage_gaps(records: DataFrame) -> DataFrame:
     The covered hours are made distinct first, so each station's window holds
     at most one row per hour of the time span, however many records cover it.
     """
-    rows = candidates(records).where(is_whole_hour() & F.col("stationId").isNotNull())
-    covered = rows.select("stationId", "slot").distinct()
+    rows = candidates_by_day(records).where(is_whole_hour() & F.col("stationId").isNotNull())
+    covered = rows.select(*DAY_SLOT_KEYS).distinct()
     return missing_runs(covered, ["stationId"], "slot")
 
 
@@ -188,7 +195,7 @@ def slots_per_month(records: DataFrame) -> DataFrame:
     Candidates are first counted per (station, slot), which also makes the
     station slots distinct; the monthly aggregation then runs on that smaller set.
     """
-    per_slot = candidates(records).groupBy("stationId", "slot").agg(F.count(F.lit(1)).alias("_n"))
+    per_slot = candidates_by_day(records, deduplicate=True).groupBy(*DAY_SLOT_KEYS).agg(F.count(F.lit(1)).alias("_n"))
     return per_slot.groupBy(month_text("slot").alias("yearMonth")).agg(
         F.sum("_n").cast("bigint").alias("candidates"),
         F.count(F.lit(1)).alias("station_slots"),

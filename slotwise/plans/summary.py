@@ -1,9 +1,9 @@
 """The hourly forecast summary and the detail table behind it.
 
 Plan shape: typed records -> per-record layer statistics (before any shuffle)
--> interval expansion (no shuffle) -> rank-1 per (station, slot) (one
-shuffle, partially limited on the map side) -> projection. There is no join
-and no Python in the plan.
+-> one shuffle of the records by station and day -> interval expansion ->
+rank-1 per (station, slot) in place -> projection. There is no join and no
+Python in the plan.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ from slotwise.functions import (
 )
 from slotwise.operators import expand_intervals, flatten_array, latest_per_slot
 
+HOUR_MICROS = 3_600_000_000
 STATION_KEYS = ("stationId",)
 ALL_STATIONS: tuple[str, ...] = ()
+#: What groups the rows of ``candidates_by_day`` by slot where they are, without another shuffle.
+DAY_SLOT_KEYS = ["stationId", "day", "slot"]
 
 # Later issue wins, equal issue times go to the later feed sequence, and a
 # record without an issue time loses to any record with one.
@@ -69,9 +72,38 @@ def candidates(records: DataFrame, columns: Sequence[str] = (), closed: str = "b
     return expanded.drop(*[c for c in ("valid_from", "valid_to") if c not in columns])
 
 
+def candidates_by_day(records: DataFrame, columns: Sequence[str] = (), deduplicate: bool = False) -> DataFrame:
+    """The rows of ``candidates``, gathered by station and ``day`` (UTC) of the slot.
+
+    A record is shuffled once for each day it is valid on, and expanded after that, so what is
+    shuffled and sorted follows the records and not their slots. Group the rows by
+    ``DAY_SLOT_KEYS`` to use that. Records that have a ``day`` are only expanded on it. With
+    ``deduplicate``, repeated deliveries are dropped on the way.
+    """
+    keep = list(dict.fromkeys(["seq", "stationId", "issue_time", "valid_from", "valid_to", *columns]))
+    days = F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))).alias("day")
+    by_day = records.select(*keep, "day" if "day" in records.columns else days)
+    # partitions merged by their size before the expansion would be too large after it, so their number is given
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = by_day.repartition(parts, "stationId", "day")
+    if deduplicate:
+        gathered = gathered.distinct()
+    midnight, past_hour = F.unix_micros(F.col("day").cast("timestamp")), F.pmod(F.unix_micros("valid_from"), F.lit(HOUR_MICROS))
+    bounds = {
+        "_first": F.greatest("valid_from", F.timestamp_micros(midnight + past_hour)),
+        "_last": F.least("valid_to", F.timestamp_micros(midnight + F.lit(24 * HOUR_MICROS - 1))),
+    }
+    on_day = gathered.withColumns(bounds).drop(*[c for c in ("valid_from", "valid_to") if c not in columns])
+    return expand_intervals(on_day, "_first", "_last", "slot").drop("_first", "_last")
+
+
 def winners(records: DataFrame, keys: Sequence[str] = STATION_KEYS, columns: Sequence[str] = ()) -> DataFrame:
-    """The latest record for every (keys, slot), with ``columns`` carried along."""
-    return latest_per_slot(candidates(records, columns), list(keys), "slot", winner_order())
+    """The latest record for every (keys, slot), with ``columns`` carried along.
+
+    Each station's latest is found first; the latest of those is the latest of all.
+    """
+    of_stations = latest_per_slot(candidates_by_day(records, columns), ["stationId", "day"], "slot", winner_order()).drop("day")
+    return of_stations if "stationId" in keys else latest_per_slot(of_stations, list(keys), "slot", winner_order())
 
 
 #: What ``metrics`` is computed from, apart from the hour.
@@ -132,13 +164,11 @@ def all_candidates_summary(records: DataFrame) -> DataFrame:
     """Per (station, slot) summary over every covering record, not only the latest.
 
     Each record counts once: its layer statistics are reduced before the
-    expansion, so wind values are not weighted by layer count. All metrics are
-    plain or partial-aggregating functions, so a busy slot is combined on the
-    map side before the shuffle.
+    expansion, so wind values are not weighted by layer count.
     """
     stats = with_layer_stats(records)
-    rows = candidates(stats, ["wind_speed", "wind_direction", "max_cover", "base_sum", "base_count"])
-    agg = rows.groupBy("stationId", "slot").agg(
+    rows = candidates_by_day(stats, METRIC_SOURCES, deduplicate=True)
+    agg = rows.groupBy(*DAY_SLOT_KEYS).agg(
         # avg would round to five places first, and then once more
         F.round(F.sum("wind_speed") / F.count("wind_speed"), 1).cast("decimal(4,1)").alias("avg_wind_speed"),
         F.mode("wind_direction", deterministic=True).alias("mode_wind_direction"),

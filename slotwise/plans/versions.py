@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.plans.summary import candidates, winner_order
+from slotwise.plans.summary import DAY_SLOT_KEYS, candidates_by_day, winner_order
 
 SLOT_KEYS = ["stationId", "slot"]
 
@@ -23,8 +23,8 @@ def version_history(records: DataFrame) -> DataFrame:
     The best record so far is a running maximum over arrival time, so each
     slot's versions are read once, in order, and never compared in pairs.
     """
-    rows = candidates(records, ["receivedAt", "wind_direction", "wind_speed"])
-    by_arrival = Window.partitionBy(*SLOT_KEYS).orderBy("receivedAt")
+    rows = candidates_by_day(records, ["receivedAt", "wind_direction", "wind_speed"], deduplicate=True)
+    by_arrival = Window.partitionBy(*DAY_SLOT_KEYS).orderBy("receivedAt")
     # a null issue time is the smallest; rows that arrive at the same moment are in each other's range
     rank = F.struct("issue_time", "seq")
     best = F.max(rank).over(by_arrival.rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -52,8 +52,8 @@ def base_and_temporary(records: DataFrame) -> DataFrame:
     lowest = F.array_min(F.transform("cloud_layers", lambda l: l["baseHeight"]))
     temporary = F.coalesce(F.upper("type") == "TEMPO", F.lit(False))
     typed = records.withColumns({"_temporary": temporary, "_lowest": lowest})
-    rows = candidates(typed, ["wind_direction", "wind_speed", "_temporary", "_lowest"])
-    base_first = Window.partitionBy(*SLOT_KEYS).orderBy("_temporary", *winner_order())
+    rows = candidates_by_day(typed, ["wind_direction", "wind_speed", "_temporary", "_lowest"])
+    base_first = Window.partitionBy(*DAY_SLOT_KEYS).orderBy("_temporary", *winner_order())
     marked = rows.withColumns({
         "_base": (F.row_number().over(base_first) == 1) & ~F.col("_temporary"),
         "_issue": F.first("issue_time").over(base_first),
@@ -61,7 +61,7 @@ def base_and_temporary(records: DataFrame) -> DataFrame:
     })
     companions = marked.where("_has_base AND (_base OR (_temporary AND issue_time = _issue))")
     of_base = lambda column: F.max(F.when(F.col("_base"), F.col(column))).alias(column)
-    return companions.groupBy(*SLOT_KEYS).agg(
+    return companions.groupBy(*DAY_SLOT_KEYS).agg(
         of_base("seq"),
         of_base("issue_time"),
         of_base("wind_direction"),
@@ -69,4 +69,4 @@ def base_and_temporary(records: DataFrame) -> DataFrame:
         F.count_if("_temporary").alias("tempo_groups"),
         F.max("wind_speed").alias("worst_wind_speed"),
         F.min("_lowest").alias("lowest_cloud_base"),
-    )
+    ).drop("day")

@@ -92,3 +92,8 @@ def test_competition_with_and_without_issue_times(spark):
 def test_sorted_summary_is_in_order(spark, folder):
     keys = [(r.stationId is not None, r.stationId or "", r.Hour) for r in jobs.sorted_summary(spark, folder).select("stationId", "Hour").collect()]
     assert keys and keys == sorted(keys)
+
+
+@pytest.mark.parametrize("job", ["mode_per_slot", "rank_directions"])
+def test_records_are_shuffled_once_and_not_their_slots(spark, folder, job):
+    assert physical(getattr(jobs, job)(spark, folder)).count("Exchange") == 1
