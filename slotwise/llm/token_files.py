@@ -35,9 +35,12 @@ ESCAPE_BITS = 20
 #: Ids in a word by selector; each has 60 // count bits.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
-REMEMBERED = 1_000_000
+#: Words whose ids are remembered.
+REMEMBERED = 500_000
 #: Documents whose words are encoded together.
 TOGETHER = 2048
+#: Texts that the tokenizer gets at once. What it returns takes many times the room of the ids.
+AT_ONCE = 100
 #: Bits of ids up to the first one that is escaped.
 _BITS = np.frexp(np.arange((1 << ESCAPE_BITS) + 1))[1].astype(np.uint8)
 _PLAIN = re.compile(r"\S+").fullmatch
@@ -136,7 +139,10 @@ def from_segment(data: bytes) -> tuple[np.ma.MaskedArray, np.ndarray, np.ndarray
 
 
 class WordTokenizer:
-    """A byte-level BPE tokenizer that encodes each distinct word once.
+    """A byte-level BPE tokenizer that remembers the ids of words.
+
+    When it has too many, it forgets those that the batch at hand doesn't use. Most distinct
+    words of a large corpus are rare, so the frequent ones stay.
 
     Its split pattern always cuts before a space that follows a character other than
     white space, so a text's ids are those of its parts between such places.
@@ -151,8 +157,8 @@ class WordTokenizer:
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        few = (chunks[at : at + AT_ONCE] for at in range(0, len(chunks), AT_ONCE))
+        return [np.array(x.ids, "<u4").tobytes() for texts in few for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all whole texts, one after the other, and how many each has.
@@ -170,7 +176,7 @@ class WordTokenizer:
         distinct = coded.dictionary.filter(pa.array(after_space)).to_numpy(False).tolist()
         known = self.known
         if len(known) > REMEMBERED:
-            known.clear()
+            self.known = known = {w: known[w] for w in distinct if w in known}
         self._learn([w for w in distinct if w not in known])
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         table = pa.array([*map(known.__getitem__, distinct), *self._encode(words.take(pa.array(starts)).to_pylist()), end], pa.binary())

@@ -105,3 +105,18 @@ def test_a_full_segment_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 40 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_only_words_out_of_use_are_forgotten(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 400)
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        coder = token_files.WordTokenizer(f.read())
+    library, learned, learn = Tokenizer.from_file(path), [], coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for batch in range(4):
+        rows = [f"start often w{batch}x{i}" for i in range(500)]
+        ids, sizes = coder.encode(pa.array(rows))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [x.ids for x in library.encode_batch(rows, add_special_tokens=False)]
+        assert len(coder.known) == 501
+    assert learned.count("often") == 1
