@@ -384,7 +384,7 @@ def forecast_version_history(spark: SparkSession, folder: str, table: str = "wea
 
 def base_and_temporary_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and slot, the latest base conditions beside the worst its temporary groups allow."""
-    return versions.base_and_temporary(_records(spark, folder, BOUNDS + WIND + ("cloud_layers", "type")))
+    return versions.base_and_temporary(_deliveries(spark, folder, BOUNDS + WIND + ("cloud_layers", "type")))
 
 
 def nearest_station_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ Python in the plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ STATION_KEYS = ("stationId",)
 ALL_STATIONS: tuple[str, ...] = ()
 #: What groups the rows of ``candidates_by_day`` by slot where they are, without another shuffle.
 DAY_SLOT_KEYS = ["stationId", "day", "slot"]
+#: Records that a task is meant to expand. Each becomes a row for every slot it covers.
+RECORDS_PER_TASK = 100_000
 
 # Later issue wins, equal issue times go to the later feed sequence, and a
 # record without an issue time loses to any record with one.
@@ -77,14 +80,15 @@ def candidates_by_day(records: DataFrame, columns: Sequence[str] = (), deduplica
 
     A record is shuffled once for each day it is valid on, and expanded after that, so what is
     shuffled and sorted follows the records and not their slots. Group the rows by
-    ``DAY_SLOT_KEYS`` to use that. Records that have a ``day`` are only expanded on it. With
+    ``DAY_SLOT_KEYS`` to use that. The records are counted first, so that more of them get
+    more tasks and not larger ones. Records that have a ``day`` are only expanded on it. With
     ``deduplicate``, repeated deliveries are dropped on the way.
     """
     keep = list(dict.fromkeys(["seq", "stationId", "issue_time", "valid_from", "valid_to", *columns]))
     days = F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))).alias("day")
     by_day = records.select(*keep, "day" if "day" in records.columns else days)
     # partitions merged by their size before the expansion would be too large after it, so their number is given
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(records.count() / RECORDS_PER_TASK))
     gathered = by_day.repartition(parts, "stationId", "day")
     if deduplicate:
         gathered = gathered.distinct()

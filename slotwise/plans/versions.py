@@ -52,7 +52,7 @@ def base_and_temporary(records: DataFrame) -> DataFrame:
     lowest = F.array_min(F.transform("cloud_layers", lambda l: l["baseHeight"]))
     temporary = F.coalesce(F.upper("type") == "TEMPO", F.lit(False))
     typed = records.withColumns({"_temporary": temporary, "_lowest": lowest})
-    rows = candidates_by_day(typed, ["wind_direction", "wind_speed", "_temporary", "_lowest"])
+    rows = candidates_by_day(typed, ["wind_direction", "wind_speed", "_temporary", "_lowest"], deduplicate=True)
     base_first = Window.partitionBy(*DAY_SLOT_KEYS).orderBy("_temporary", *winner_order())
     marked = rows.withColumns({
         "_base": (F.row_number().over(base_first) == 1) & ~F.col("_temporary"),

@@ -97,3 +97,12 @@ def test_sorted_summary_is_in_order(spark, folder):
 @pytest.mark.parametrize("job", ["mode_per_slot", "rank_directions"])
 def test_records_are_shuffled_once_and_not_their_slots(spark, folder, job):
     assert physical(getattr(jobs, job)(spark, folder)).count("Exchange") == 1
+
+
+def test_more_records_get_more_tasks_to_expand_them(spark, monkeypatch):
+    rows = [forecast(i, station=f"S{i % 50}") for i in range(400)]
+    records = ingest.forecast_records(raw_frame(spark, rows))
+    monkeypatch.setattr(summary, "RECORDS_PER_TASK", 10)
+    expanded = summary.candidates_by_day(records)
+    assert expanded.count() == 1200
+    assert expanded.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
